@@ -155,7 +155,9 @@ SELECT appointmentid AS AppointmentID, patientid AS PatientID, prev_id AS Previo
 FROM o WHERE prev_id IS NOT NULL AND date_diff('day', prev_ts::DATE, appointmentdate::DATE) <= 30
 """
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch_seconds(ts: str):
+    """Whole seconds of a zone-less timestamp since 1970-01-01 00:00 wall-clock."""
+    return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
 
 
 def doctor_double_bookings(s: Sources, bucket_seconds: int = 3600) -> DataFrame:
@@ -172,8 +174,8 @@ def doctor_double_bookings(s: Sources, bucket_seconds: int = 3600) -> DataFrame:
     ).select(
         "appointmentid",
         "doctorid",
-        F.timestamp_diff("SECOND", _EPOCH, F.col("appointmentdate")).alias("s"),
-        F.timestamp_diff("SECOND", _EPOCH, F.col("enddate")).alias("e"),
+        _epoch_seconds("appointmentdate").alias("s"),
+        _epoch_seconds("enddate").alias("e"),
     )
     spans = a.withColumn(
         "bucket",
