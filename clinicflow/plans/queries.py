@@ -31,6 +31,7 @@ from clinicflow.plans import jobs
 from clinicflow.session import work_dir
 from clinicflow.sources.sinks import preview
 from clinicflow.sources.tables import conform, read_sources, read_table, table_path
+from clinicflow.streaming import jobs as streams
 
 # The date ages are measured on in the age queries, so reruns agree.
 AS_OF = "2025-01-01"
@@ -322,6 +323,13 @@ def extract_snapshot(spark, root):
     return jobs.extract_snapshot(_s(spark, root), work_dir(spark, "extract_snapshot"))
 
 
+EXTRACT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS Dataset, CASE WHEN count(*) = 0 THEN 'skipped_empty' ELSE 'written' END AS Status, "
+    f"count(*) AS RowCount FROM {t}"
+    for t in ("patients", "doctors", "appointments", "treatments", "medications", "prescriptions", "billing", "medical_history")
+)
+
+
 def _run_database(spark, name: str) -> tuple[str, str]:
     run = uuid.uuid4().hex
     return f"clinicflow_{name}_{run[:12]}", f"{work_dir(spark, name, run)}/database"
@@ -355,23 +363,44 @@ def append_typed_batch(spark, root):
     return jobs.append_typed_batch(spark, "billing", target, spark.read.parquet(table_path(root, "billing")))
 
 
+APPEND_TYPED_BATCH_SQL = "SELECT billingid, patientid, appointmentid, amount, billingdate FROM billing"
+
+
 def conform_source_schema(spark, root):
     """Appointments as stored (any column casing) given declared names, order and types."""
     return conform(spark.read.parquet(table_path(root, "appointments")), "appointments", canonical=True)
 
 
+CONFORM_SOURCE_SCHEMA_SQL = """
+SELECT appointmentid AS AppointmentID, patientid AS PatientID, doctorid AS DoctorID, appointmentdate AS AppointmentDate,
+       reason AS Reason, enddate AS EndDate
+FROM appointments
+"""
+
+
 def report_preview(spark, root):
     """The top 20 of total_billed by TotalBilled descending, then PatientID with NULL last."""
     report = curated.total_billed(_s(spark, root))
     return preview(report, [F.col("TotalBilled").desc(), F.col("PatientID").asc_nulls_last()], 20)
 
 
+REPORT_PREVIEW_SQL = """
+SELECT patientid AS PatientID, sum(amount) AS TotalBilled FROM (SELECT DISTINCT * FROM billing)
+GROUP BY patientid ORDER BY TotalBilled DESC, PatientID ASC NULLS LAST LIMIT 20
+"""
+
+
 def snapshot_partitioned_by_month(spark, root):
     return jobs.snapshot_partitioned_by_month(
         read_table(spark, root, "billing"), f"{work_dir(spark, 'snapshot_partitioned_by_month')}/billing"
     )
 
 
+SNAPSHOT_PARTITIONED_BY_MONTH_SQL = """
+SELECT billingid, patientid, appointmentid, amount, billingdate, strftime(billingdate, '%Y-%m') AS BillingMonth FROM billing
+"""
+
+
 def upsert_billing_corrections(spark, root):
     """Distinct bills dated before 2024-09-01 stored; bills from 2024-06-01 with negated amounts merged
     in by billingid (twice, the second merge changing nothing)."""
@@ -385,6 +414,14 @@ def upsert_billing_corrections(spark, root):
     return jobs.upsert_table(spark, target, batch, "billingid", uuid.uuid4().hex)
 
 
+UPSERT_BILLING_CORRECTIONS_SQL = """
+WITH b AS (SELECT DISTINCT * FROM billing)
+SELECT billingid, patientid, appointmentid,
+       CASE WHEN billingdate >= DATE '2024-06-01' THEN -amount ELSE amount END AS amount, billingdate
+FROM b
+"""
+
+
 # Models.
 def bill_amount_model(spark, root):
     return models.bill_amount_model(_s(spark, root), as_of=AS_OF)
@@ -400,3 +437,45 @@ def patient_segments(spark, root):
 
 def appointment_volume_forecast(spark, root):
     return models.appointment_volume_forecast(_s(spark, root))
+
+
+# Streams: each replays the stored table as arriving files and returns the result after all arrived.
+def stream_billing_ingest(spark, root):
+    return streams.stream_billing_ingest(spark, root, work_dir(spark, "stream_billing_ingest"), "billing.parquet")
+
+
+def stream_bill_dedup(spark, root):
+    return streams.stream_bill_dedup(spark, root, work_dir(spark, "stream_bill_dedup"), "billing.parquet")
+
+
+def stream_high_value_bill_alerts(spark, root):
+    return streams.stream_high_value_bill_alerts(
+        spark, root, work_dir(spark, "stream_high_value_bill_alerts"), threshold=1000, file_glob="billing.parquet"
+    )
+
+
+def stream_daily_revenue(spark, root):
+    return streams.stream_daily_revenue(spark, root, work_dir(spark, "stream_daily_revenue"), "billing.parquet")
+
+
+def stream_hourly_appointments_per_doctor(spark, root):
+    return streams.stream_hourly_appointments_per_doctor(
+        spark, root, work_dir(spark, "stream_hourly_appointments_per_doctor"), "appointments.parquet"
+    )
+
+
+def stream_weekly_revenue_sliding(spark, root):
+    return streams.stream_weekly_revenue_sliding(
+        spark, root, work_dir(spark, "stream_weekly_revenue_sliding"), "billing.parquet"
+    )
+
+
+def stream_care_episodes(spark, root):
+    return streams.stream_care_episodes(spark, root, work_dir(spark, "stream_care_episodes"), file_glob="appointments.parquet")
+
+
+def stream_late_bill_watermark(spark, root):
+    """Bills replayed quarter by quarter (oldest first) through the seven-day watermark."""
+    base = work_dir(spark, "stream_late_bill_watermark")
+    streams.stage_arrivals(read_table(spark, root, "billing"), "billingdate", f"{base}/arrivals", "billing")
+    return streams.stream_late_bill_watermark(spark, f"{base}/arrivals/billing-*", f"{base}/out")
