@@ -17,7 +17,6 @@ from clinicflow.functions.columns import (
     distinct_bills,
     duration_centiminutes,
     duration_minutes,
-    full_name,
     ratio_half_away,
 )
 from clinicflow.operators.curated import (
@@ -26,18 +25,15 @@ from clinicflow.operators.curated import (
     appointments_count,
     appointments_with_names,
     billing_with_appointments,
+    doctor_names,
     prescriptions_with_medication,
     total_billed,
     treatments_count,
+    with_doctor_names,
 )
 from clinicflow.sources.tables import Sources
 
 
-def _doctor_names(s: Sources) -> DataFrame:
-    """Doctor id (as `d_id`) and FullName, for joining onto per-doctor aggregates."""
-    return s.doctors.select(F.col("doctorid").alias("d_id"), full_name("firstname", "lastname").alias("FullName"))
-
-
 def average_patient_age(s: Sources, as_of: dt.date | str | None = None) -> DataFrame:
     """One row: mean age in years (whole days lived / 365.25) on `as_of`, rounded after averaging.
 
@@ -64,7 +60,7 @@ def total_revenue_by_doctor(s: Sources) -> DataFrame:
         .groupBy("doctorid")
         .agg(F.sum("amount").alias("TotalRevenue"))
     )
-    return revenue.join(_doctor_names(s), F.col("doctorid") == F.col("d_id")).select(
+    return revenue.join(doctor_names(s), F.col("doctorid") == F.col("d_id")).select(
         F.col("d_id").alias("DoctorID"), "FullName", "TotalRevenue"
     )
 
@@ -116,13 +112,15 @@ FROM (SELECT DISTINCT * FROM billing) GROUP BY patientid HAVING sum(amount) > 10
 """
 
 
-def unique_medications_per_doctor(s: Sources) -> DataFrame:
-    """Distinct medication names (not ids) each doctorid prescribed; NULL and unknown doctors included.
+def unique_medications_per_doctor(s: Sources, with_names: bool = False) -> DataFrame:
+    """Distinct medication names (not ids) each doctorid prescribed; NULL and unknown doctors included
+    (unless `with_names`, which adds FullName and keeps known doctors only).
 
     Exact distinct count in two grouping steps: (doctor, name) pairs, then names per doctor.
     """
     pairs = prescriptions_with_medication(s).groupBy("DoctorID", "MedicationName").agg(F.lit(1).alias("_one"))
-    return pairs.groupBy("DoctorID").agg(F.count("MedicationName").alias("UniqueMedications"))
+    result = pairs.groupBy("DoctorID").agg(F.count("MedicationName").alias("UniqueMedications"))
+    return with_doctor_names(result, s) if with_names else result
 
 
 UNIQUE_MEDICATIONS_PER_DOCTOR_SQL = """
@@ -174,10 +172,16 @@ FROM bw GROUP BY period
 """
 
 
-def patients_with_multiple_conditions(s: Sources) -> DataFrame:
-    """Patientids (NULL its own group) with more than one history record; repeats count twice."""
+def patients_with_multiple_conditions(s: Sources, distinct: bool = False) -> DataFrame:
+    """Patientids (NULL its own group) with more than one history record; repeats count twice.
+
+    With `distinct`, a condition text recorded repeatedly counts once (more than one distinct condition).
+    """
+    h = s.medical_history
+    if distinct:
+        h = h.select("patientid", "condition").distinct()
     return (
-        s.medical_history.groupBy(F.col("patientid").alias("PatientID"))
+        h.groupBy(F.col("patientid").alias("PatientID"))
         .agg(F.count(F.lit(1)).alias("ConditionCount"))
         .filter(F.col("ConditionCount") > 1)
     )
@@ -197,7 +201,7 @@ def average_appointment_duration_by_doctor(s: Sources) -> DataFrame:
         .groupBy("doctorid")
         .agg(F.sum("cm").alias("cm_sum"), F.count("cm").alias("n"))
     )
-    return per_doctor.join(_doctor_names(s), F.col("doctorid") == F.col("d_id")).select(
+    return per_doctor.join(doctor_names(s), F.col("doctorid") == F.col("d_id")).select(
         F.col("d_id").alias("DoctorID"), "FullName", ratio_half_away("cm_sum", F.col("n") * 100, 2).alias("AvgDuration")
     )
 
@@ -257,7 +261,7 @@ def doctor_activity_summary(s: Sources) -> DataFrame:
         .groupBy("t_doc")
         .agg(F.count(F.lit(1)).alias("TotalTreatments"))
     )
-    d = _doctor_names(s)
+    d = doctor_names(s)
     return (
         d.join(visits, d.d_id == F.col("v_doc"), "left")
         .join(rx, d.d_id == F.col("r_doc"), "left")

@@ -327,14 +327,31 @@ GROUP BY a.patientid
 """
 
 
-def doctor_medication_stats(s: Sources) -> DataFrame:
+def doctor_medication_stats(s: Sources, with_names: bool = False) -> DataFrame:
     """Per prescribing doctorid (NULL and unknown included), over prescriptions of known medications.
 
     TotalMedications counts rows; AverageMedications is the mean MedicationID to 2 places (a mean of
     ids, as the warehouse has always defined it); MedicationsPerPatient is rows per distinct patient.
     The distinct count is exact and needs no Expand: rows are first combined per (doctor, patient),
-    which also spreads a busy doctor over many reducers, then per doctor.
+    which also spreads a busy doctor over many reducers, then per doctor. `with_names` adds FullName
+    and keeps known doctors only.
     """
+    result = _doctor_medication_stats(s)
+    return with_doctor_names(result, s) if with_names else result
+
+
+def doctor_names(s: Sources) -> DataFrame:
+    """Doctor id (as `d_id`) and FullName, for joining onto per-doctor aggregates (a catalog-sized side)."""
+    return s.doctors.select(F.col("doctorid").alias("d_id"), full_name("firstname", "lastname").alias("FullName"))
+
+
+def with_doctor_names(per_doctor: DataFrame, s: Sources) -> DataFrame:
+    """A per-doctor result with FullName after DoctorID; rows of NULL or unknown doctors drop out."""
+    named = per_doctor.join(doctor_names(s), per_doctor.DoctorID == F.col("d_id")).drop("d_id")
+    return named.select("DoctorID", "FullName", *[c for c in per_doctor.columns if c != "DoctorID"])
+
+
+def _doctor_medication_stats(s: Sources) -> DataFrame:
     per_patient = (
         prescriptions_with_medication(s)
         .groupBy("DoctorID", "PatientID")

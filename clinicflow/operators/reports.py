@@ -18,6 +18,7 @@ from clinicflow.operators.curated import (
     max_min_billing,
     total_billed,
     treatments_count,
+    with_doctor_names,
 )
 from clinicflow.sources.tables import Sources
 
@@ -76,17 +77,19 @@ LEFT JOIN h ON n.patientid = h.patientid
 """
 
 
-def doctor_performance_report(s: Sources) -> DataFrame:
+def doctor_performance_report(s: Sources, with_names: bool = False) -> DataFrame:
     """Per non-NULL prescribing doctorid: prescriptions of known medications and mean medication id.
 
     The report's average is over a per-doctor constant, so it is read straight from
-    `doctor_medication_stats` without joining the detail rows back.
+    `doctor_medication_stats` without joining the detail rows back. `with_names` adds FullName and
+    keeps known doctors only.
     """
-    return doctor_medication_stats(s).filter(F.col("DoctorID").isNotNull()).select(
+    result = doctor_medication_stats(s).filter(F.col("DoctorID").isNotNull()).select(
         "DoctorID",
         F.col("TotalMedications").alias("TotalPrescriptions"),
         F.col("AverageMedications").alias("AvgMedicationsPrescribed"),
     )
+    return with_doctor_names(result, s) if with_names else result
 
 
 DOCTOR_PERFORMANCE_REPORT_SQL = f"""

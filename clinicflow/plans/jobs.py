@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from clinicflow.operators import analytics, curated, reports
 from clinicflow.sources.schemas import PRIMARY_KEYS, TABLES, raw_schema
 from clinicflow.sources.sinks import (
-    WriteResult,
     csv_sink,
     ensure_database,
     hadoop_delete,
