@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.functions.columns import distinct_bills
 from clinicflow.operators import (
     analytics,
     approx,
@@ -226,13 +225,6 @@ def validate_source_tables(spark, root):
 
 
 # Billing, visit and patient analytics.
-def deduplicate_billing(spark, root):
-    """Distinct billing rows; the side output replaces the billing folder of a fresh snapshot copy."""
-    snapshot = work_dir(spark, "deduplicate_billing")
-    read_table(spark, root, "billing").write.mode("overwrite").parquet(f"{snapshot}/billing")
-    return jobs.deduplicate_billing_snapshot(spark, snapshot, uuid.uuid4().hex)
-
-
 def billing_patient_mismatch(spark, root):
     return billing.billing_patient_mismatch(_s(spark, root))
 
@@ -354,18 +346,6 @@ def full_refresh(spark, root):
     return jobs.full_refresh(_s(spark, root), f"{base}/snapshot", database, f"{base}/reports", location)
 
 
-def append_typed_batch(spark, root):
-    """Billing appended, as one typed batch, to an empty billing table of a fresh database."""
-    database, location = _run_database(spark, "append")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    target = f"{database}.billing"
-    jobs.create_empty_table(spark, "billing", target)
-    return jobs.append_typed_batch(spark, "billing", target, spark.read.parquet(table_path(root, "billing")))
-
-
-APPEND_TYPED_BATCH_SQL = "SELECT billingid, patientid, appointmentid, amount, billingdate FROM billing"
-
-
 def conform_source_schema(spark, root):
     """Appointments as stored (any column casing) given declared names, order and types."""
     return conform(spark.read.parquet(table_path(root, "appointments")), "appointments", canonical=True)
@@ -401,27 +381,6 @@ SELECT billingid, patientid, appointmentid, amount, billingdate, strftime(billin
 """
 
 
-def upsert_billing_corrections(spark, root):
-    """Distinct bills dated before 2024-09-01 stored; bills from 2024-06-01 with negated amounts merged
-    in by billingid (twice, the second merge changing nothing)."""
-    database, location = _run_database(spark, "upsert")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    target = f"{database}.billing"
-    bills = distinct_bills(read_table(spark, root, "billing"))
-    bills.filter(F.col("billingdate") < F.lit("2024-09-01").cast("date")).write.format("parquet").saveAsTable(target)
-    batch = bills.filter(F.col("billingdate") >= F.lit("2024-06-01").cast("date")).withColumn("amount", -F.col("amount"))
-    jobs.upsert_table(spark, target, batch, "billingid", uuid.uuid4().hex)
-    return jobs.upsert_table(spark, target, batch, "billingid", uuid.uuid4().hex)
-
-
-UPSERT_BILLING_CORRECTIONS_SQL = """
-WITH b AS (SELECT DISTINCT * FROM billing)
-SELECT billingid, patientid, appointmentid,
-       CASE WHEN billingdate >= DATE '2024-06-01' THEN -amount ELSE amount END AS amount, billingdate
-FROM b
-"""
-
-
 # Models.
 def bill_amount_model(spark, root):
     return models.bill_amount_model(_s(spark, root), as_of=AS_OF)
@@ -472,10 +431,3 @@ def stream_weekly_revenue_sliding(spark, root):
 
 def stream_care_episodes(spark, root):
     return streams.stream_care_episodes(spark, root, work_dir(spark, "stream_care_episodes"), file_glob="appointments.parquet")
-
-
-def stream_late_bill_watermark(spark, root):
-    """Bills replayed quarter by quarter (oldest first) through the seven-day watermark."""
-    base = work_dir(spark, "stream_late_bill_watermark")
-    streams.stage_arrivals(read_table(spark, root, "billing"), "billingdate", f"{base}/arrivals", "billing")
-    return streams.stream_late_bill_watermark(spark, f"{base}/arrivals/billing-*", f"{base}/out")
