@@ -6,7 +6,7 @@ partial states per map task, so their cost per group is constant however many ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import distinct_bills
@@ -55,13 +55,18 @@ def approx_top_conditions(s: Sources, min_share: float = 0.01) -> DataFrame:
     """Conditions holding at least `min_share` of all history records, with their record counts.
 
     Condition texts are few, so the counts are exact (partial aggregation keeps one row per text per
-    map task), which is inside any stated error; the total is a scalar subquery over those counts.
+    map task), which is inside any stated error; the total is a window over those per-text rows, so
+    the history is scanned once.
     """
     counts = s.medical_history.groupBy(F.col("condition").alias("Condition")).agg(
         F.count(F.lit(1)).alias("ApproxRecords")
     )
-    total = counts.select(F.sum("ApproxRecords")).scalar()
-    return counts.filter(F.col("ApproxRecords") >= F.lit(min_share) * total)
+    total = F.sum("ApproxRecords").over(Window.partitionBy())
+    return (
+        counts.withColumn("_total", total)
+        .filter(F.col("ApproxRecords") >= F.lit(min_share) * F.col("_total"))
+        .select("Condition", "ApproxRecords")
+    )
 
 
 APPROX_TOP_CONDITIONS_SQL = """

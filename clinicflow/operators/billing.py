@@ -65,34 +65,42 @@ def _bills_by_specialty(s: Sources) -> DataFrame:
 def monthly_revenue_by_specialty(s: Sources) -> DataFrame:
     """Revenue per (specialty, month) with per-specialty subtotals and a grand total.
 
-    GroupingLevel 0 rows come from one aggregate over the bills; levels 1 and 2 re-aggregate those
-    (small) rows instead of expanding every bill three times as ROLLUP would. The level-2 row is a
-    global aggregate, so it exists (BillCount 0, TotalRevenue NULL) even when no bill qualifies.
+    The bills are aggregated once per (specialty, month); ROLLUP then runs over those few rows, so no
+    bill is expanded three times and the facts are scanned once. One anchor row (zero bills, marked not
+    real) joins the rollup input, so the grand total exists (BillCount 0, TotalRevenue NULL) even when
+    no bill qualifies; the anchor's own subtotal rows are dropped.
     """
     level0 = (
         _bills_by_specialty(s)
         .groupBy(F.col("specialty").alias("Specialty"), F.trunc("billingdate", "month").alias("BillingMonth"))
         .agg(F.count(F.lit(1)).alias("BillCount"), F.sum("amount").alias("TotalRevenue"))
+        .withColumn("real", F.lit(True))
     )
-    level1 = level0.groupBy("Specialty").agg(
-        F.sum("BillCount").alias("BillCount"), F.sum("TotalRevenue").alias("TotalRevenue")
+    anchor = level0.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("Specialty"),
+        F.lit(None).cast("date").alias("BillingMonth"),
+        F.lit(0).cast("long").alias("BillCount"),
+        F.lit(None).cast(level0.schema["TotalRevenue"].dataType).alias("TotalRevenue"),
+        F.lit(False).alias("real"),
     )
-    level2 = level0.agg(
-        F.coalesce(F.sum("BillCount"), F.lit(0)).alias("BillCount"), F.sum("TotalRevenue").alias("TotalRevenue")
+    rolled = (
+        level0.unionByName(anchor)
+        .rollup("Specialty", "BillingMonth")
+        .agg(
+            F.sum("BillCount").alias("BillCount"),
+            F.sum("TotalRevenue").alias("TotalRevenue"),
+            F.max("real").alias("real"),
+            F.grouping_id().alias("gid"),
+        )
+    )
+    level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2)
+    return rolled.filter(F.col("real") | (F.col("gid") == 3)).select(
+        "Specialty",
+        "BillingMonth",
+        level.cast("int").alias("GroupingLevel"),
+        F.col("BillCount").cast("long").alias("BillCount"),
+        F.col("TotalRevenue").cast("decimal(20,2)").alias("TotalRevenue"),
     )
-    out = ["Specialty", "BillingMonth", "GroupingLevel", "BillCount", "TotalRevenue"]
-
-    def shape(df: DataFrame, level: int) -> DataFrame:
-        cols = {
-            "Specialty": F.col("Specialty") if level < 2 else F.lit(None).cast("string"),
-            "BillingMonth": F.col("BillingMonth") if level == 0 else F.lit(None).cast("date"),
-            "GroupingLevel": F.lit(level).cast("int"),
-            "BillCount": F.col("BillCount").cast("long"),
-            "TotalRevenue": F.col("TotalRevenue").cast("decimal(20,2)"),
-        }
-        return df.select(*[cols[c].alias(c) for c in out])
-
-    return shape(level0, 0).unionByName(shape(level1, 1)).unionByName(shape(level2, 2))
 
 
 MONTHLY_REVENUE_BY_SPECIALTY_SQL = """

@@ -129,28 +129,38 @@ def _star_edges(p: DataFrame, key: Column) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) where label is the smallest node of the node's connected component.
 
-    Edges (a, b) are undirected. Each round gives every node the smallest label among itself and its
-    neighbours (one join and one grouped min, both keyed by node). Labels are checkpointed to the
-    shared checkpoint folder each round, so lineage stays one round deep and a lost executor
-    recomputes at most one round. Stops when no label changes.
+    Edges (a, b) are undirected. Each round offers every node its neighbours' labels (one join keyed by
+    node), keeps the smallest (a grouped min with partial aggregation) and marks the nodes whose label
+    dropped. The round is checkpointed to the shared checkpoint folder, so lineage stays one round deep
+    and a lost executor recomputes at most one round; the convergence test then reads the checkpoint
+    (no further shuffle). Stops when no label changes.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    directions = F.array(
+        F.struct(F.col("a").alias("a"), F.col("b").alias("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    )
+    both = edges.select(F.explode(directions).alias("e")).select("e.a", "e.b")
     both = both.filter(F.col("a") != F.col("b")).distinct().checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("label"))
+    labels = labels.checkpoint()
     for _ in range(max_rounds):
-        offered = both.join(labels, both.a == labels.node).select(F.col("b").alias("node"), "label")
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("o"), "node")
-            .filter(F.col("u.label") != F.col("o.label"))
-            .limit(1)
-            .count()
+        offered = (
+            both.join(labels, both.a == labels.node)
+            .groupBy(F.col("b").alias("o_node"))
+            .agg(F.min("label").alias("offered"))
+        )
+        updated = (
+            labels.join(offered, labels.node == F.col("o_node"), "left")
+            .select(
+                "node",
+                F.least("label", F.coalesce("offered", "label")).alias("label"),
+                (F.col("offered") < F.col("label")).alias("dropped"),
+            )
+            .checkpoint()
         )
-        labels = updated
-        if changed == 0:
+        labels = updated.select("node", "label")
+        if updated.filter(F.col("dropped")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 

@@ -31,20 +31,23 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _rows(df: DataFrame, table: str, rule: str, counts: dict[str, Column]) -> DataFrame:
-    """One aggregate over `df` turned into one (table, rule, column, violations) row per entry."""
+def _rows(df: DataFrame, table: str, counts: dict[tuple[str, str], Column]) -> DataFrame:
+    """One aggregate over `df` (a single scan) unpivoted into one (table, rule, column, violations)
+    row per (rule, column) entry."""
     agg = df.agg(*[c.alias(f"v{i}") for i, c in enumerate(counts.values())])
-    return _union(
-        [
-            agg.select(
-                F.lit(table).alias("TableName"),
+    entries = F.array(
+        *[
+            F.struct(
                 F.lit(rule).alias("Rule"),
-                F.lit(name).alias("ColumnName"),
+                F.lit(column).alias("ColumnName"),
                 F.coalesce(F.col(f"v{i}"), F.lit(0)).cast("long").alias("Violations"),
             )
-            for i, name in enumerate(counts)
+            for i, (rule, column) in enumerate(counts)
         ]
     )
+    return agg.select(F.explode(entries).alias("e")).select(
+        F.lit(table).alias("TableName"), "e.Rule", "e.ColumnName", "e.Violations"
+    )
 
 
 def snapshot_row_counts(s: Sources) -> DataFrame:
@@ -97,7 +100,7 @@ def check_not_null(s: Sources) -> DataFrame:
     """NULLs in each column declared NOT NULL; sixteen rows, zeros included."""
     return _union(
         [
-            _rows(s.table(t), t, "not_null", {c: F.count_if(F.col(c).isNull()) for c in cols})
+            _rows(s.table(t), t, {("not_null", c): F.count_if(F.col(c).isNull()) for c in cols})
             for t, cols in NOT_NULL_COLUMNS.items()
         ]
     )
@@ -117,7 +120,7 @@ def _gender_breaks(c: Column) -> Column:
 
 def check_allowed_values(s: Sources) -> DataFrame:
     """Patients whose gender is present but not exactly Male, Female or Other."""
-    return _rows(s.patients, "patients", "allowed_values", {"gender": F.count_if(_gender_breaks(F.col("gender")))})
+    return _rows(s.patients, "patients", {("allowed_values", "gender"): F.count_if(_gender_breaks(F.col("gender")))})
 
 
 CHECK_ALLOWED_VALUES_SQL = """
@@ -138,11 +141,11 @@ def _decimal_breaks(c: Column, precision: int, scale: int) -> Column:
 def _type_bound_rows(s: Sources) -> list[DataFrame]:
     frames = []
     for t in TABLES:
-        counts = {c: F.count_if(F.char_length(F.col(c)) > n) for c, n in MAX_LENGTHS.get(t, {}).items()}
-        if counts:
-            frames.append(_rows(s.table(t), t, "max_length", counts))
+        counts = {("max_length", c): F.count_if(F.char_length(F.col(c)) > n) for c, n in MAX_LENGTHS.get(t, {}).items()}
         for c, (p, sc) in DECIMAL_BOUNDS.get(t, {}).items():
-            frames.append(_rows(s.table(t), t, f"decimal_{p}_{sc}", {c: F.count_if(_decimal_breaks(F.col(c), p, sc))}))
+            counts[(f"decimal_{p}_{sc}", c)] = F.count_if(_decimal_breaks(F.col(c), p, sc))
+        if counts:
+            frames.append(_rows(s.table(t), t, counts))
     return frames
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import day_period
@@ -11,9 +11,7 @@ from clinicflow.operators.curated import (
     _two_step_mean_sql,
     appointments_count,
     appointments_with_names,
-    average_billing,
     billing_with_appointments,
-    condition_count,
     doctor_medication_stats,
     max_min_billing,
     total_billed,
@@ -105,11 +103,16 @@ def billing_analysis_report(s: Sources) -> DataFrame:
     """Each distinct bill with a known visit and a patient, with the visit's mean bill and the
     patient's extremes over all of that patient's bills (also those without a known visit).
 
-    The visit means are keyed like the bill-to-visit join, so that join's partitioning is reused; the
-    patient extremes are one row per patient.
+    A visit's mean bill only involves distinct bills that name that (known) visit, i.e. rows of the
+    bill-to-visit join itself, so the means are aggregated from that join (before dropping bills
+    without a patient) and joined back on the same key: billing is de-duplicated once and the join's
+    partitioning is reused. The patient extremes need every bill and are one row per patient.
     """
-    bills = billing_with_appointments(s).filter(F.col("BillingPatientID").isNotNull())
-    means = average_billing(s).withColumnRenamed("AppointmentID", "ab_id")
+    joined = billing_with_appointments(s)
+    means = joined.groupBy(F.col("AppointmentID").alias("ab_id")).agg(
+        F.round(F.avg("Amount"), 2).cast("decimal(11,2)").alias("AverageBillingAmount")
+    )
+    bills = joined.filter(F.col("BillingPatientID").isNotNull())
     extremes = max_min_billing(s).withColumnRenamed("PatientID", "mm_id")
     return (
         bills.join(means, bills.AppointmentID == F.col("ab_id"))
@@ -145,11 +148,14 @@ JOIN mm ON b.patientid = mm.patientid
 def condition_distribution_report(s: Sources) -> DataFrame:
     """Each condition's record count and its unrounded share of all counted records, in percent.
 
-    The grand total is a scalar subquery over the (small) per-condition counts, so no window gathers
-    rows into one partition and no join is needed.
+    The history is scanned once: records are counted per condition text (partial aggregation), and the
+    grand total is a window over those per-condition rows only. Condition texts are a short list, so
+    that window's single partition holds a few hundred rows at most, however many records there are.
     """
-    counts = condition_count(s).select("Condition", "PatientCount")
-    total = counts.select(F.sum("PatientCount").cast("double")).scalar()
+    counts = s.medical_history.groupBy(F.col("condition").alias("Condition")).agg(
+        F.count("patientid").alias("PatientCount")
+    )
+    total = F.sum("PatientCount").over(Window.partitionBy()).cast("double")
     share = F.when(total > 0, F.col("PatientCount").cast("double") * 100.0 / total)
     return counts.select("Condition", "PatientCount", share.alias("Percentage"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -80,12 +81,19 @@ def snapshot_sink(
 
 
 def csv_sink(df: DataFrame, path: str, dataset: str, header: bool = True, skip_empty: bool = True) -> WriteResult:
-    """Overwrite a CSV folder; spaces, empty strings and NULL survive a read with `read_csv`."""
-    if skip_empty and df.isEmpty():
-        return WriteResult(dataset, SKIPPED_EMPTY, 0)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
-    rows = read_csv(df.sparkSession, path, df.schema, header).count()
-    return WriteResult(dataset, WRITTEN, rows)
+    """Overwrite a CSV folder; spaces, empty strings and NULL survive a read with `read_csv`.
+
+    The report is persisted (memory, spilling to disk) around the emptiness check, the write and the
+    row count, so its plan runs once; the cache is released before returning.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if skip_empty and kept.isEmpty():
+            return WriteResult(dataset, SKIPPED_EMPTY, 0)
+        kept.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+        return WriteResult(dataset, WRITTEN, kept.count())
+    finally:
+        kept.unpersist()
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
