@@ -247,17 +247,45 @@ def validate_source_tables(s: Sources, out_root: str) -> DataFrame:
 
     Side output per table under `out_root/<table>`: one Parquet folder partitioned by `Part` ('valid' or
     'quarantine'), written in a single pass, so every input row lands in exactly one part. Quarantined
-    rows carry `BrokenRules`. Returns the 44 check rows.
+    rows carry `BrokenRules`. Returns the check rows (the four checks' rows, same values), counted from
+    the quarantine parts alone: each table is read once, for the split, and the counts read only the
+    quarantined rows (partition pruning on `Part`).
     """
+    spark = s.patients.sparkSession
+    counted = []
     for t in TABLES:
+        path = f"{out_root.rstrip('/')}/{t}"
         flagged = broken_rules(s.table(t), t)
         (
             flagged.withColumn("Part", F.when(F.size("BrokenRules") == 0, "valid").otherwise("quarantine"))
             .write.mode("overwrite")
             .partitionBy("Part")
-            .parquet(f"{out_root.rstrip('/')}/{t}")
+            .parquet(path)
         )
-    return check_all(s)
+        quarantined = spark.read.parquet(path).filter(F.col("Part") == "quarantine")
+        counted.append(
+            quarantined.select(F.explode("BrokenRules").alias("broken"))
+            .groupBy("broken")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.lit(t).alias("t"), "broken", "n")
+        )
+    found = _union(counted)
+    expected = spark.createDataFrame(rule_catalog(), "TableName string, Rule string, ColumnName string")
+    key = F.concat_ws(":", "Rule", "ColumnName")
+    return expected.join(
+        found, (expected.TableName == found.t) & (key == found.broken), "left"
+    ).select("TableName", "Rule", "ColumnName", F.coalesce("n", F.lit(0)).cast("long").alias("Violations"))
+
+
+def rule_catalog() -> list[tuple[str, str, str]]:
+    """Every declared (table, rule, column) check, in report order."""
+    rules = [(t, "primary_key", k) for t, k in PRIMARY_KEYS.items()]
+    rules += [(t, "not_null", c) for t, cols in NOT_NULL_COLUMNS.items() for c in cols]
+    rules.append(("patients", "allowed_values", "gender"))
+    for t in TABLES:
+        rules += [(t, "max_length", c) for c in MAX_LENGTHS.get(t, {})]
+        rules += [(t, f"decimal_{p}_{sc}", c) for c, (p, sc) in DECIMAL_BOUNDS.get(t, {}).items()]
+    return rules
 
 
 VALIDATE_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(

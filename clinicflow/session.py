@@ -25,12 +25,23 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Defaults for sessions this library creates. Streaming state (every bill id seen, open windows) lives
+# in RocksDB on executor disk rather than on the JVM heap. Not imposed on a caller's session, whose
+# existing stream checkpoints may use another state store.
+NEW_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(master: str | None = None, app_name: str = "clinicflow", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the library's settings; extra `conf` entries win."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_SETTINGS, "spark.ui.enabled": "false", **conf}.items():
+    for key, value in {**SESSION_SETTINGS, **NEW_SESSION_DEFAULTS, **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 

@@ -83,15 +83,17 @@ def snapshot_sink(
 def csv_sink(df: DataFrame, path: str, dataset: str, header: bool = True, skip_empty: bool = True) -> WriteResult:
     """Overwrite a CSV folder; spaces, empty strings and NULL survive a read with `read_csv`.
 
-    The report is persisted (memory, spilling to disk) around the emptiness check, the write and the
-    row count, so its plan runs once; the cache is released before returning.
+    The report is persisted (memory, spilling to disk) and counted first, which runs its plan once and
+    fills the cache; an empty report is skipped on that count, and the write reads the cache. The cache
+    is released before returning.
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if skip_empty and kept.isEmpty():
+        rows = kept.count()
+        if skip_empty and rows == 0:
             return WriteResult(dataset, SKIPPED_EMPTY, 0)
         kept.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
-        return WriteResult(dataset, WRITTEN, kept.count())
+        return WriteResult(dataset, WRITTEN, rows)
     finally:
         kept.unpersist()
 
