@@ -211,6 +211,74 @@ GROUP BY x.appointmentid, x.doctorid
 """
 
 
+def new_patients_by_month(s: Sources) -> DataFrame:
+    """Per calendar month with visits: patients whose first visit ever falls in the month (NewPatients)
+    and patients seen in the month whose first visit came earlier (ReturningPatients).
+
+    Visits reduce to one row per (patient, month) and one first-visit month per patient, both by
+    partial aggregation, so a patient with many visits adds at most one row per month.
+    """
+    a = s.appointments.filter(F.col("patientid").isNotNull()).select(
+        "patientid", F.trunc(F.to_date("appointmentdate"), "month").alias("month")
+    )
+    months = a.groupBy("patientid", "month").agg(F.lit(1).alias("_one"))
+    first = a.groupBy(F.col("patientid").alias("f_id")).agg(F.min("month").alias("first"))
+    return (
+        months.join(first, F.col("patientid") == F.col("f_id"))
+        .groupBy(F.col("month").alias("Month"))
+        .agg(
+            F.count_if(F.col("month") == F.col("first")).alias("NewPatients"),
+            F.count_if(F.col("month") > F.col("first")).alias("ReturningPatients"),
+        )
+    )
+
+
+NEW_PATIENTS_BY_MONTH_SQL = """
+WITH m AS (SELECT DISTINCT patientid, date_trunc('month', appointmentdate)::DATE AS month
+           FROM appointments WHERE patientid IS NOT NULL),
+f AS (SELECT patientid, min(month) AS first FROM m GROUP BY patientid)
+SELECT m.month AS Month, count(*) FILTER (WHERE m.month = f.first) AS NewPatients,
+       count(*) FILTER (WHERE m.month > f.first) AS ReturningPatients
+FROM m JOIN f USING (patientid) GROUP BY m.month
+"""
+
+
+def doctor_weekly_load(s: Sources) -> DataFrame:
+    """Per known doctor and week (starting Monday): visits started and booked minutes, the sum of the
+    2-place durations of visits that end after they start (missing or reversed ends add nothing)."""
+    a = s.appointments
+    cm = duration_centiminutes(a.appointmentdate, a.enddate)
+    per_week = (
+        a.select(
+            "doctorid",
+            F.date_trunc("week", a.appointmentdate).cast("date").alias("WeekStart"),
+            F.when(cm > 0, cm).alias("cm"),
+        )
+        .groupBy("doctorid", "WeekStart")
+        .agg(F.count(F.lit(1)).alias("Visits"), F.coalesce(F.sum("cm"), F.lit(0)).alias("cm"))
+    )
+    d = s.doctors.select(F.col("doctorid").alias("d_id"))
+    return per_week.join(d, F.col("doctorid") == F.col("d_id")).select(
+        F.col("doctorid").alias("DoctorID"),
+        "WeekStart",
+        "Visits",
+        (F.col("cm").cast("double") / 100.0).alias("BookedMinutes"),
+    )
+
+
+DOCTOR_WEEKLY_LOAD_SQL = """
+WITH x AS (
+  SELECT doctorid, date_trunc('week', appointmentdate)::DATE AS wk,
+         sign(date_diff('second', appointmentdate, enddate))
+           * ((abs(date_diff('second', appointmentdate, enddate))::HUGEINT * 200 + 60) // 120) AS cm
+  FROM appointments
+)
+SELECT x.doctorid AS DoctorID, wk AS WeekStart, count(*) AS Visits,
+       coalesce(sum(CASE WHEN cm > 0 THEN cm END), 0) / 100.0 AS BookedMinutes
+FROM x JOIN doctors d ON x.doctorid = d.doctorid GROUP BY x.doctorid, wk
+"""
+
+
 def first_diagnosis_per_condition(s: Sources) -> DataFrame:
     """Each patient's first record of each exact condition text and how many records the pair has.
 

@@ -22,6 +22,7 @@ from clinicflow.operators import (
     network,
     pairs,
     patients,
+    prescribing,
     quality,
     reports,
     visits,
@@ -269,6 +270,18 @@ def first_diagnosis_per_condition(spark, root):
     return visits.first_diagnosis_per_condition(_s(spark, root))
 
 
+def new_patients_by_month(spark, root):
+    return visits.new_patients_by_month(_s(spark, root))
+
+
+def doctor_weekly_load(spark, root):
+    return visits.doctor_weekly_load(_s(spark, root))
+
+
+def medication_side_effect_counts(spark, root):
+    return prescribing.medication_side_effect_counts(_s(spark, root))
+
+
 def patient_profile(spark, root):
     return patients.patient_profile(_s(spark, root))
 

@@ -6,13 +6,24 @@ from __future__ import annotations
 
 import pytest
 
-from clinicflow.operators import analytics, approx, billing, curated, pairs, patients, quality, reports, visits
+from clinicflow.operators import (
+    analytics,
+    approx,
+    billing,
+    curated,
+    pairs,
+    patients,
+    prescribing,
+    quality,
+    reports,
+    visits,
+)
 from clinicflow.plans import queries as runs
 from clinicflow.sources.tables import read_sources
 from clinicflow.streaming import jobs as streams
 from conftest import assert_same_bag, data_root, rows_of_duck, rows_of_spark
 
-MODULES = [curated, analytics, reports, quality, billing, visits, patients, approx, pairs, runs, streams]
+MODULES = [curated, analytics, reports, quality, billing, visits, patients, approx, pairs, prescribing, runs, streams]
 
 # Slow jobs whose results other tests cover on the small fixture; they run here on sf0.01 only.
 SF_ONLY = {"patient_identity_clusters", "stream_care_episodes", "stream_hourly_appointments_per_doctor"}
