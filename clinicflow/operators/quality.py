@@ -50,6 +50,17 @@ def _rows(df: DataFrame, table: str, counts: dict[tuple[str, str], Column]) -> D
     )
 
 
+def check_not_empty(df: DataFrame, name: str, required: bool = False) -> bool:
+    """True when `df` has at least one row; reads at most one row (no full count).
+
+    With `required`, an empty input raises instead, stopping the step that depends on it.
+    """
+    has_rows = not df.isEmpty()
+    if required and not has_rows:
+        raise ValueError(f"{name} has no rows")
+    return has_rows
+
+
 def snapshot_row_counts(s: Sources) -> DataFrame:
     """Rows and emptiness of each of the eight tables; eight rows, also for empty tables."""
     return _union(

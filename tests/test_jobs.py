@@ -186,6 +186,32 @@ def test_register_views_names_every_dataset(spark):
     assert spark.sql("SELECT count(*) FROM appointments_with_names").first()[0] == 4
 
 
+def test_catalog_helpers(spark, scratch):
+    from clinicflow.sources.sinks import create_table_as, ensure_database, preview, replace_view, table_sink
+    from clinicflow.sources.tables import catalog_scan
+
+    db = ensure_database(spark, f"cat_{uuid.uuid4().hex[:8]}", f"{scratch}/db")
+    s = fixture.build(spark)
+    table_sink(curated.total_billed(s), f"{db}.total_billed")
+    replace_view(spark, f"{db}.big_spenders", f"SELECT * FROM {db}.total_billed WHERE TotalBilled > 1000", persistent=True)
+    assert catalog_scan(spark, f"{db}.big_spenders").count() == 1
+    replace_view(spark, "billed_tmp", curated.total_billed(s))
+    assert catalog_scan(spark, "SELECT count(*) AS n FROM billed_tmp").first().n == 2
+    create_table_as(spark, f"{db}.frozen", f"SELECT * FROM {db}.total_billed")
+    create_table_as(spark, f"{db}.frozen", f"SELECT * FROM {db}.total_billed WHERE PatientID = 1")
+    assert spark.table(f"{db}.frozen").count() == 2
+    top = preview(curated.total_billed(s), [F.col("TotalBilled").desc()], n=1).collect()
+    assert [r.PatientID for r in top] == [1]
+
+
+def test_emptiness_gate(spark):
+    s = fixture.build(spark, billing=[])
+    assert quality.check_not_empty(s.patients, "patients")
+    assert not quality.check_not_empty(s.billing, "billing")
+    with pytest.raises(ValueError):
+        quality.check_not_empty(s.billing, "billing", required=True)
+
+
 def test_declared_schemas_have_canonical_names():
     assert [f.name for f in canonical_schema("medical_history").fields] == [
         "HistoryID", "PatientID", "Condition", "DiagnosisDate", "Treatment"
