@@ -29,6 +29,7 @@ from clinicflow.operators import (
 )
 from clinicflow.plans import jobs
 from clinicflow.session import work_dir
+from clinicflow.sources.schemas import TABLES
 from clinicflow.sources.sinks import preview
 from clinicflow.sources.tables import conform, read_sources, read_table, table_path
 from clinicflow.streaming import jobs as streams
@@ -331,7 +332,7 @@ def extract_snapshot(spark, root):
 EXTRACT_SNAPSHOT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS Dataset, CASE WHEN count(*) = 0 THEN 'skipped_empty' ELSE 'written' END AS Status, "
     f"count(*) AS RowCount FROM {t}"
-    for t in ("patients", "doctors", "appointments", "treatments", "medications", "prescriptions", "billing", "medical_history")
+    for t in TABLES
 )
 
 
@@ -345,20 +346,62 @@ def build_warehouse(spark, root):
     return jobs.build_warehouse(spark, root, database, location, suffix=".parquet")
 
 
+def _reference(name: str) -> str:
+    """The reference SQL of a dataset, view or report, found beside its code."""
+    for module in (curated, analytics, reports):
+        text = getattr(module, f"{name.upper()}_SQL", None)
+        if text is not None:
+            return text
+    raise KeyError(name)
+
+
+def _manifest_sql(names, status: str, step: str | None = None) -> str:
+    """Row counts of each named dataset's reference SQL as (Step?, Dataset, Status, RowCount) rows."""
+    first = f"'{step}' AS Step, " if step else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT {first}'{n}' AS Dataset, {status} AS Status, count(*) AS RowCount FROM ({_reference(n).strip()})"
+        for n in names
+    )
+
+
+BUILD_WAREHOUSE_SQL = _manifest_sql(curated.WAREHOUSE_DATASETS, "'written'")
+
+
 def register_views(spark, root):
     return jobs.register_views(_s(spark, root), as_of=AS_OF)
 
 
+REGISTER_VIEWS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS Name, 'table' AS Kind, count(*) AS RowCount FROM {t}" for t in TABLES]
+    + [
+        f"SELECT '{n}' AS Name, 'view' AS Kind, count(*) AS RowCount FROM ({_reference(n).strip()})"
+        for n in list(jobs.CURATED_VIEWS) + list(jobs.ANALYTIC_VIEWS) + list(jobs.REPORT_VIEWS)
+    ]
+)
+
+
 def export_reports(spark, root):
     return jobs.export_reports(_s(spark, root), work_dir(spark, "export_reports"))
 
 
+EXPORT_REPORTS_SQL = _manifest_sql(
+    jobs.DEFAULT_EXPORTS, "CASE WHEN count(*) = 0 THEN 'skipped_empty' ELSE 'written' END"
+)
+
+
 def full_refresh(spark, root):
     database, location = _run_database(spark, "refresh")
     base = work_dir(spark, "full_refresh")
     return jobs.full_refresh(_s(spark, root), f"{base}/snapshot", database, f"{base}/reports", location)
 
 
+FULL_REFRESH_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'extract' AS Step, '{t}' AS Dataset, 'written' AS Status, count(*) AS RowCount FROM {t}" for t in TABLES]
+    + [_manifest_sql(curated.WAREHOUSE_DATASETS, "'written'", "warehouse")]
+    + [_manifest_sql(jobs.DEFAULT_EXPORTS, "'written'", "reports")]
+)
+
+
 def conform_source_schema(spark, root):
     """Appointments as stored (any column casing) given declared names, order and types."""
     return conform(spark.read.parquet(table_path(root, "appointments")), "appointments", canonical=True)
