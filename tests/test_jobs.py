@@ -204,6 +204,17 @@ def test_catalog_helpers(spark, scratch):
     assert [r.PatientID for r in top] == [1]
 
 
+def test_failed_write_raises(spark, scratch):
+    blocker = f"{scratch}/not_a_folder"
+    with open(blocker, "w") as handle:
+        handle.write("x")
+    s = fixture.build(spark)
+    with pytest.raises(Exception):
+        jobs.extract_snapshot(s, blocker)
+    with pytest.raises(Exception):
+        jobs.export_reports(s, blocker, ["patient_appointment_summary"])
+
+
 def test_emptiness_gate(spark):
     s = fixture.build(spark, billing=[])
     assert quality.check_not_empty(s.patients, "patients")
