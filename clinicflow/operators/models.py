@@ -4,7 +4,7 @@ daily visit forecast.
 Features are built with DataFrame aggregates; models are fitted with Spark ML, whose estimators make
 distributed passes over the training rows. Categorical text (visit reason, specialty) is hashed into a
 fixed-width vector, so the feature space does not grow with the data and no vocabulary is gathered on
-the driver. Train/test splits hash a stable id, so a rerun makes the same split and a lost executor
+the Spark driver. Train/test splits hash a stable id, so a rerun makes the same split and a lost executor
 recomputes the same rows.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clinicflow.functions.columns import as_date, completed_years, distinct_bills
 from clinicflow.sources.tables import Sources
 
-HASH_FEATURES = 1 << 12
+HASH_FEATURES = 1 << 10
 
 
 def held_out(key: str, test_share: float = 0.2, seed: int = 7) -> Column:
@@ -73,7 +73,7 @@ def bill_amount_model(s: Sources, as_of: dt.date | str | None = None) -> DataFra
         numFeatures=HASH_FEATURES,
     )
     model = Pipeline(
-        stages=[hasher, LinearRegression(labelCol="amount", loss="huber", regParam=0.01, maxIter=50)]
+        stages=[hasher, LinearRegression(labelCol="amount", loss="huber", regParam=0.01, maxIter=25)]
     ).fit(rows.filter(~F.col("is_test")))
     return model.transform(rows.filter("is_test")).select(
         F.col("billingid").alias("BillingID"),

@@ -235,7 +235,7 @@ def stage_arrivals(table: DataFrame, date_column: str, folder: str, name: str, p
     receives the periods in order.
 
     Returns the folders written. Used to replay a stored table as a stream of arrivals; only the list
-    of period labels (bounded by the calendar) reaches the driver.
+    of period labels (bounded by the calendar) reaches the Spark driver.
     """
     d = F.col(date_column)
     label = (
