@@ -24,7 +24,7 @@ from clinicflow.sources.sinks import (
     snapshot_sink,
     table_sink,
 )
-from clinicflow.sources.tables import Sources, conform, jdbc_scan, read_sources, read_table
+from clinicflow.sources.tables import Sources, conform, jdbc_key_bounds, jdbc_scan, read_sources, read_table
 
 
 def jdbc_sources(
@@ -38,16 +38,18 @@ def jdbc_sources(
     """The eight tables read over JDBC and given their declared schemas.
 
     `source_tables` maps our table names to the database's (default: the same; MedicalHistory is
-    commonly `medicalhistory`). With `key_bounds` (table -> (min id, max id)) a table is read in
-    `num_partitions` parallel key ranges instead of one task on one connection.
+    commonly `medicalhistory`). Each table is read in `num_partitions` parallel ranges of its primary
+    key instead of one task on one connection; the ranges come from `key_bounds` (table -> (min id,
+    max id)) or, for tables not listed there, from one MIN/MAX query the database answers.
     """
     frames = {}
     for t in TABLES:
-        bounds = (key_bounds or {}).get(t)
+        name = (source_tables or {}).get(t, t)
+        bounds = (key_bounds or {}).get(t) or jdbc_key_bounds(spark, url, name, PRIMARY_KEYS[t], properties)
         df = jdbc_scan(
             spark,
             url,
-            (source_tables or {}).get(t, t),
+            name,
             properties,
             partition_column=PRIMARY_KEYS[t] if bounds else None,
             lower_bound=bounds[0] if bounds else None,

@@ -119,6 +119,20 @@ def jdbc_scan(
     return reader.load()
 
 
+def jdbc_key_bounds(
+    spark: SparkSession, url: str, table: str, key: str, properties: dict[str, str] | None = None
+) -> tuple[int, int] | None:
+    """The smallest and largest `key` of a database table (one aggregate query run by the database),
+    for splitting a read into key ranges; None when the table is empty."""
+    reader = spark.read.format("jdbc").option("url", url).option("query", f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}")
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    row = reader.load().first()
+    if row is None or row["lo"] is None:
+        return None
+    return int(row["lo"]), int(row["hi"])
+
+
 def catalog_scan(spark: SparkSession, name_or_query: str) -> DataFrame:
     """A catalog table or view by (qualified) name, or the result of a SQL query."""
     text = name_or_query.strip()

@@ -215,6 +215,17 @@ def test_failed_write_raises(spark, scratch):
         jobs.export_reports(s, blocker, ["patient_appointment_summary"])
 
 
+def test_command_line_query(spark, scratch, capsys):
+    from clinicflow.__main__ import main, query_names
+
+    assert "patient_appointment_summary" in query_names()
+    assert main(["query", "total_billed", "--root", f"{data_root()}/sf0.001", "--out", f"{scratch}/tb", "--format", "csv"]) == 0
+    dataset, status, rows = capsys.readouterr().out.strip().split("\t")
+    expected = curated.total_billed(read_sources(spark, f"{data_root()}/sf0.001"))
+    assert (dataset, status, int(rows)) == ("total_billed", "written", expected.count())
+    assert_same_bag(rows_of_spark(read_csv(spark, f"{scratch}/tb", expected.schema)), rows_of_spark(expected))
+
+
 def test_emptiness_gate(spark):
     s = fixture.build(spark, billing=[])
     assert quality.check_not_empty(s.patients, "patients")
