@@ -8,20 +8,26 @@ a vector, and
 
 so each step is two passes over B (doctor values to patients, patient sums back to doctors) and the
 doctor-pair matrix is never built: no pairs are emitted for a patient who saw many doctors. B is
-hash-partitioned by patient once and checkpointed, so both passes run without re-shuffling it; only
-one value per doctor per task crosses the network per step.
+written once as a table bucketed by patient (in a run-specific database below the shared checkpoint
+folder, dropped at the end), so the per-patient sum and the join back run on the buckets without
+re-shuffling B; only one partial sum per doctor per task crosses the network per step.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.session import checkpoint_root
+from clinicflow.session import checkpoint_root, work_dir
 from clinicflow.sources.tables import Sources
 
 DAMPING = 0.85
 
+# Largest number of doctors whose per-doctor values are broadcast to the incidence rows each step.
+BROADCAST_ROWS = 2_000_000
+
 
 def doctor_shared_patient_rank(
     s: Sources, damping: float = DAMPING, tolerance: float = 1e-7, max_rounds: int = 500
@@ -33,15 +39,27 @@ def doctor_shared_patient_rank(
     """
     spark = s.doctors.sparkSession
     checkpoint_root(spark)
+    run = uuid.uuid4().hex[:12]
+    database = f"clinicflow_rank_{run}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{work_dir(spark, 'doctor_rank', run)}'")
+    try:
+        return _rank(s, spark, database, damping, tolerance, max_rounds)
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
+def _rank(s: Sources, spark, database: str, damping: float, tolerance: float, max_rounds: int) -> DataFrame:
     nodes = s.doctors.select(F.col("doctorid").alias("doc")).filter(F.col("doc").isNotNull()).distinct()
-    incidence = (
+    (
         s.appointments.filter(F.col("patientid").isNotNull() & F.col("doctorid").isNotNull())
         .select(F.col("patientid").alias("pat"), F.col("doctorid").alias("doc"))
         .join(nodes, "doc", "left_semi")
         .distinct()
-        .repartition("pat")
-        .checkpoint()
+        .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "pat")
+        .format("parquet")
+        .saveAsTable(f"{database}.incidence")
     )
+    incidence = spark.table(f"{database}.incidence")
     per_patient = incidence.groupBy("pat").agg(F.count(F.lit(1)).alias("dp"))
     doctor_stats = (
         incidence.join(per_patient, "pat")
@@ -64,6 +82,8 @@ def doctor_shared_patient_rank(
     )
     for _ in range(max_rounds):
         y = ranks.select("doc", F.when(F.col("weight") > 0, F.col("r") / F.col("weight")).otherwise(0.0).alias("y"))
+        # One value per doctor: broadcast when the counted doctors fit the bound, shuffle otherwise.
+        y = F.broadcast(y) if n <= BROADCAST_ROWS else y
         z = incidence.join(y, "doc").groupBy("pat").agg(F.sum("y").alias("z"))
         spread = incidence.join(z, "pat").groupBy("doc").agg(F.sum("z").alias("sz"))
         dangling = ranks.select(F.coalesce(F.sum(F.when(F.col("weight") == 0, F.col("r"))), F.lit(0.0))).scalar()
