@@ -77,6 +77,36 @@ def test_input_layout_changes_nothing(s, build):
     assert_same_bag(rows_of_spark(build(shuffled)), rows_of_spark(build(s)))
 
 
+@settings(max_examples=25, deadline=None)
+@given(
+    visits=st.lists(
+        st.tuples(st.integers(min_value=1, max_value=3), st.integers(min_value=0, max_value=4 * 24 * 4)),
+        min_size=1,
+        max_size=30,
+    )
+)
+def test_day_split_predecessor_equals_plain_window(spark, visits):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from clinicflow.operators.visits import previous_in_order
+
+    start = dt.datetime(2024, 1, 1, 0, 0)
+    rows = [(i, p, start + dt.timedelta(minutes=15 * q)) for i, (p, q) in enumerate(visits)]
+    df = spark.createDataFrame(rows, "appointmentid long, patientid long, appointmentdate timestamp_ntz")
+    got = previous_in_order(df, "patientid", "appointmentdate", "appointmentid")
+    w = Window.partitionBy("patientid").orderBy("appointmentdate", "appointmentid")
+    want = df.select(
+        "appointmentid",
+        "patientid",
+        "appointmentdate",
+        F.lag("appointmentid").over(w).alias("prev_appointmentid"),
+        F.lag("appointmentdate").over(w).alias("prev_appointmentdate"),
+    )
+    assert_same_bag(rows_of_spark(got), rows_of_spark(want))
+
+
 @settings(max_examples=60, deadline=None)
 @given(
     nums=st.lists(st.integers(min_value=-(10**12), max_value=10**12), min_size=1, max_size=8),
