@@ -33,6 +33,32 @@ def query_names() -> list[str]:
     )
 
 
+def describe(name: str) -> str:
+    """First docstring line of the function that implements query `name`."""
+    from clinicflow.operators import (
+        analytics,
+        approx,
+        billing,
+        curated,
+        models,
+        network,
+        pairs,
+        patients,
+        prescribing,
+        quality,
+        reports,
+        visits,
+    )
+    from clinicflow.streaming import jobs as streams
+
+    for module in (curated, analytics, reports, quality, billing, visits, patients, approx, pairs, network,
+                   models, prescribing, streams, jobs, runs):
+        fn = getattr(module, name, None)
+        if callable(fn) and fn.__doc__:
+            return " ".join(fn.__doc__.strip().split("\n\n")[0].split())
+    return ""
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="clinicflow", description=__doc__.split("\n")[0])
     commands = parser.add_subparsers(dest="command", required=True)
@@ -52,7 +78,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "list":
-        print("\n".join(query_names()))
+        for name in query_names():
+            print(f"{name}\t{describe(name)}")
         return 0
     spark = build_session(app_name=f"clinicflow-{args.command}")
     if args.command == "query":
