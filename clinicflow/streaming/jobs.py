@@ -207,14 +207,21 @@ def stream_care_episodes(
 
 
 def stream_late_bill_watermark(
-    spark: SparkSession, folder: str, out: str, allowed_lateness_days: int = 7, file_glob: str | None = None
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    allowed_lateness_days: int = 7,
+    file_glob: str | None = None,
+    state_partitions: int = 16,
 ) -> DataFrame:
     """Daily revenue that waits `allowed_lateness_days` for late bills, then finalizes the day.
 
     The event time is the billing date. A day is emitted once the watermark (the latest billing date
     seen minus the allowed lateness) passes its end; bills for days already finalized are dropped, and
     copies of a bill within the lateness window are counted once. State stays bounded: only open days
-    and recent bill ids are kept. Days still open when the input ends are not emitted yet.
+    and recent bill ids are kept, so it is spread over a fixed `state_partitions` (set when the query
+    first starts) rather than the session's shuffle width. Days still open when the input ends are not
+    emitted yet.
     """
     daily = (
         table_stream(spark, folder, "billing", file_glob)
@@ -225,12 +232,12 @@ def stream_late_bill_watermark(
         .agg(F.count(F.lit(1)).alias("BillCount"), F.sum("amount").alias("Revenue"))
         .select(F.to_date("w.start").alias("BillingDate"), "BillCount", "Revenue")
     )
-    append_to_files(daily, _result(out), _ckpt(out))
+    append_to_files(daily, _result(out), _ckpt(out), partitions=state_partitions)
     return spark.read.parquet(_result(out))
 
 
 def stage_arrivals(table: DataFrame, date_column: str, folder: str, name: str, period: str = "quarter") -> list[str]:
-    """Write `table` as one Parquet folder per calendar `period` ("month" or "quarter") of
+    """Write `table` as one Parquet folder per calendar `period` ("month", "quarter" or "year") of
     `date_column`, oldest first, each in its own job, so a file stream over `<folder>/<name>-*`
     receives the periods in order.
 
@@ -238,11 +245,12 @@ def stage_arrivals(table: DataFrame, date_column: str, folder: str, name: str, p
     of period labels (bounded by the calendar) reaches the Spark driver.
     """
     d = F.col(date_column)
-    label = (
-        F.date_format(d, "yyyy-MM")
-        if period == "month"
-        else F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string"))
-    )
+    labels = {
+        "month": F.date_format(d, "yyyy-MM"),
+        "quarter": F.concat(F.year(d).cast("string"), F.lit("-Q"), F.quarter(d).cast("string")),
+        "year": F.year(d).cast("string"),
+    }
+    label = labels[period]
     periods = [r[0] for r in table.select(label.alias("p")).distinct().orderBy("p").collect()]
     written = []
     for p in periods:

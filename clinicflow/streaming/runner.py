@@ -16,6 +16,7 @@ restarted job resumes exactly where it stopped. Sinks are chosen per output shap
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,15 +48,32 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def append_to_files(df: DataFrame, path: str, checkpoint: str) -> None:
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Start a stream with `n` state partitions (Spark records the number in the checkpoint when the
+    query first starts; a restarted query keeps it). The session's setting is restored afterwards."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def append_to_files(df: DataFrame, path: str, checkpoint: str, partitions: int | None = None) -> None:
     """Append the stream's rows to Parquet files at `path`, each micro-batch exactly once."""
-    query = (
-        df.writeStream.outputMode("append")
-        .format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(path)
-    )
+    with state_partitions(df.sparkSession, partitions):
+        query = (
+            df.writeStream.outputMode("append")
+            .format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(path)
+        )
     run_available(query)
 
 
