@@ -211,6 +211,53 @@ GROUP BY x.appointmentid, x.doctorid
 """
 
 
+def readmission_within_30_days_by_condition(s: Sources, days: int = 30) -> DataFrame:
+    """Per exact condition text: Patients = distinct patients with a record of it and at least one
+    visit; Readmitted = those with some visit following their previous one within `days` calendar days
+    (as in repeat_visits_within_30_days); ReadmissionRate = Readmitted / Patients, 4 places, half away
+    from zero.
+
+    Every side is reduced to one row per patient (or per patient and condition) before the joins, all
+    keyed by patient.
+    """
+    conditions = (
+        s.medical_history.filter(F.col("patientid").isNotNull())
+        .select(F.col("patientid").alias("c_pid"), F.col("condition").alias("Condition"))
+        .distinct()
+    )
+    visited = s.appointments.filter(F.col("patientid").isNotNull()).select(F.col("patientid").alias("v_pid")).distinct()
+    readmitted = (
+        repeat_visits_within_30_days(s, days)
+        .select(F.col("PatientID").alias("r_pid"))
+        .distinct()
+        .withColumn("readmitted", F.lit(1))
+    )
+    per_condition = (
+        conditions.join(visited, F.col("c_pid") == F.col("v_pid"))
+        .join(readmitted, F.col("c_pid") == F.col("r_pid"), "left")
+        .groupBy("Condition")
+        .agg(F.count(F.lit(1)).alias("Patients"), F.count("readmitted").alias("Readmitted"))
+    )
+    return per_condition.select(
+        "Condition", "Patients", "Readmitted", ratio_half_away("Readmitted", "Patients", 4).alias("ReadmissionRate")
+    )
+
+
+READMISSION_WITHIN_30_DAYS_BY_CONDITION_SQL = f"""
+WITH o AS (
+  SELECT patientid, appointmentdate::DATE AS d,
+         lag(appointmentdate::DATE) OVER (PARTITION BY patientid ORDER BY appointmentdate, appointmentid) AS prev
+  FROM appointments WHERE patientid IS NOT NULL
+), r AS (SELECT DISTINCT patientid FROM o WHERE prev IS NOT NULL AND date_diff('day', prev, d) <= 30),
+v AS (SELECT DISTINCT patientid FROM appointments WHERE patientid IS NOT NULL),
+c AS (SELECT DISTINCT patientid, condition FROM medical_history WHERE patientid IS NOT NULL)
+SELECT c.condition AS Condition, count(*) AS Patients, count(r.patientid) AS Readmitted,
+       {_ratio_sql("count(r.patientid)", "count(*)", 4)} AS ReadmissionRate
+FROM c JOIN v ON c.patientid = v.patientid LEFT JOIN r ON c.patientid = r.patientid
+GROUP BY c.condition
+"""
+
+
 def new_patients_by_month(s: Sources) -> DataFrame:
     """Per calendar month with visits: patients whose first visit ever falls in the month (NewPatients)
     and patients seen in the month whose first visit came earlier (ReturningPatients).

@@ -275,6 +275,10 @@ def new_patients_by_month(spark, root):
     return visits.new_patients_by_month(_s(spark, root))
 
 
+def readmission_within_30_days_by_condition(spark, root):
+    return visits.readmission_within_30_days_by_condition(_s(spark, root))
+
+
 def doctor_weekly_load(spark, root):
     return visits.doctor_weekly_load(_s(spark, root))
 
