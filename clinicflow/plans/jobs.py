@@ -228,9 +228,18 @@ MONTH_COLUMN = "BillingMonth"
 def snapshot_partitioned_by_month(billing: DataFrame, root: str) -> DataFrame:
     """Write billing under `root` with one folder per billing month (`BillingMonth=yyyy-MM`), replacing
     the whole table; returns the written table read back. A read filtered on BillingMonth lists only
-    the matching folders (partition pruning)."""
+    the matching folders (partition pruning).
+
+    Rows are first range-partitioned by (billingdate, billingid): each task then holds a contiguous
+    date range and writes files for one or two months instead of one small file per month it happens
+    to hold, and a day holding many bills is still split across tasks by the id.
+    """
     spark = billing.sparkSession
-    staged = conform(billing, "billing", canonical=False).withColumn(MONTH_COLUMN, F.date_format("billingdate", "yyyy-MM"))
+    staged = (
+        conform(billing, "billing", canonical=False)
+        .repartitionByRange("billingdate", "billingid")
+        .withColumn(MONTH_COLUMN, F.date_format("billingdate", "yyyy-MM"))
+    )
     staged.write.mode("overwrite").partitionBy(MONTH_COLUMN).parquet(root)
     schema = T.StructType(raw_schema("billing").fields + [T.StructField(MONTH_COLUMN, T.StringType())])
     return spark.read.schema(schema).parquet(root)
