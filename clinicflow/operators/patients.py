@@ -130,8 +130,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) where label is the smallest node of the node's connected component.
 
     Edges (a, b) are undirected. Each round offers every node its neighbours' labels (one join keyed by
-    node), keeps the smallest (a grouped min with partial aggregation) and marks the nodes whose label
-    dropped. The round is checkpointed to the shared checkpoint folder, so lineage stays one round deep
+    node), keeps the smallest (a grouped min with partial aggregation), lets every node jump to its
+    label's label, and marks the nodes whose label dropped. The round is checkpointed to the shared checkpoint folder, so lineage stays one round deep
     and a lost executor recomputes at most one round; the convergence test then reads the checkpoint
     (no further shuffle). Stops when no label changes.
     """
@@ -150,13 +150,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             .groupBy(F.col("b").alias("o_node"))
             .agg(F.min("label").alias("offered"))
         )
+        propagated = labels.join(offered, labels.node == F.col("o_node"), "left").select(
+            "node",
+            F.col("label").alias("before"),
+            F.least("label", F.coalesce("offered", "label")).alias("label"),
+        )
+        # Pointer jumping: a node also takes its label's own label (same component, never larger),
+        # so a long chain of links settles in a logarithmic number of rounds instead of its length.
+        target = propagated.select(F.col("node").alias("t_node"), F.col("label").alias("t_label"))
         updated = (
-            labels.join(offered, labels.node == F.col("o_node"), "left")
+            propagated.join(target, propagated.label == F.col("t_node"), "left")
             .select(
                 "node",
-                F.least("label", F.coalesce("offered", "label")).alias("label"),
-                (F.col("offered") < F.col("label")).alias("dropped"),
+                F.least("label", F.coalesce("t_label", "label")).alias("label"),
+                "before",
             )
+            .withColumn("dropped", F.col("label") < F.col("before"))
+            .drop("before")
             .checkpoint()
         )
         labels = updated.select("node", "label")

@@ -128,6 +128,22 @@ def test_treatment_summary_keeps_duplicates(s):
     ]
 
 
+def test_identity_clusters_follow_long_chains(spark):
+    from clinicflow.operators import patients
+
+    # Made-up patients linked in one long chain: neighbours share a phone, then an e-mail, alternately.
+    n = 130  # longer than the round limit: settles only because labels jump along the chain
+    rows = [
+        (i + 1, f"First{i}", f"Last{i}", fixture.dt.date(1950, 1, 1) + fixture.dt.timedelta(days=i), "Other",
+         f" t{i // 2} ", f"E{(i + 1) // 2}@example.org" if i % 7 else f"e{(i + 1) // 2}@EXAMPLE.org ")
+        for i in range(n)
+    ] + [(9999, "Solo", "Patient", fixture.dt.date(1960, 1, 1), "Male", "", None)]
+    s = fixture.build(spark, patients=rows)
+    clusters = {r.PatientID: (r.ClusterID, r.ClusterSize) for r in patients.patient_identity_clusters(s).collect()}
+    assert {clusters[i + 1] for i in range(n)} == {(1, n)}
+    assert clusters[9999] == (9999, 1)
+
+
 def test_every_dataset_accepts_empty_tables(spark):
     empty = fixture.build(spark, **{t: [] for t in TABLES})
     for name, build in {**jobs.CURATED_VIEWS, **jobs.ANALYTIC_VIEWS, **jobs.REPORT_VIEWS}.items():
