@@ -255,6 +255,6 @@ def stage_arrivals(table: DataFrame, date_column: str, folder: str, name: str, p
     written = []
     for p in periods:
         path = f"{folder.rstrip('/')}/{name}-{p}"
-        table.filter(label == p).write.mode("overwrite").parquet(path)
+        table.filter(label.eqNullSafe(p)).write.mode("overwrite").parquet(path)
         written.append(path)
     return written
