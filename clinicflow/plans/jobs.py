@@ -188,6 +188,22 @@ def export_reports(
     return manifest(sources.patients.sparkSession, results)
 
 
+def export_catalog_reports(
+    spark: SparkSession,
+    out_root: str,
+    names: list[str] | None = None,
+    database: str | None = None,
+    skip_empty: bool = True,
+) -> DataFrame:
+    """Export reports that already exist in the catalog (stored tables, or views from `register_views`)
+    by name, `<database>.<name>` when a database is given, as CSV folders like `export_reports`."""
+    results = []
+    for n in names or DEFAULT_EXPORTS:
+        qualified = f"`{database}`.`{n}`" if database else n
+        results.append(csv_sink(spark.table(qualified), f"{out_root.rstrip('/')}/{n}", n, header=True, skip_empty=skip_empty))
+    return manifest(spark, results)
+
+
 def full_refresh(
     sources: Sources, snapshot_root: str, database: str, export_root: str, database_location: str | None = None
 ) -> DataFrame:

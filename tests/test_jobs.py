@@ -76,6 +76,16 @@ def test_export_reports_round_trip_and_skip(spark, scratch):
     assert kept.count() == 1
 
 
+def test_export_from_catalog_views(spark, scratch):
+    s = fixture.build(spark)
+    jobs.register_views(s, as_of="2025-01-01")
+    result = manifest_of(jobs.export_catalog_reports(spark, scratch, ["treatment_summary_report", "condition_distribution_report"]))
+    assert result == {"treatment_summary_report": ("written", 4), "condition_distribution_report": ("written", 3)}
+    expected = jobs.REPORT_VIEWS["treatment_summary_report"](s)
+    back = read_csv(spark, f"{scratch}/treatment_summary_report", expected.schema)
+    assert_same_bag(rows_of_spark(back), rows_of_spark(expected))
+
+
 def test_warehouse_tables_equal_datasets(spark, scratch):
     root = f"{data_root()}/sf0.001"
     db = f"wh_{uuid.uuid4().hex[:8]}"
