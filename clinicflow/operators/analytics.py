@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import (
     as_date,
-    distinct_bills,
     duration_centiminutes,
     duration_minutes,
     ratio_half_away,
@@ -53,7 +52,7 @@ FROM patients
 
 def total_revenue_by_doctor(s: Sources) -> DataFrame:
     """Exact bill total per known doctor, reached through each bill's appointment."""
-    b = distinct_bills(s.billing).select("appointmentid", "amount")
+    b = s.bills().select("appointmentid", "amount")
     a = s.appointments.select(F.col("appointmentid").alias("a_id"), "doctorid")
     revenue = (
         b.join(a, F.col("appointmentid") == F.col("a_id"))
@@ -238,7 +237,7 @@ def high_value_bills(s: Sources, threshold: float | int | str = 1000) -> DataFra
     shuffled for de-duplication (copies share every value, so they pass or fail together).
     """
     b = s.billing.filter(F.col("amount") > F.lit(threshold).cast("decimal(12,2)"))
-    return distinct_bills(b).select("billingid", "patientid", "appointmentid", "amount", "billingdate")
+    return s.bills(b).select("billingid", "patientid", "appointmentid", "amount", "billingdate")
 
 
 HIGH_VALUE_BILLS_SQL = """
@@ -315,7 +314,7 @@ FROM n LEFT JOIN treatments t ON n.appointmentid = t.appointmentid
 
 def revenue_statistics(s: Sources) -> DataFrame:
     """One row over distinct bills: count, exact total, mean (6 then 2 places), min and max."""
-    return distinct_bills(s.billing).agg(
+    return s.bills().agg(
         F.count(F.lit(1)).alias("BillCount"),
         F.sum("amount").alias("TotalBilling"),
         F.round(F.avg("amount"), 2).cast("decimal(11,2)").alias("AvgBilling"),

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.functions.columns import distinct_bills
 from clinicflow.sources.tables import Sources
 
 
@@ -32,7 +31,7 @@ def approx_bill_amount_quantiles_by_specialty(s: Sources, accuracy: int = 10000)
     Each returned value is an amount that occurs among the group's bills, within 1/accuracy of the
     group's size from the exact rank; BillCount is exact.
     """
-    b = distinct_bills(s.billing).select("appointmentid", "amount")
+    b = s.bills().select("appointmentid", "amount")
     a = s.appointments.select(F.col("appointmentid").alias("a_id"), "doctorid")
     d = s.doctors.select(F.col("doctorid").alias("d_id"), "specialty")
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
@@ -92,7 +91,7 @@ def sampled_revenue_by_year(s: Sources, fraction: float = 0.01, seed: int = 42)
     Sampling by billingid hash runs in the scan, before de-duplication, so only about `fraction` of
     the rows reach the shuffle; copies of a bill are sampled together and then collapse to one.
     """
-    sampled = distinct_bills(s.billing.filter(bernoulli_keep("billingid", fraction, seed)))
+    sampled = s.bills(s.billing.filter(bernoulli_keep("billingid", fraction, seed)))
     return sampled.groupBy(F.year("billingdate").alias("BillingYear")).agg(
         F.count(F.lit(1)).alias("SampledBills"),
         (F.sum("amount").cast("double") / F.lit(fraction)).alias("EstimatedRevenue"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.functions.columns import as_date, completed_years, distinct_bills
+from clinicflow.functions.columns import as_date, completed_years
 from clinicflow.operators.analytics import total_revenue_by_doctor
 from clinicflow.sources.tables import Sources
 
@@ -27,7 +27,7 @@ DEDUPLICATE_BILLING_SQL = "SELECT DISTINCT billingid, patientid, appointmentid,
 
 def billing_patient_mismatch(s: Sources) -> DataFrame:
     """Distinct bills whose own patient differs (NULL-aware) from the patient of their appointment."""
-    b = distinct_bills(s.billing)
+    b = s.bills()
     a = s.appointments.select(F.col("appointmentid").alias("a_id"), F.col("patientid").alias("AppointmentPatientID"))
     return (
         b.join(a, b.appointmentid == F.col("a_id"))
@@ -52,7 +52,7 @@ WHERE b.patientid IS DISTINCT FROM a.patientid
 
 def _bills_by_specialty(s: Sources) -> DataFrame:
     """Distinct bills with the specialty of their appointment's doctor; others dropped."""
-    b = distinct_bills(s.billing).select("appointmentid", "amount", "billingdate")
+    b = s.bills().select("appointmentid", "amount", "billingdate")
     a = s.appointments.select(F.col("appointmentid").alias("a_id"), "doctorid")
     d = s.doctors.select(F.col("doctorid").alias("d_id"), "specialty")
     return (
@@ -124,7 +124,7 @@ def revenue_running_total(s: Sources) -> DataFrame:
     The window runs over the monthly aggregate (one row per month), never over bills.
     """
     monthly = (
-        distinct_bills(s.billing)
+        s.bills()
         .groupBy(F.trunc("billingdate", "month").alias("Month"))
         .agg(F.sum("amount").alias("MonthRevenue"))
     )
@@ -185,7 +185,7 @@ def patient_age_band_billing(s: Sources, as_of: dt.date | str | None = None) ->
         .otherwise("65+")
     )
     billed = (
-        distinct_bills(s.billing)
+        s.bills()
         .groupBy(F.col("patientid").alias("b_pid"))
         .agg(F.sum("amount").alias("billed"))
     )

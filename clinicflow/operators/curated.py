@@ -20,7 +20,6 @@ from clinicflow.functions.columns import (
     date_text,
     datetime_text,
     day_period,
-    distinct_bills,
     distinct_medications,
     full_name,
     ratio_half_away,
@@ -141,7 +140,7 @@ JOIN doctors d ON a.doctorid = d.doctorid
 def total_billed(s: Sources) -> DataFrame:
     """Exact total of amount per patient named on the bill; NULL patient is its own row."""
     return (
-        distinct_bills(s.billing)
+        s.bills()
         .groupBy(F.col("patientid").alias("PatientID"))
         .agg(F.sum("amount").alias("TotalBilled"))
     )
@@ -191,7 +190,7 @@ FROM medical_history WHERE condition = 'Hypertension'
 def average_billing(s: Sources) -> DataFrame:
     """Mean bill amount per appointmentid (NULL its own row), rounded to 6 places then to 2."""
     return (
-        distinct_bills(s.billing)
+        s.bills()
         .groupBy(F.col("appointmentid").alias("AppointmentID"))
         .agg(F.round(F.avg("amount"), 2).cast("decimal(11,2)").alias("AverageBillingAmount"))
     )
@@ -281,7 +280,7 @@ FROM medical_history GROUP BY condition ORDER BY PatientCount DESC
 
 def billing_with_appointments(s: Sources) -> DataFrame:
     """Each distinct bill whose appointment exists, with the bill's and the appointment's patient."""
-    b = distinct_bills(s.billing)
+    b = s.bills()
     a = s.appointments.select(
         F.col("appointmentid").alias("a_id"),
         F.col("patientid").alias("AppointmentPatientID"),

@@ -21,7 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions.columns import as_date, completed_years, distinct_bills
+from clinicflow.functions.columns import as_date, completed_years
 from clinicflow.sources.tables import Sources
 
 HASH_FEATURES = 1 << 10
@@ -40,7 +40,7 @@ def _label_text(c: Column) -> Column:
 
 def bill_features(s: Sources, as_of: dt.date | str | None = None) -> DataFrame:
     """One row per distinct bill with a known visit: reason, doctor specialty, start hour, patient age."""
-    b = distinct_bills(s.billing).select("billingid", "appointmentid", "amount")
+    b = s.bills().select("billingid", "appointmentid", "amount")
     a = s.appointments.select(
         F.col("appointmentid").alias("a_id"), "patientid", "doctorid", F.hour("appointmentdate").alias("hour"), "reason"
     )
@@ -148,7 +148,7 @@ def patient_segments(s: Sources, k: int = 4, seed: int = 11) -> DataFrame:
     """Cluster patients into `k` care-utilization segments with k-means on standardized visits, log
     billed total, distinct conditions and bill count. Returns PatientID, Segment and the features."""
     visits = s.appointments.groupBy(F.col("patientid").alias("v_id")).agg(F.count(F.lit(1)).alias("visits"))
-    bills = distinct_bills(s.billing).groupBy(F.col("patientid").alias("b_id")).agg(
+    bills = s.bills().groupBy(F.col("patientid").alias("b_id")).agg(
         F.sum("amount").alias("billed"), F.count(F.lit(1)).alias("bills")
     )
     conditions = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinicflow.functions.columns import distinct_bills, full_name
+from clinicflow.functions.columns import full_name
 from clinicflow.operators.curated import treatments_count
 from clinicflow.session import checkpoint_root
 from clinicflow.sources.tables import Sources
@@ -23,7 +23,7 @@ def patient_profile(s: Sources) -> DataFrame:
         F.min("appointmentdate").alias("FirstVisit"),
         F.max("appointmentdate").alias("LastVisit"),
     )
-    billed = distinct_bills(s.billing).groupBy(F.col("patientid").alias("b_id")).agg(
+    billed = s.bills().groupBy(F.col("patientid").alias("b_id")).agg(
         F.sum("amount").alias("TotalBilled")
     )
     treated = treatments_count(s).select(F.col("PatientID").alias("t_id"), F.col("TotalTreatments").alias("tc"))

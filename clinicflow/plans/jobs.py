@@ -7,6 +7,8 @@ be rerun after a failure and gives the same outputs; the first failed write rais
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinicflow.operators import analytics, curated, reports
+from clinicflow.session import work_dir
 from clinicflow.sources.schemas import PRIMARY_KEYS, TABLES, raw_schema
 from clinicflow.sources.sinks import (
     csv_sink,
@@ -84,12 +87,34 @@ def build_warehouse(
     """Write the twelve curated datasets as managed tables `<database>.<dataset>`, each replaced in full
     (an empty result too). RowCount is the rows stored. The snapshot holds one folder per table, or
     `<table><suffix>` files."""
+    with distinct_billing(read_sources(spark, snapshot_root, suffix)) as s:
+        return _build_warehouse(s, database, location)
+
+
+def _build_warehouse(s: Sources, database: str, location: str | None) -> DataFrame:
+    spark = s.patients.sparkSession
     ensure_database(spark, database, location)
-    s = read_sources(spark, snapshot_root, suffix)
     results = [table_sink(build(s), f"`{database}`.`{name}`", name) for name, build in curated.WAREHOUSE_DATASETS.items()]
     return manifest(spark, results)
 
 
+@contextmanager
+def distinct_billing(sources: Sources):
+    """`sources` whose billing is de-duplicated once, for a job that builds many datasets from it.
+
+    The distinct bills are written to a run folder below the shared checkpoint root and read back,
+    so the datasets built inside the block share that one shuffle of the largest table instead of each
+    de-duplicating it again; the folder is removed when the block ends.
+    """
+    spark = sources.patients.sparkSession
+    staging = work_dir(spark, "distinct_billing")
+    sources.bills().write.mode("overwrite").parquet(staging)
+    try:
+        yield replace(sources, billing=spark.read.schema(raw_schema("billing")).parquet(staging), billing_distinct=True)
+    finally:
+        hadoop_delete(spark, staging)
+
+
 def publish_warehouse_jdbc(
     spark: SparkSession,
     snapshot_root: str,
@@ -209,13 +234,14 @@ def full_refresh(
 ) -> DataFrame:
     """The daily refresh as one application: snapshot, warehouse, reports, stopping at the first failure.
 
-    Empty outputs replace old ones in every step, so one refresh never mixes old and new data. Reports
-    are computed from the fresh snapshot. Returns the three manifests stacked with a Step column.
+    Empty outputs replace old ones in every step, so one refresh never mixes old and new data. The
+    warehouse and the reports are computed from the fresh snapshot, sharing one de-duplication of its
+    billing. Returns the three manifests stacked with a Step column.
     """
-    spark = sources.patients.sparkSession
     extract = extract_snapshot(sources, snapshot_root, skip_empty=False)
-    warehouse = build_warehouse(spark, snapshot_root, database, database_location)
-    exported = export_reports(read_snapshot(spark, snapshot_root), export_root, skip_empty=False)
+    with distinct_billing(read_snapshot(sources.patients.sparkSession, snapshot_root)) as s:
+        warehouse = _build_warehouse(s, database, database_location)
+        exported = export_reports(s, export_root, skip_empty=False)
     return (
         extract.select(F.lit("extract").alias("Step"), "*")
         .unionByName(warehouse.select(F.lit("warehouse").alias("Step"), "*"))

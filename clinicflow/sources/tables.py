@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.functions.columns import distinct_bills
 from clinicflow.sources.schemas import DECLARED_COLUMNS, OPTIONAL_COLUMNS, TABLES, raw_schema
 
 
@@ -41,6 +42,16 @@ class Sources:
     prescriptions: DataFrame
     billing: DataFrame
     medical_history: DataFrame
+    billing_distinct: bool = False
+
+    def bills(self, billing: DataFrame | None = None) -> DataFrame:
+        """Billing (or a filtered part of it) with each re-exported bill once.
+
+        No work at all when `billing_distinct` says the billing table was already de-duplicated (for
+        example once per warehouse build), so the largest table is not shuffled again per dataset.
+        """
+        rows = self.billing if billing is None else billing
+        return rows if self.billing_distinct else distinct_bills(rows)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -70,6 +70,18 @@ def test_no_python_or_cartesian_work(spark, root, name):
         assert forbidden not in plan, forbidden
 
 
+def test_distinct_billing_is_not_shuffled_again(spark, root):
+    from dataclasses import replace
+
+    from clinicflow.operators import curated
+    from clinicflow.sources.tables import read_sources
+
+    raw = read_sources(spark, root)
+    assert plan_of(curated.total_billed(raw)).count("Exchange hashpartitioning") == 2
+    done = replace(raw, billing_distinct=True)
+    assert plan_of(curated.total_billed(done)).count("Exchange hashpartitioning") == 1
+
+
 def test_repeat_visit_windows_are_split_by_day(spark, root):
     plan = plan_of(runs.repeat_visits_within_30_days(spark, root))
     assert "_day" in plan and "Window" in plan
