@@ -77,9 +77,9 @@ def test_distinct_billing_is_not_shuffled_again(spark, root):
     from clinicflow.sources.tables import read_sources
 
     raw = read_sources(spark, root)
-    assert plan_of(curated.total_billed(raw)).count("Exchange hashpartitioning") == 2
+    assert plan_of(curated.total_billed(raw)).count("Arguments: hashpartitioning(") == 2
     done = replace(raw, billing_distinct=True)
-    assert plan_of(curated.total_billed(done)).count("Exchange hashpartitioning") == 1
+    assert plan_of(curated.total_billed(done)).count("Arguments: hashpartitioning(") == 1
 
 
 def test_repeat_visit_windows_are_split_by_day(spark, root):
