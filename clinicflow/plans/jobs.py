@@ -7,7 +7,7 @@ be rerun after a failure and gives the same outputs; the first failed write rais
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from functools import reduce
 
@@ -206,10 +206,12 @@ def export_reports(
     An empty report is `skipped_empty` and its old folder stays, unless `skip_empty` is False.
     """
     builders = _builders()
-    results = [
-        csv_sink(builders[n](sources), f"{out_root.rstrip('/')}/{n}", n, header=True, skip_empty=skip_empty)
-        for n in (names or DEFAULT_EXPORTS)
-    ]
+    shared = nullcontext(sources) if sources.billing_distinct else distinct_billing(sources)
+    with shared as s:
+        results = [
+            csv_sink(builders[n](s), f"{out_root.rstrip('/')}/{n}", n, header=True, skip_empty=skip_empty)
+            for n in (names or DEFAULT_EXPORTS)
+        ]
     return manifest(sources.patients.sparkSession, results)
 
 
