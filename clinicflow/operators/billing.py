@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.functions.columns import as_date, completed_years
+from clinicflow.functions.columns import as_date, completed_years, ratio_half_away
 from clinicflow.operators.analytics import total_revenue_by_doctor
 from clinicflow.sources.tables import Sources
 
@@ -166,6 +166,41 @@ WITH r AS (
 SELECT specialty AS Specialty, doctorid AS DoctorID, rev AS TotalRevenue, CAST(rk AS INTEGER) AS Rank FROM k WHERE rk <= 3
 """
 
+def treatment_to_bill_lag(s: Sources) -> DataFrame:
+    """Per exact treatment description: treatments whose visit has a bill, the mean days from the
+    treatment to the visit's first bill (2 places, half away from zero; negative when billed before
+    the treatment) and the longest such lag.
+
+    Bills are reduced to one first-bill date per appointment (partial aggregation) before meeting the
+    treatments, so the join sees one row per visit on the bill side.
+    """
+    first_bill = (
+        s.billing.filter(F.col("appointmentid").isNotNull())
+        .groupBy(F.col("appointmentid").alias("b_appt"))
+        .agg(F.min("billingdate").alias("first_bill"))
+    )
+    lagged = s.treatments.join(first_bill, F.col("appointmentid") == F.col("b_appt")).select(
+        F.col("treatmentdescription").alias("TreatmentDescription"),
+        F.datediff("first_bill", "treatmentdate").cast("long").alias("lag"),
+    )
+    return lagged.groupBy("TreatmentDescription").agg(
+        F.count(F.lit(1)).alias("Treatments"),
+        ratio_half_away(F.sum("lag"), F.count(F.lit(1)), 2).alias("AvgLagDays"),
+        F.max("lag").alias("MaxLagDays"),
+    )
+
+
+TREATMENT_TO_BILL_LAG_SQL = """
+WITH f AS (SELECT appointmentid, min(billingdate) AS first_bill FROM billing WHERE appointmentid IS NOT NULL
+           GROUP BY appointmentid),
+l AS (SELECT t.treatmentdescription AS d, date_diff('day', t.treatmentdate, f.first_bill) AS lag
+      FROM treatments t JOIN f ON t.appointmentid = f.appointmentid)
+SELECT d AS TreatmentDescription, count(*) AS Treatments,
+       sign(sum(lag)) * ((abs(sum(lag))::HUGEINT * 200 + count(*)) // (2 * count(*))) / 100.0 AS AvgLagDays,
+       max(lag) AS MaxLagDays
+FROM l GROUP BY d
+"""
+
 AGE_BANDS = ("0-17", "18-39", "40-64", "65+")
 
 

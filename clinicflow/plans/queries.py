@@ -271,6 +271,10 @@ def first_diagnosis_per_condition(spark, root):
     return visits.first_diagnosis_per_condition(_s(spark, root))
 
 
+def treatment_to_bill_lag(spark, root):
+    return billing.treatment_to_bill_lag(_s(spark, root))
+
+
 def new_patients_by_month(spark, root):
     return visits.new_patients_by_month(_s(spark, root))
 
