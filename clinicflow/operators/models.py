@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
@@ -61,9 +61,17 @@ def bill_features(s: Sources, as_of: dt.date | str | None = None) -> DataFrame:
     )
 
 
-def bill_amount_model(s: Sources, as_of: dt.date | str | None = None) -> DataFrame:
+def _keep(model: PipelineModel, path: str | None) -> PipelineModel:
+    """Save the fitted pipeline to `path` (replacing an earlier one) so scoring jobs can load it."""
+    if path:
+        model.write().overwrite().save(path)
+    return model
+
+
+def bill_amount_model(s: Sources, as_of: dt.date | str | None = None, model_path: str | None = None) -> DataFrame:
     """Fit a robust (Huber) linear model of bill amount on hashed reason, specialty and hour plus age,
-    on 80% of bills; return the held-out bills with BillingID, Amount and PredictedAmount.
+    on 80% of bills; return the held-out bills with BillingID, Amount and PredictedAmount. With
+    `model_path` the fitted pipeline is saved there.
     """
     rows = bill_features(s, as_of).withColumn("is_test", held_out("billingid"))
     hasher = FeatureHasher(
@@ -75,6 +83,7 @@ def bill_amount_model(s: Sources, as_of: dt.date | str | None = None) -> DataFra
     model = Pipeline(
         stages=[hasher, LinearRegression(labelCol="amount", loss="huber", regParam=0.01, maxIter=25)]
     ).fit(rows.filter(~F.col("is_test")))
+    _keep(model, model_path)
     return model.transform(rows.filter("is_test")).select(
         F.col("billingid").alias("BillingID"),
         F.col("amount").alias("Amount"),
@@ -118,9 +127,11 @@ def patient_risk_features(s: Sources, as_of: dt.date | str | None = None, condit
     )
 
 
-def hypertension_risk_model(s: Sources, as_of: dt.date | str | None = None) -> DataFrame:
+def hypertension_risk_model(
+    s: Sources, as_of: dt.date | str | None = None, model_path: str | None = None
+) -> DataFrame:
     """Fit a logistic model of having a Hypertension record on 80% of patients; return held-out
-    patients with PatientID, Label and RiskProbability."""
+    patients with PatientID, Label and RiskProbability. With `model_path` the pipeline is saved there."""
     rows = patient_risk_features(s, as_of).withColumn("is_test", held_out("patientid"))
     pipeline = Pipeline(
         stages=[
@@ -133,7 +144,7 @@ def hypertension_risk_model(s: Sources, as_of: dt.date | str | None = None) -> D
             LogisticRegression(labelCol="label", regParam=0.01, maxIter=100),
         ]
     )
-    model = pipeline.fit(rows.filter(~F.col("is_test")))
+    model = _keep(pipeline.fit(rows.filter(~F.col("is_test"))), model_path)
     return model.transform(rows.filter("is_test")).select(
         F.col("patientid").alias("PatientID"),
         F.col("label").cast("int").alias("Label"),
@@ -144,9 +155,10 @@ def hypertension_risk_model(s: Sources, as_of: dt.date | str | None = None) -> D
 SEGMENT_FEATURES = ["visits", "log_billed", "conditions", "bills"]
 
 
-def patient_segments(s: Sources, k: int = 4, seed: int = 11) -> DataFrame:
+def patient_segments(s: Sources, k: int = 4, seed: int = 11, model_path: str | None = None) -> DataFrame:
     """Cluster patients into `k` care-utilization segments with k-means on standardized visits, log
-    billed total, distinct conditions and bill count. Returns PatientID, Segment and the features."""
+    billed total, distinct conditions and bill count. Returns PatientID, Segment and the features.
+    With `model_path` the fitted pipeline is saved there."""
     visits = s.appointments.groupBy(F.col("patientid").alias("v_id")).agg(F.count(F.lit(1)).alias("visits"))
     bills = s.bills().groupBy(F.col("patientid").alias("b_id")).agg(
         F.sum("amount").alias("billed"), F.count(F.lit(1)).alias("bills")
@@ -177,6 +189,7 @@ def patient_segments(s: Sources, k: int = 4, seed: int = 11) -> DataFrame:
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
         ]
     ).fit(rows)
+    _keep(model, model_path)
     return model.transform(rows).select(
         F.col("patientid").alias("PatientID"), F.col("segment").cast("int").alias("Segment"), *SEGMENT_FEATURES
     )

@@ -125,7 +125,14 @@ def test_risk_model_is_no_worse_than_majority_on_held_out_patients(s):
 
 
 def test_segments_assign_every_patient_once(s):
-    seg = models.patient_segments(s, k=4)
+    import tempfile
+
+    from pyspark.ml import PipelineModel
+
+    path = f"{tempfile.mkdtemp(prefix='clinicflow-model-')}/segments"
+    seg = models.patient_segments(s, k=4, model_path=path)
+    rescored = PipelineModel.load(path).transform(seg.drop("Segment")).select("PatientID", F.col("segment").alias("again"))
+    assert seg.join(rescored, "PatientID").filter(F.col("Segment") != F.col("again")).count() == 0
     assert seg.count() == s.patients.select("patientid").distinct().count()
     assert {r.Segment for r in seg.select("Segment").distinct().collect()} <= {0, 1, 2, 3}
 
