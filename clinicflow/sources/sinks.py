@@ -1,10 +1,10 @@
 """Sinks: Parquet snapshots, CSV exports, catalog tables, JDBC tables, databases and views.
 
-Every sink replaces its target in full and reports what it wrote. Row counts are read from the written
-output, never by re-running the producing plan: Parquet counts come from file footers (no data pages
-are read) and CSV counts from one scan of the written files. (Observations would count during the
+Every sink replaces its target in full and reports what it wrote, without running the producing plan
+twice: Parquet and table counts come from the written files' footers (no data pages are read), and a
+CSV report is cached, counted, then written from the cache. (Observations would count during the
 write, but an observed session can no longer serialize Spark ML closures, so they are avoided.) An
-empty-input check, where requested, reads at most one row.
+empty-input check on a snapshot reads at most one row.
 Failures raise: a job never announces success after a failed write.
 """
 
