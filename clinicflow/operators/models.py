@@ -70,8 +70,9 @@ def _keep(model: PipelineModel, path: str | None) -> PipelineModel:
 
 def bill_amount_model(s: Sources, as_of: dt.date | str | None = None, model_path: str | None = None) -> DataFrame:
     """Fit a robust (Huber) linear model of bill amount on hashed reason, specialty and hour plus age,
-    on 80% of bills; return the held-out bills with BillingID, Amount and PredictedAmount. With
-    `model_path` the fitted pipeline is saved there.
+    on the 80% of bills outside the held-out slice; return every distinct bill with a known visit with
+    BillingID, Amount, PredictedAmount and HeldOut (true for the bills the fit never saw, on which
+    accuracy is judged). With `model_path` the fitted pipeline is saved there.
     """
     rows = bill_features(s, as_of).withColumn("is_test", held_out("billingid"))
     hasher = FeatureHasher(
@@ -84,10 +85,11 @@ def bill_amount_model(s: Sources, as_of: dt.date | str | None = None, model_path
         stages=[hasher, LinearRegression(labelCol="amount", loss="huber", regParam=0.01, maxIter=25)]
     ).fit(rows.filter(~F.col("is_test")))
     _keep(model, model_path)
-    return model.transform(rows.filter("is_test")).select(
+    return model.transform(rows).select(
         F.col("billingid").alias("BillingID"),
         F.col("amount").alias("Amount"),
         F.col("prediction").alias("PredictedAmount"),
+        F.col("is_test").alias("HeldOut"),
     )
 
 
@@ -130,8 +132,9 @@ def patient_risk_features(s: Sources, as_of: dt.date | str | None = None, condit
 def hypertension_risk_model(
     s: Sources, as_of: dt.date | str | None = None, model_path: str | None = None
 ) -> DataFrame:
-    """Fit a logistic model of having a Hypertension record on 80% of patients; return held-out
-    patients with PatientID, Label and RiskProbability. With `model_path` the pipeline is saved there."""
+    """Fit a logistic model of having a Hypertension record on the 80% of patients outside the held-out
+    slice; return every patient with PatientID, Label, RiskProbability and HeldOut (true for patients
+    the fit never saw). With `model_path` the pipeline is saved there."""
     rows = patient_risk_features(s, as_of).withColumn("is_test", held_out("patientid"))
     pipeline = Pipeline(
         stages=[
@@ -145,10 +148,11 @@ def hypertension_risk_model(
         ]
     )
     model = _keep(pipeline.fit(rows.filter(~F.col("is_test"))), model_path)
-    return model.transform(rows.filter("is_test")).select(
+    return model.transform(rows).select(
         F.col("patientid").alias("PatientID"),
         F.col("label").cast("int").alias("Label"),
         vector_to_array("probability")[1].alias("RiskProbability"),
+        F.col("is_test").alias("HeldOut"),
     )
 
 

@@ -104,8 +104,10 @@ def test_doctor_rank_matches_dense_fixed_point(spark, duck):
 
 
 def test_bill_model_beats_mean_on_held_out_bills(s):
-    held = models.bill_amount_model(s, as_of="2025-01-01")
-    train_mean = models.bill_features(s, "2025-01-01").filter(~models.held_out("billingid")).agg(F.avg("amount")).first()[0]
+    scored = models.bill_amount_model(s, as_of="2025-01-01")
+    assert scored.count() == models.bill_features(s, "2025-01-01").count()
+    held = scored.filter("HeldOut")
+    train_mean = scored.filter(~F.col("HeldOut")).agg(F.avg("Amount")).first()[0]
     stats = held.agg(
         F.avg(F.abs(F.col("Amount") - F.col("PredictedAmount"))).alias("model"),
         F.avg(F.abs(F.col("Amount") - F.lit(train_mean))).alias("mean"),
@@ -116,7 +118,9 @@ def test_bill_model_beats_mean_on_held_out_bills(s):
 
 
 def test_risk_model_is_no_worse_than_majority_on_held_out_patients(s):
-    held = models.hypertension_risk_model(s, as_of="2025-01-01")
+    scored = models.hypertension_risk_model(s, as_of="2025-01-01")
+    assert scored.count() == s.patients.count()
+    held = scored.filter("HeldOut")
     stats = held.agg(
         F.avg(((F.col("RiskProbability") >= 0.5).cast("int") == F.col("Label")).cast("double")).alias("acc"),
         F.avg("Label").alias("rate"),
