@@ -23,6 +23,8 @@ BATCH_QUERIES = [
     "repeat_visits_within_30_days", "doctor_double_bookings", "first_diagnosis_per_condition",
     "patient_profile", "duplicate_patient_candidates", "medication_co_prescription_pairs",
     "condition_cooccurrence_pairs", "approx_bill_amount_quantiles_by_specialty", "sampled_revenue_by_year",
+    "new_patients_by_month", "doctor_weekly_load", "medication_side_effect_counts",
+    "readmission_within_30_days_by_condition", "treatment_to_bill_lag", "check_type_bounds", "check_not_null",
 ]
 
 
