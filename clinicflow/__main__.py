@@ -75,13 +75,18 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--database", required=True)
     r.add_argument("--reports", required=True)
     r.add_argument("--database-location")
+    for sub in (q, r):
+        sub.add_argument("--checkpoint-dir", help="shared folder for staged outputs, when the cluster names none")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         for name in query_names():
             print(f"{name}\t{describe(name)}")
         return 0
-    spark = build_session(app_name=f"clinicflow-{args.command}")
+    extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
+    spark = build_session(app_name=f"clinicflow-{args.command}", **extra)
+    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
     if args.command == "query":
         result = getattr(runs, args.name)(spark, args.root)
         if args.format == "csv":
