@@ -111,6 +111,14 @@ def test_full_refresh_twice_gives_same_outputs(spark, scratch):
         assert_same_bag(rows_of_spark(spark.table(f"{db}.{n}")), rows)
 
 
+def test_full_refresh_on_empty_tables_replaces_everything(spark, scratch):
+    empty = fixture.build(spark, **{t: [] for t in TABLES})
+    db = f"em_{uuid.uuid4().hex[:8]}"
+    rows = jobs.full_refresh(empty, f"{scratch}/snap", db, f"{scratch}/reports", f"{scratch}/db").collect()
+    assert len(rows) == 8 + 12 + 10
+    assert {(r.Status, r.RowCount) for r in rows} == {("written", 0)}
+
+
 def test_append_is_typed_and_all_or_nothing(spark, scratch):
     db = f"ap_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
