@@ -38,6 +38,14 @@ def test_uncastable_value_is_an_error_not_null(spark):
         conform(raw, "billing").collect()
 
 
+def test_partitioned_jdbc_read_needs_bounds(spark):
+    from clinicflow.sources.tables import jdbc_scan
+
+    # A made-up address: the call must fail on its arguments before any connection is tried.
+    with pytest.raises(ValueError, match="needs lower_bound"):
+        jdbc_scan(spark, "jdbc:postgresql://example.invalid/db", "billing", {}, partition_column="billingid")
+
+
 def test_conformed_tables_wrap_as_sources(spark):
     frames = {t: df.toDF(*[canonical_name(t, c) for c in df.columns]) for t, df in fixture.build(spark).items()}
     s = sources_from(frames)
