@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import decontamination, pieces, quality, secrets, simhash
+from clinicflow.llm import decontamination, embeddings, html_text, licenses, pieces, quality, secrets, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -20,6 +20,21 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text."""
+    return html_text.extract_text(table(spark, root, "pages"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Which known licence every document is, and which notices stand in it."""
+    return licenses.find_licenses(table(spark, root, "documents"), licenses.known_licenses(spark))
+
+
+def vector_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's number of near-duplicates and the group it belongs to."""
+    return embeddings.near_vectors(table(spark, root, "embeddings"))
+
+
 def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Every document as SentencePiece ids, with its second best segmentation."""
     return pieces.encode_pieces(table(spark, root, "documents"), piece_model(), best=2)
