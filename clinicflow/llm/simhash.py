@@ -1,6 +1,6 @@
 """SimHash near-duplicates: 64-bit fingerprints of word shingles, linked when few bits differ.
 
-Candidate search embeds a fingerprint as its bit counts in segments of two bits. The Manhattan distance of two
+Candidate search embeds a fingerprint as its bit counts in segments of one and two bits. The Manhattan distance of two
 embeddings never exceeds the number of differing bits, so it is a lower bound that cells of a grid can test.
 Of at most three differing bits, one half of the fingerprint holds at most one. In that half the embeddings are
 equal or neighbours by one step in one segment. A step changes the half's total by one, so only rows with an odd
@@ -18,7 +18,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinicflow.llm.batches import fresh_name, map_slices, staged, text_bytes
@@ -26,7 +26,8 @@ from clinicflow.llm.cells import components, links_in_cells
 
 MAX_BITS = 3
 HASH_SEED = 42
-SEGMENTS = 16  # of two bits, in each half
+# In each half: where a segment's count stands in the embedding, and its largest value. A count of two takes two bits.
+SEGMENTS = [(i, 1) for i in range(16)] + [(i, 2) for i in range(16, 32, 2)]
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -61,20 +62,26 @@ def with_fingerprints(documents: DataFrame, text: str, name: str, shingle_words:
 def _cells(fingerprints: DataFrame) -> DataFrame:
     """(cell, node, bits): the grid cells of both halves' embeddings that a fingerprint belongs to or visits."""
 
-    def embedded(half: Column) -> Column:
-        return half.bitwiseAND(0x55555555) + F.shiftright(half, 1).bitwiseAND(0x55555555)
-
-    def visited(code: Column, side: int) -> Column:
-        counts = [F.shiftright(code, 2 * i).bitwiseAND(3) for i in range(SEGMENTS)]
-        odd = sum(counts[1:], counts[0]).bitwiseAND(1) == 1
-        steps = [F.when(odd & (c < 2), code + (1 << 2 * i)) for i, c in enumerate(counts)]
-        steps += [F.when(odd & (c > 0), code - (1 << 2 * i)) for i, c in enumerate(counts)]
-        return F.transform(F.array_compact(F.array(code, *steps)), lambda c: c * 2 + side)
-
-    low, high = F.col("bits").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("bits", 32)
-    coded = fingerprints.select("node", "bits", embedded(low).alias("low"), embedded(high).alias("high"))
-    cells = F.concat(visited(F.col("low"), 0), visited(F.col("high"), 1))
-    return coded.select(F.explode(cells).alias("cell"), "node", "bits")
+    def run(batches):
+        for batch in batches:
+            bits = batch.column("bits").to_numpy().view(np.uint64).view(np.int64)
+            cells, rows = [], []
+            for side, half in enumerate((bits & 0xFFFFFFFF, bits >> 32 & 0xFFFFFFFF)):
+                high = half >> 16
+                code = half & 0xFFFF | high - (high >> 1 & 0x5555) << 16
+                cells.append(2 * code + side)
+                rows.append(np.arange(len(code)))
+                odd = np.bitwise_count(half) % 2 == 1
+                for shift, most in SEGMENTS:
+                    count = code >> shift & (2 * most - 1)
+                    for moves, step in ((odd & (count < most), 1), (odd & (count > 0), -1)):
+                        cells.append(2 * (code[moves] + (step << shift)) + side)
+                        rows.append(np.flatnonzero(moves))
+            rows = pa.array(np.concatenate(rows))
+            columns = [pa.array(np.concatenate(cells)), batch.column("node").take(rows), batch.column("bits").take(rows)]
+            yield pa.RecordBatch.from_arrays(columns, names=["cell", "node", "bits"])
+
+    return fingerprints.select("node", "bits").mapInArrow(run, "cell: bigint, node: bigint, bits: bigint")
 
 
 def _linker():
