@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import decontamination, embeddings, html_text, licenses, pieces, quality, secrets, simhash
+from clinicflow.llm import decontamination, embeddings, html_text, licenses, pieces, quality, repeats, secrets, simhash
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,6 +45,11 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats elsewhere in passages of 200 bytes or more."""
+    return repeats.remove_repeats(table(spark, root, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
     found = decontamination.find_contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
