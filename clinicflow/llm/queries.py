@@ -8,7 +8,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinicflow.llm import decontamination, embeddings, html_text, licenses, pieces, quality, repeats, secrets, simhash
+from clinicflow.llm import (
+    decontamination,
+    embeddings,
+    html_text,
+    language_model,
+    licenses,
+    pieces,
+    quality,
+    repeats,
+    secrets,
+    simhash,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -45,6 +56,11 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, root, "documents"))
 
 
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is under a model of nine tenths of the documents."""
+    return language_model.score_texts(table(spark, root, "documents"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document repeats elsewhere in passages of 200 bytes or more."""
     return repeats.remove_repeats(table(spark, root, "documents"))
