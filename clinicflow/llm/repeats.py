@@ -29,13 +29,14 @@ from pyspark.sql import functions as F
 from clinicflow.llm.batches import map_slices, staged, text_bytes
 
 LENGTH = 200
-WINDOW = 32
-_ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
+# Longer than most lines that many documents share, so that those don't look like the start of a longer repeat.
+WINDOW = 80
+_ODD = np.random.default_rng(5).integers(1 << 63, size=WINDOW // 8 + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def window_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every 8 bytes and of every WINDOW bytes of the text."""
+def window_hashes(text: bytes) -> np.ndarray:
+    """Hashes of every WINDOW bytes of the text."""
     eight = np.frombuffer(text, np.uint8).astype(np.uint64)
     for width in (1, 2, 4):
         eight = eight[:-width] << np.uint64(8 * width) | eight[width:]
@@ -43,25 +44,25 @@ def window_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     eight = (eight ^ eight >> np.uint64(29)) * _ODD[1]
     eight ^= eight >> np.uint64(32)
     size = len(text) - WINDOW + 1
-    window = sum(eight[8 * i : 8 * i + size] * odd for i, odd in enumerate(_ODD))
-    return eight, window ^ window >> np.uint64(32)
+    window = sum(eight[8 * i : 8 * i + size] * _ODD[i + 2] for i in range(WINDOW // 8))
+    return window ^ window >> np.uint64(32)
 
 
 def string_hashes(text: bytes) -> np.ndarray:
-    """Hashes of every LENGTH bytes."""
-    eight, window = window_hashes(text)
+    """Hashes of every LENGTH bytes, from windows that cover them."""
+    window = window_hashes(text)
     size = len(text) - LENGTH + 1
-    total = eight[LENGTH - 8 :][:size] * _ODD[3]
-    for start in range(0, LENGTH - 8, WINDOW):
-        total = (total ^ total >> np.uint64(31)) * _ODD[2] + window[start : start + size]
-    return (total ^ total >> np.uint64(32)) * _ODD[0]
+    total = np.zeros(size, np.uint64)
+    for start in (*range(0, LENGTH - WINDOW, WINDOW), LENGTH - WINDOW):
+        total = (total ^ total >> np.uint64(31)) * _ODD[0] + window[start : start + size]
+    return (total ^ total >> np.uint64(32)) * _ODD[1]
 
 
 def parse(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The phrases: first string, number of strings, hash of the trigger."""
     if len(text) < LENGTH:
         return (np.empty(0, np.int64),) * 3
-    window = window_hashes(text)[1]
+    window = window_hashes(text)
     least = window & ~_LOW | np.arange(len(window), dtype=np.uint64)
     width, span = 1, LENGTH - WINDOW + 1
     while 2 * width <= span:
