@@ -20,7 +20,7 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     Later steps reread the files instead of repeating the work, also after executors are lost.
     """
     path = f"{work_dir(frame.sparkSession, name)}"
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

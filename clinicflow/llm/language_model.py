@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from clinicflow.llm.batches import map_slices, slices, staged, text_bytes
 
-DEPTH = 5
+DEPTH = 4
 # Text in a block of documents, and words in a block of the vocabulary.
 BLOCK_BYTES = 24_000_000
 BLOCK_WORDS = 250_000
@@ -164,21 +164,20 @@ def _context_tree(counts: DataFrame) -> DataFrame:
         - math.log(math.pi)
     )
     level = decisions.groupBy("node").agg(zeros.alias("zeros"), ones.alias("ones"))
-    levels = [staged(level.withColumn("own", estimate).withColumn("weighted", F.col("own")), "context_tree")]
+    levels = [staged(level, "context_tree")]
+    weighted = estimate
     for depth in range(DEPTH - 1, -1, -1):
         parent = F.col("node").bitwiseAND((1 << 8 * (depth + 1)) - 1)
-        level = levels[-1].groupBy(parent.alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper")
-        )
-        level = level.withColumn("own", estimate)
-        high, low = F.greatest("own", "deeper"), F.least("own", "deeper")
+        level = levels[-1].select(parent.alias("node"), "zeros", "ones", weighted.alias("weighted")).groupBy("node")
+        level = level.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper"))
+        levels.append(staged(level, "context_tree"))
+        high, low = F.greatest(estimate, "deeper"), F.least(estimate, "deeper")
         weighted = high + F.log1p(F.exp(low - high)) - math.log(2)
-        levels.append(staged(level.withColumn("weighted", weighted), "context_tree"))
 
     one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
     reached = levels[-1].withColumns({"chance": F.lit(0.0), "rest": F.lit(1.0)})
     for depth, level in zip(range(1, DEPTH + 1), levels[-2::-1]):
-        stay = F.col("rest") / (1 + F.exp(F.least(F.col("deeper") - F.col("own"), F.lit(700.0))))
+        stay = F.col("rest") / (1 + F.exp(F.least(F.col("deeper") - estimate, F.lit(700.0))))
         above = reached.select(
             F.col("node").alias("above"), (F.col("chance") + stay * one).alias("chance"), (F.col("rest") - stay).alias("rest")
         )
