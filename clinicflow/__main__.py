@@ -85,8 +85,6 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else {}
     spark = build_session(app_name=f"clinicflow-{args.command}", **extra)
-    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
     if args.command == "query":
         result = getattr(runs, args.name)(spark, args.root)
         if args.format == "csv":

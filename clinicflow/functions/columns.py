@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from decimal import ROUND_FLOOR, Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -104,3 +106,12 @@ def distinct_bills(billing: DataFrame) -> DataFrame:
 def distinct_medications(medications: DataFrame) -> DataFrame:
     """The medication catalog with each twice-loaded row once (rows sharing an id are copies)."""
     return medications.dropDuplicates(["medicationid"])
+
+
+def above(amount: Column, threshold: float | int | str) -> Column:
+    """Whether an amount in whole cents is strictly above `threshold`, which may be finer than a cent.
+
+    The threshold is cut to the cent below it, which changes no comparison and keeps the filter in the scan.
+    """
+    cents = Decimal(str(threshold)).quantize(Decimal("0.01"), rounding=ROUND_FLOOR)
+    return amount > F.lit(cents).cast("decimal(20,2)" if abs(cents) >= 10**8 else "decimal(10,2)")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import (
+    above,
     as_date,
     duration_centiminutes,
     duration_minutes,
@@ -102,7 +103,7 @@ FROM appointments a JOIN t ON a.patientid = t.patientid JOIN c ON a.patientid =
 
 def high_billing_patients(s: Sources, threshold: float | int | str = 1000) -> DataFrame:
     """Patients (NULL patient its own row) whose billed total is strictly above `threshold`."""
-    return total_billed(s).filter(F.col("TotalBilled") > F.lit(threshold).cast("decimal(20,2)"))
+    return total_billed(s).filter(above(F.col("TotalBilled"), threshold))
 
 
 HIGH_BILLING_PATIENTS_SQL = """
@@ -236,7 +237,7 @@ def high_value_bills(s: Sources, threshold: float | int | str = 1000) -> DataFra
     The threshold filter runs first and reaches the Parquet scan; only the surviving rows are
     shuffled for de-duplication (copies share every value, so they pass or fail together).
     """
-    b = s.billing.filter(F.col("amount") > F.lit(threshold).cast("decimal(12,2)"))
+    b = s.billing.filter(above(F.col("amount"), threshold))
     return s.bills(b).select("billingid", "patientid", "appointmentid", "amount", "billingdate")
 
 

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from clinicflow.sources.tables import Sources
 
 
-def approx_distinct_patients_per_doctor(s: Sources, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_patients_per_doctor(s: Sources, log_buckets: int = 14) -> DataFrame:
     """Estimated distinct non-NULL patients per non-NULL doctorid (unknown doctors included).
 
-    HyperLogLog++ with relative standard deviation `rsd` (1% keeps estimates well inside 5%); small
-    counts are exact in its sparse mode. A doctor whose visits all lack a patient gets 0.
+    A HyperLogLog sketch with 2^`log_buckets` buckets (14 keep estimates well inside 5%); it holds small
+    counts as lists of values, which makes them all but exact. A doctor whose visits all lack a patient gets 0.
     """
     return (
         s.appointments.filter(F.col("doctorid").isNotNull())
         .groupBy(F.col("doctorid").alias("DoctorID"))
-        .agg(F.approx_count_distinct("patientid", rsd).cast("double").alias("ApproxPatients"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("patientid", log_buckets)).cast("double").alias("ApproxPatients"))
     )
 
 

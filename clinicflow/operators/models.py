@@ -200,8 +200,8 @@ def patient_segments(s: Sources, k: int = 4, seed: int = 11, model_path: str | N
 
 
 def daily_visits_by_specialty(s: Sources) -> DataFrame:
-    """Appointments per (normalized specialty, calendar day), with zero-visit days filled in between
-    each specialty's first and last day (a calendar of days x specialties, bounded by the time span)."""
+    """Appointments per (normalized specialty, calendar day), with zero-visit days filled in from
+    each specialty's first day to the last day of the whole history (bounded by the time span)."""
     a = s.appointments.select(F.to_date("appointmentdate").alias("day"), "doctorid")
     d = s.doctors.select(F.col("doctorid").alias("d_id"), F.initcap(_label_text(F.col("specialty"))).alias("Specialty"))
     counts = (
@@ -209,7 +209,8 @@ def daily_visits_by_specialty(s: Sources) -> DataFrame:
         .groupBy("Specialty", "day")
         .agg(F.count(F.lit(1)).alias("visits"))
     )
-    spans = counts.groupBy("Specialty").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    end = counts.agg(F.max("day").alias("last"))
+    spans = counts.groupBy("Specialty").agg(F.min("day").alias("first")).withColumn("last", end.scalar())
     calendar = spans.select("Specialty", F.explode(F.sequence("first", "last")).alias("day"))
     return calendar.join(counts, ["Specialty", "day"], "left").select(
         "Specialty", "day", F.coalesce("visits", F.lit(0)).alias("visits")

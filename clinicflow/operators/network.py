@@ -25,12 +25,9 @@ from clinicflow.sources.tables import Sources
 
 DAMPING = 0.85
 
-# Largest number of doctors whose per-doctor values are broadcast to the incidence rows each step.
-BROADCAST_ROWS = 2_000_000
-
 
 def doctor_shared_patient_rank(
-    s: Sources, damping: float = DAMPING, tolerance: float = 1e-7, max_rounds: int = 500
+    s: Sources, damping: float = DAMPING, tolerance: float = 1e-6, max_rounds: int = 500
 ) -> DataFrame:
     """DoctorID and Rank for every doctor: the fixed point of
     r(v) = (1-d)/N + d * (sum over non-dangling u of r(u) w(u,v)/W(u) + sum over dangling u of r(u)/N),
@@ -49,13 +46,15 @@ def doctor_shared_patient_rank(
 
 
 def _rank(s: Sources, spark, database: str, damping: float, tolerance: float, max_rounds: int) -> DataFrame:
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     nodes = s.doctors.select(F.col("doctorid").alias("doc")).filter(F.col("doc").isNotNull()).distinct()
     (
         s.appointments.filter(F.col("patientid").isNotNull() & F.col("doctorid").isNotNull())
         .select(F.col("patientid").alias("pat"), F.col("doctorid").alias("doc"))
         .join(nodes, "doc", "left_semi")
         .distinct()
-        .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "pat")
+        .repartition(buckets, "pat")  # one file for each bucket
+        .write.bucketBy(buckets, "pat")
         .format("parquet")
         .saveAsTable(f"{database}.incidence")
     )
@@ -82,8 +81,6 @@ def _rank(s: Sources, spark, database: str, damping: float, tolerance: float, ma
     )
     for _ in range(max_rounds):
         y = ranks.select("doc", F.when(F.col("weight") > 0, F.col("r") / F.col("weight")).otherwise(0.0).alias("y"))
-        # One value per doctor: broadcast when the counted doctors fit the bound, shuffle otherwise.
-        y = F.broadcast(y) if n <= BROADCAST_ROWS else y
         z = incidence.join(y, "doc").groupBy("pat").agg(F.sum("y").alias("z"))
         spread = incidence.join(z, "pat").groupBy("doc").agg(F.sum("z").alias("sz"))
         dangling = ranks.select(F.coalesce(F.sum(F.when(F.col("weight") == 0, F.col("r"))), F.lit(0.0))).scalar()

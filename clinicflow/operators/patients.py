@@ -183,7 +183,7 @@ def patient_identity_clusters(s: Sources) -> DataFrame:
     """
     p = s.patients
     identity = F.when(
-        F.col("firstname").isNotNull() & F.col("lastname").isNotNull(),
+        (strip_space(F.col("firstname")) != "") & (strip_space(F.col("lastname")) != "") & p.dateofbirth.isNotNull(),
         F.concat_ws(
             "\u0001",
             F.lower(strip_space(F.col("firstname"))),
@@ -214,7 +214,8 @@ WITH RECURSIVE p AS (
   SELECT DISTINCT patientid,
          nullif(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS em,
          nullif(regexp_replace(phone, '^\s+|\s+$', '', 'g'), '') AS ph,
-         CASE WHEN firstname IS NOT NULL AND lastname IS NOT NULL THEN
+         CASE WHEN regexp_replace(firstname, '^\s+|\s+$', '', 'g') <> ''
+               AND regexp_replace(lastname, '^\s+|\s+$', '', 'g') <> '' AND dateofbirth IS NOT NULL THEN
            lower(regexp_replace(firstname, '^\s+|\s+$', '', 'g')) || chr(1) ||
            lower(regexp_replace(lastname, '^\s+|\s+$', '', 'g')) || chr(1) || CAST(dateofbirth AS VARCHAR) END AS idk
   FROM patients

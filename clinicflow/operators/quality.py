@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clinicflow.sources.schemas import (
     ALLOWED_GENDERS,
@@ -108,7 +109,7 @@ CHECK_PRIMARY_KEY_SQL = "\nUNION ALL\n".join(
 
 
 def check_not_null(s: Sources) -> DataFrame:
-    """NULLs in each column declared NOT NULL; sixteen rows, zeros included."""
+    """NULLs in each column declared NOT NULL; seventeen rows, zeros included."""
     return _union(
         [
             _rows(s.table(t), t, {("not_null", c): F.count_if(F.col(c).isNull()) for c in cols})
@@ -220,7 +221,7 @@ CHECK_REFERENCES_SQL = "\nUNION ALL\n".join(
 
 
 def check_all(s: Sources) -> DataFrame:
-    """The 44 rows of the primary-key, not-null, allowed-value and type-bound checks."""
+    """The 45 rows of the primary-key, not-null, allowed-value and type-bound checks."""
     return _union([check_primary_key(s), check_not_null(s), check_allowed_values(s), check_type_bounds(s)])
 
 
@@ -273,7 +274,8 @@ def validate_source_tables(s: Sources, out_root: str) -> DataFrame:
             .partitionBy("Part")
             .parquet(path)
         )
-        quarantined = spark.read.parquet(path).filter(F.col("Part") == "quarantine")
+        schema = T.StructType([*flagged.schema.fields, T.StructField("Part", T.StringType())])
+        quarantined = spark.read.schema(schema).parquet(path).filter(F.col("Part") == "quarantine")
         counted.append(
             quarantined.select(F.explode("BrokenRules").alias("broken"))
             .groupBy("broken")

@@ -304,8 +304,13 @@ def deduplicate_billing_snapshot(spark: SparkSession, snapshot_root: str, run_id
 
 
 def merge_by_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Stored rows whose key is not in the batch, plus every batch row (an upsert by key)."""
-    keys = batch.select(F.col(key).alias("_batch_key")).distinct()
+    """Stored rows whose key is not in the batch, plus one batch row for each key (an upsert by key).
+
+    If the batch repeats a key with different values, the largest row in column order counts.
+    """
+    columns = [c for c in stored.columns if c != key]
+    batch = batch.groupBy(key).agg(F.max(F.struct(*columns)).alias("_row")).select(key, "_row.*")
+    keys = batch.select(F.col(key).alias("_batch_key"))
     kept = stored.join(keys, stored[key] == F.col("_batch_key"), "left_anti")
     return kept.unionByName(batch.select(*stored.columns))
 

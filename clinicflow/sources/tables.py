@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import distinct_bills
+from clinicflow.session import configure
 from clinicflow.sources.schemas import DECLARED_COLUMNS, OPTIONAL_COLUMNS, TABLES, raw_schema
 
 
@@ -25,9 +26,9 @@ def read_table(spark: SparkSession, root: str, table: str, suffix: str = ".parqu
     """Scan one Parquet table with its declared lower-case schema.
 
     Column names in the files are matched case-insensitively; a declared optional column missing from
-    the files reads as NULL.
+    the files reads as NULL. The session gets the settings that the library's results rely on.
     """
-    return spark.read.schema(raw_schema(table)).parquet(table_path(root, table, suffix))
+    return configure(spark).read.schema(raw_schema(table)).parquet(table_path(root, table, suffix))
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinicflow.functions.columns import above
 from clinicflow.sources.schemas import raw_schema
 from clinicflow.streaming.runner import (
     append_to_files,
@@ -104,7 +105,7 @@ def stream_high_value_bill_alerts(
     """
     alerts = (
         table_stream(spark, folder, "billing", file_glob)
-        .filter(F.col("amount") > F.lit(threshold).cast("decimal(12,2)"))
+        .filter(above(F.col("amount"), threshold))
         .dropDuplicates(["billingid"])
         .select(
             F.col("billingid").alias("BillingID"),
@@ -150,7 +151,7 @@ def stream_hourly_appointments_per_doctor(
         .select("DoctorID", F.col("w.start").alias("WindowStart"), F.col("w.end").alias("WindowEnd"), "Appointments")
     )
     update_changelog(hourly, _result(out), _ckpt(out))
-    return latest_rows(spark, _result(out), ["DoctorID", "WindowStart"]).select(
+    return latest_rows(spark, _result(out), ["DoctorID", "WindowStart"], hourly.schema).select(
         "DoctorID", "WindowStart", "WindowEnd", "Appointments"
     )
 
@@ -212,19 +213,18 @@ def stream_late_bill_watermark(
     out: str,
     allowed_lateness_days: int = 7,
     file_glob: str | None = None,
-    state_partitions: int = 16,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Daily revenue that waits `allowed_lateness_days` for late bills, then finalizes the day.
 
     The event time is the billing date. A day is emitted once the watermark (the latest billing date
     seen minus the allowed lateness) passes its end; bills for days already finalized are dropped, and
     copies of a bill within the lateness window are counted once. State stays bounded: only open days
-    and recent bill ids are kept, so it is spread over a fixed `state_partitions` (set when the query
-    first starts) rather than the session's shuffle width. Days still open when the input ends are not
-    emitted yet.
+    and recent bill ids are kept. Days still open when the input ends are not emitted yet. The watermark
+    moves between micro-batches, so `max_files_per_trigger` sets how finely a backlog is replayed.
     """
     daily = (
-        table_stream(spark, folder, "billing", file_glob)
+        table_stream(spark, folder, "billing", file_glob, max_files_per_trigger)
         .withColumn("event_time", F.col("billingdate").cast("timestamp"))
         .withWatermark("event_time", f"{allowed_lateness_days} days")
         .dropDuplicatesWithinWatermark(["billingid"])
@@ -232,7 +232,7 @@ def stream_late_bill_watermark(
         .agg(F.count(F.lit(1)).alias("BillCount"), F.sum("amount").alias("Revenue"))
         .select(F.to_date("w.start").alias("BillingDate"), "BillCount", "Revenue")
     )
-    append_to_files(daily, _result(out), _ckpt(out), partitions=state_partitions)
+    append_to_files(daily, _result(out), _ckpt(out))
     return spark.read.parquet(_result(out))
 
 

@@ -16,26 +16,30 @@ restarted job resumes exactly where it stopped. Sinks are chosen per output shap
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from clinicflow.session import configure
 from clinicflow.sources.schemas import raw_schema
 
 BATCH_COLUMN = "_batch"
 
 
 def table_stream(
-    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, table: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A stream of the rows of `table` from Parquet files arriving in `folder`, in arrival order.
 
     `file_glob` restricts the files read (e.g. `billing*.parquet` when several tables share a folder);
-    `max_files_per_trigger` bounds the size of each micro-batch.
+    a micro-batch takes all files that wait, unless
+    `max_files_per_trigger` bounds it.
     """
-    reader = spark.readStream.schema(raw_schema(table)).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = configure(spark).readStream.schema(raw_schema(table))
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
@@ -48,32 +52,15 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, n: int | None):
-    """Start a stream with `n` state partitions (Spark records the number in the checkpoint when the
-    query first starts; a restarted query keeps it). The session's setting is restored afterwards."""
-    if n is None:
-        yield
-        return
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
-
-
-def append_to_files(df: DataFrame, path: str, checkpoint: str, partitions: int | None = None) -> None:
+def append_to_files(df: DataFrame, path: str, checkpoint: str) -> None:
     """Append the stream's rows to Parquet files at `path`, each micro-batch exactly once."""
-    with state_partitions(df.sparkSession, partitions):
-        query = (
-            df.writeStream.outputMode("append")
-            .format("parquet")
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start(path)
-        )
+    query = (
+        df.writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start(path)
+    )
     run_available(query)
 
 
@@ -102,12 +89,12 @@ def update_changelog(df: DataFrame, path: str, checkpoint: str) -> None:
     run_available(query)
 
 
-def latest_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The current result of a changelog: for each key, the row written by the newest micro-batch.
 
     A grouped max over (batch, row) structs, so it reads the changelog once with partial aggregation.
     """
-    log = spark.read.parquet(path)
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])).parquet(path)
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     newest = log.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("_row"))
     return newest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
