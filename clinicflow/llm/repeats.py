@@ -10,7 +10,8 @@ move every byte of the corpus a hundred times over; instead a parse finds the fe
   settles nearly all text that isn't copied.
 - The distinct phrases among the rest are the dictionary. A phrase that occurs twice repeats as a whole. Only where
   different phrases share a trigger are their strings, suffixes of dictionary phrases cut at LENGTH bytes, brought
-  together one by one. Strings are grouped by hash and not sorted: their order among unequal ones doesn't matter here.
+  together, first in blocks and at the ends of a repeat one by one. Strings are grouped by hash and not sorted: their
+  order among unequal ones doesn't matter here.
 
 Equal texts are cut once and share the result. Null texts count as empty; rows with repeated or null keys are
 documents of their own.
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from clinicflow.llm.batches import map_slices, staged, text_bytes
 
 LENGTH = 200
+BLOCK = 8
 # Longer than most lines that many documents share, so that those don't look like the start of a longer repeat.
 WINDOW = 80
 _ODD = np.random.default_rng(5).integers(1 << 63, size=WINDOW // 8 + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -102,6 +104,45 @@ def _parsed(texts: DataFrame) -> DataFrame:
     return map_slices(texts, "text", "text_id: bigint, start: int, strings: int, trigger: bigint, phrase: bigint", prepare)
 
 
+def _blocks(texts: DataFrame) -> DataFrame:
+    """(common, whole, phrase, single, text_id, start, strings): the listed phrases in blocks of BLOCK strings.
+
+    Blocks are counted from the trigger, so equal strings lie in equal places. `common` is a hash of what all
+    strings of a full block share, `whole` one of all that the block's strings cover.
+    """
+
+    def prepare():
+        def make(batch: pa.RecordBatch) -> dict:
+            out: dict[str, list] = {
+                n: [] for n in ("common", "whole", "phrase", "single", "text_id", "start", "strings")
+            }
+            rows = zip(*(batch.column(n).to_pylist() for n in ("open", "text_id")))
+            for text, (phrases, text_id) in zip(text_bytes(batch.column("text")), rows):
+                window = window_hashes(text).view(np.int64)
+                for p in phrases:
+                    start, end = p["start"], p["start"] + p["strings"]
+                    trigger = end - 1 + int(np.argmax(window[end - 1 : start + LENGTH - WINDOW + 1] == p["trigger"]))
+                    while start < end:
+                        last = trigger - (trigger - start) // BLOCK * BLOCK
+                        n = min(last + 1, end) - start
+                        common = text[last : last + LENGTH - BLOCK + 1]
+                        out["common"].append(xxhash.xxh3_64_intdigest(common))
+                        out["whole"].append(xxhash.xxh3_64_intdigest(text[start : start + n + LENGTH - 1], n))
+                        out["start"].append(start)
+                        out["strings"].append(n)
+                        start += n
+                        for name, value in (("phrase", p["phrase"]), ("single", p["single"]), ("text_id", text_id)):
+                            out[name].append(value)
+            for name in ("common", "whole"):
+                out[name] = pa.array(np.array(out[name], np.uint64).view(np.int64))
+            return out
+
+        return make
+
+    schema = "common: bigint, whole: bigint, phrase: bigint, single: int, text_id: bigint, start: int, strings: int"
+    return map_slices(texts, "text", schema, prepare)
+
+
 def _strings(texts: DataFrame) -> DataFrame:
     """(string, phrase, single, text_id, start): the strings of the phrases listed in the column `open`."""
 
@@ -173,9 +214,9 @@ def repeated_texts(documents: DataFrame, key: str = "doc_id", text: str = "text"
     mixed = dictionary.groupBy("trigger").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"))
     listed = (
         dictionary.join(mixed.filter("kinds > 1 and least = 1").select("trigger"), "trigger")
-        .select("at.*", "phrase", (F.col("n") == 1).cast("int").alias("single"))
+        .select("at.*", "trigger", "phrase", (F.col("n") == 1).cast("int").alias("single"))
         .groupBy("text_id")
-        .agg(F.collect_list(F.struct("start", "strings", "phrase", "single")).alias("open"))
+        .agg(F.collect_list(F.struct("start", "strings", "trigger", "phrase", "single")).alias("open"))
     )
 
     # One row stands for each text that may lose bytes.
@@ -184,6 +225,22 @@ def repeated_texts(documents: DataFrame, key: str = "doc_id", text: str = "text"
     same = (F.col("text_id") == F.col("one_id")) & F.col("key").eqNullSafe(F.col("one_key"))
     texts = staged(rows.join(one, same).select("text_id", "text"), "repeats_texts")
 
+    # The same once more with blocks of strings, then string by string where different blocks have much in common.
+    blocks = staged(_blocks(texts.join(listed, "text_id")), "repeats_blocks")
+    kinds = blocks.groupBy("common", "whole").agg(
+        ((F.min("phrase") != F.max("phrase")) | (F.min("single") == 0)).alias("twice"),
+        F.min(F.struct("text_id", "start", "strings")).alias("at"),
+    )
+    kinds = staged(kinds, "repeats_block_kinds")
+    mixed = kinds.groupBy("common").agg(F.count(F.lit(1)).alias("kinds"), F.every("twice").alias("settled"))
+    listed = (
+        kinds.join(mixed.filter("kinds > 1 and not settled").select("common"), "common")
+        .select("at.*", F.col("whole").alias("phrase"), (~F.col("twice")).cast("int").alias("single"))
+        .groupBy("text_id")
+        .agg(F.collect_list(F.struct("start", "strings", "phrase", "single")).alias("open"))
+    )
+    repeated = blocks.filter("single = 1").join(kinds.filter("twice").select("common", "whole"), ["common", "whole"])
+
     strings = staged(_strings(texts.join(listed, "text_id")), "repeats_strings")
     twice = (
         strings.groupBy("string")
@@ -192,6 +249,7 @@ def repeated_texts(documents: DataFrame, key: str = "doc_id", text: str = "text"
         .select("string")
     )
     some = strings.filter("single = 1").join(twice, "string").select("text_id", "start", F.lit(1).alias("strings"))
+    some = some.unionByName(repeated.select("text_id", "start", "strings"))
     whole = inside.join(dictionary.filter("n > 1").select("trigger", "phrase"), ["trigger", "phrase"])
     spans = (
         whole.select("text_id", "start", "strings")
