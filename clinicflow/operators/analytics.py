@@ -31,6 +31,7 @@ from clinicflow.operators.curated import (
     treatments_count,
     with_doctor_names,
 )
+from clinicflow.operators.joins import join_per_key
 from clinicflow.sources.tables import Sources
 
 
@@ -76,17 +77,18 @@ GROUP BY d.doctorid, d.firstname, d.lastname
 
 def average_treatments_per_appointment(s: Sources) -> DataFrame:
     """Each visit of a treated patient with that patient's treatments per appointment, 2 places."""
+    visit_counts = appointments_count(s)
     per_patient = (
         treatments_count(s)
         .filter(F.col("PatientID").isNotNull())
-        .join(appointments_count(s), "PatientID")
+        .join(visit_counts, "PatientID")
         .select(
             F.col("PatientID").alias("p_id"),
             ratio_half_away("TotalTreatments", "AppointmentCount", 2).alias("AvgTreatmentsPerAppointment"),
         )
     )
     a = s.appointments.select("appointmentid", "patientid")
-    return a.join(per_patient, F.col("patientid") == F.col("p_id")).select(
+    return join_per_key(a, per_patient, "patientid", "p_id", visit_counts, ["appointmentid"]).select(
         F.col("appointmentid").alias("AppointmentID"), "AvgTreatmentsPerAppointment"
     )
 

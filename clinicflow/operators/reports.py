@@ -5,49 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.functions.columns import day_period
 from clinicflow.operators.curated import (
     _ratio_sql,
     _two_step_mean_sql,
     appointments_count,
     appointments_with_names,
+    appointments_with_period,
     billing_with_appointments,
+    condition_count,
     doctor_medication_stats,
+    hypertension_patients,
     max_min_billing,
     total_billed,
     treatments_count,
     with_doctor_names,
 )
+from clinicflow.operators.joins import join_per_key
 from clinicflow.sources.tables import Sources
 
 
-def patient_appointment_summary(s: Sources, condition: str = "Hypertension") -> DataFrame:
+def patient_appointment_summary(s: Sources) -> DataFrame:
     """Each named visit of a billed patient with billed total, visit count and hypertension status.
 
     The three per-patient facts are joined to each other first (each has one row per patient), then
     the visits join that single per-patient table once. Patients with several matching history records
     are reduced to one flag row before the join, so a visit never repeats.
     """
-    flagged = (
-        s.medical_history.filter(F.col("condition") == F.lit(condition))
-        .select(F.col("patientid").alias("PatientID"))
-        .distinct()
-        .withColumn("flag", F.lit(True))
-    )
+    flagged = hypertension_patients(s).select("PatientID").distinct().withColumn("flag", F.lit(True))
+    visit_counts = appointments_count(s)
     per_patient = (
         total_billed(s)
         .filter(F.col("PatientID").isNotNull())
-        .join(appointments_count(s), "PatientID")
+        .join(visit_counts, "PatientID")
         .join(flagged, "PatientID", "left")
         .select(
             F.col("PatientID").alias("pp_id"),
             "TotalBilled",
             "AppointmentCount",
-            F.when(F.col("flag"), F.lit(condition)).otherwise(F.lit(f"No {condition}")).alias("HypertensionStatus"),
+            F.when(F.col("flag"), F.lit("Hypertension")).otherwise(F.lit("No Hypertension")).alias("HypertensionStatus"),
         )
     )
     visits = appointments_with_names(s)
-    return visits.join(per_patient, visits.PatientID == F.col("pp_id")).select(
+    return join_per_key(visits, per_patient, "PatientID", "pp_id", visit_counts, ["AppointmentID"]).select(
         "AppointmentID",
         "PatientID",
         "PatientName",
@@ -114,20 +113,18 @@ def billing_analysis_report(s: Sources) -> DataFrame:
     )
     bills = joined.filter(F.col("BillingPatientID").isNotNull())
     extremes = max_min_billing(s).withColumnRenamed("PatientID", "mm_id")
-    return (
-        bills.join(means, bills.AppointmentID == F.col("ab_id"))
-        .join(extremes, bills.BillingPatientID == F.col("mm_id"))
-        .select(
-            F.col("BillingPatientID").alias("PatientID"),
-            "AppointmentID",
-            "Amount",
-            "BillingDate",
-            "Reason",
-            "AppointmentPeriod",
-            "AverageBillingAmount",
-            "MaxBillingAmount",
-            "MinBillingAmount",
-        )
+    with_means = bills.join(means, bills.AppointmentID == F.col("ab_id"))
+    bill_counts = joined.groupBy("BillingPatientID").count()
+    return join_per_key(with_means, extremes, "BillingPatientID", "mm_id", bill_counts, ["BillingID"]).select(
+        F.col("BillingPatientID").alias("PatientID"),
+        "AppointmentID",
+        "Amount",
+        "BillingDate",
+        "Reason",
+        "AppointmentPeriod",
+        "AverageBillingAmount",
+        "MaxBillingAmount",
+        "MinBillingAmount",
     )
 
 
@@ -152,9 +149,7 @@ def condition_distribution_report(s: Sources) -> DataFrame:
     grand total is a window over those per-condition rows only. Condition texts are a short list, so
     that window's single partition holds a few hundred rows at most, however many records there are.
     """
-    counts = s.medical_history.groupBy(F.col("condition").alias("Condition")).agg(
-        F.count("patientid").alias("PatientCount")
-    )
+    counts = condition_count(s)
     total = F.sum("PatientCount").over(Window.partitionBy()).cast("double")
     share = F.when(total > 0, F.col("PatientCount").cast("double") * 100.0 / total)
     return counts.select("Condition", "PatientCount", share.alias("Percentage"))
@@ -174,9 +169,9 @@ def treatment_summary_report(s: Sources) -> DataFrame:
     A bag: identical rows stay. The total repeats on each row and must not be summed.
     """
     totals = treatments_count(s).filter(F.col("PatientID").isNotNull()).withColumnRenamed("PatientID", "tc_id")
-    a = s.appointments.select("patientid", day_period("appointmentdate").alias("AppointmentPeriod"))
-    return a.join(totals, F.col("patientid") == F.col("tc_id")).select(
-        F.col("patientid").alias("PatientID"), "TotalTreatments", "AppointmentPeriod"
+    visits = appointments_with_period(s).select("AppointmentID", "PatientID", "AppointmentPeriod")
+    return join_per_key(visits, totals, "PatientID", "tc_id", appointments_count(s), ["AppointmentID"]).select(
+        "PatientID", "TotalTreatments", "AppointmentPeriod"
     )
 
 

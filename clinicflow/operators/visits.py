@@ -160,16 +160,17 @@ def _epoch_seconds(ts: str):
     return F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(ts))
 
 
-def doctor_double_bookings(s: Sources, bucket_seconds: int = 3600) -> DataFrame:
+def doctor_double_bookings(s: Sources, slot_seconds: int = 3600) -> DataFrame:
     """Appointments overlapping another of the same doctor: how many, and the longest shared time.
 
-    Intervals are half-open [start, end); only visits with a doctor and end > start take part. Each
-    visit is listed under every time bucket (default one hour) it touches, and candidate pairs meet
-    by equi-join on (doctor, bucket). A pair is kept only in the bucket holding the later of the two
-    starts, where both intervals are present, so each overlapping pair is found exactly once per
-    direction without a cross join. Work grows with the visits that share a doctor and an hour.
+    Intervals are half-open [start, end); only visits with a doctor and end > start take part. Visits are
+    never paired with each other. Each is listed under every time slot (default one hour) it touches, and
+    a slot is summed up as one row per second in which visits start: how many start, how many are open
+    from before, and until when they last. A visit reads the rows of the seconds it covers. Visits that
+    started earlier overlap it from its start on, and of visits that start together only the longest
+    matters, so work grows with the visits however many share an hour.
     """
-    a = s.appointments.filter(
+    visits = s.appointments.filter(
         F.col("doctorid").isNotNull() & F.col("enddate").isNotNull() & (F.col("enddate") > F.col("appointmentdate"))
     ).select(
         "appointmentid",
@@ -177,26 +178,78 @@ def doctor_double_bookings(s: Sources, bucket_seconds: int = 3600) -> DataFrame:
         _epoch_seconds("appointmentdate").alias("s"),
         _epoch_seconds("enddate").alias("e"),
     )
-    spans = a.withColumn(
-        "bucket",
-        F.explode(F.sequence(F.floor(F.col("s") / bucket_seconds), F.floor((F.col("e") - 1) / bucket_seconds))),
+    equal = visits.groupBy("doctorid", "s", "e").agg(F.count(F.lit(1)).alias("n"))
+    slots = F.sequence(F.floor(F.col("s") / slot_seconds), F.floor((F.col("e") - 1) / slot_seconds))
+    spans = equal.filter(F.col("e") > F.col("s")).withColumn("slot", F.explode(slots))
+
+    opens = F.greatest(F.col("s"), F.col("slot") * slot_seconds)
+    starts = F.col("s") == opens
+    zero = F.lit(0).cast("long")
+    start = F.struct(
+        opens.alias("t"),
+        F.col("n").alias("change"),
+        F.when(starts, F.col("n")).otherwise(zero).alias("started"),
+        F.when(starts, F.col("e")).alias("until"),
+        F.when(~starts, F.col("e")).alias("carried_until"),
     )
-    x = spans.alias("x")
-    y = spans.alias("y")
-    later_start = F.greatest(F.col("x.s"), F.col("y.s"))
-    pairs = x.join(
-        y,
-        (F.col("x.doctorid") == F.col("y.doctorid"))
-        & (F.col("x.bucket") == F.col("y.bucket"))
-        & (F.col("x.appointmentid") != F.col("y.appointmentid"))
-        & (F.col("x.s") < F.col("y.e"))
-        & (F.col("y.s") < F.col("x.e"))
-        & (F.floor(later_start / bucket_seconds) == F.col("x.bucket")),
+    end = F.struct(
+        F.col("e").alias("t"),
+        (-F.col("n")).alias("change"),
+        zero.alias("started"),
+        F.lit(None).cast("long").alias("until"),
+        F.lit(None).cast("long").alias("carried_until"),
+    )
+    seconds = (
+        spans.select("doctorid", "slot", F.explode(F.array(start, end)).alias("x"))
+        .filter(F.col("x.t") < (F.col("slot") + 1) * slot_seconds)
+        .groupBy("doctorid", "slot", "x.t")
+        .agg(
+            F.sum("x.change").alias("change"),
+            F.sum("x.started").alias("started"),
+            F.max("x.until").alias("until"),
+            F.get(F.sort_array(F.collect_set("x.until"), asc=False), F.lit(1)).alias("next_until"),
+            F.max("x.carried_until").alias("carried_until"),
+        )
+    )
+    slot = Window.partitionBy("doctorid", "slot").orderBy("t")
+    earlier = slot.rowsBetween(Window.unboundedPreceding, -1)
+    starting = seconds.select(
+        F.col("doctorid").alias("d"),
+        F.col("slot").alias("h"),
+        "t",
+        "started",
+        "until",
+        "next_until",
+        (F.sum("change").over(slot) - F.col("started")).alias("open"),
+        F.greatest("carried_until", F.max(F.greatest("until", "carried_until")).over(earlier)).alias("open_until"),
+    ).filter(F.col("started") > 0)
+
+    covered = spans.join(
+        starting,
+        (F.col("doctorid") == F.col("d"))
+        & (F.col("slot") == F.col("h"))
+        & (F.col("t") >= F.col("s"))
+        & (F.col("t") < F.col("e")),
+    )
+    at_start = F.col("t") == F.col("s")
+    beside = F.when((F.col("n") > 1) | (F.col("e") < F.col("until")), F.col("e")).otherwise(F.col("next_until"))
+    last = F.when(at_start, F.greatest(beside, "open_until")).otherwise(F.col("until"))
+    shared = F.when(last.isNotNull(), F.least(F.col("e"), last) - F.col("t"))
+    overlaps = (
+        covered.groupBy(F.col("doctorid").alias("d"), F.col("s").alias("from"), F.col("e").alias("to"))
+        .agg(
+            (F.sum("started") + F.sum(F.when(at_start, F.col("open")).otherwise(zero)) - 1).alias("OverlapCount"),
+            F.max(shared).alias("MaxOverlapSeconds"),
+        )
+        .filter(F.col("OverlapCount") > 0)
+    )
+    same = (F.col("doctorid") == F.col("d")) & (F.col("s") == F.col("from")) & (F.col("e") == F.col("to"))
+    return visits.join(overlaps, same).select(
+        F.col("appointmentid").alias("AppointmentID"),
+        F.col("doctorid").alias("DoctorID"),
+        "OverlapCount",
+        "MaxOverlapSeconds",
     )
-    shared = F.least(F.col("x.e"), F.col("y.e")) - later_start
-    return pairs.groupBy(
-        F.col("x.appointmentid").alias("AppointmentID"), F.col("x.doctorid").alias("DoctorID")
-    ).agg(F.count(F.lit(1)).alias("OverlapCount"), F.max(shared).cast("long").alias("MaxOverlapSeconds"))
 
 
 DOCTOR_DOUBLE_BOOKINGS_SQL = """
