@@ -1,4 +1,4 @@
-"""Command line: run one query, or the daily refresh, as a Spark application.
+"""Command line: run one query, the daily refresh, or one step of it, as a Spark application.
 
     python -m clinicflow list
     spark-submit --py-files clinicflow.zip clinicflow/__main__.py query billing_analysis_report \
@@ -6,6 +6,9 @@
     python -m clinicflow query patient_appointment_summary --root s3a://bucket/raw --out s3a://bucket/out/pas
     python -m clinicflow query total_billed --root /data/raw --out /data/out/total_billed --format csv
     python -m clinicflow refresh --root /data/raw --snapshot /data/snapshot --database healthcare --reports /data/reports
+    python -m clinicflow extract --root /data/raw --snapshot /data/snapshot
+    python -m clinicflow warehouse --snapshot /data/snapshot --database healthcare
+    python -m clinicflow reports --database healthcare --reports /data/reports
 
 `--root` holds the eight source tables as `<table>.parquet` (or folders with `--suffix ""`). The
 session's `spark.checkpoint.dir` must name a folder every executor can reach.
@@ -75,7 +78,18 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--database", required=True)
     r.add_argument("--reports", required=True)
     r.add_argument("--database-location")
-    for sub in (q, r):
+    e = commands.add_parser("extract", help="the refresh's first step alone: copy the source tables into a snapshot")
+    e.add_argument("--root", required=True)
+    e.add_argument("--suffix", default=".parquet")
+    e.add_argument("--snapshot", required=True)
+    w = commands.add_parser("warehouse", help="the second step alone: curated tables from the snapshot")
+    w.add_argument("--snapshot", required=True)
+    w.add_argument("--database", required=True)
+    w.add_argument("--database-location")
+    x = commands.add_parser("reports", help="the third step alone: CSV reports from the curated tables")
+    x.add_argument("--database", required=True)
+    x.add_argument("--reports", required=True)
+    for sub in (q, r, e, w, x):
         sub.add_argument("--checkpoint-dir", help="shared folder for staged outputs, when the cluster names none")
     args = parser.parse_args(argv)
 
@@ -93,8 +107,15 @@ def main(argv: list[str] | None = None) -> int:
             written = snapshot_sink(result, args.out, args.name, skip_empty=False)
         print(f"{written.dataset}\t{written.status}\t{written.rows}")
     else:
-        sources = read_sources(spark, args.root, args.suffix)
-        manifest = jobs.full_refresh(sources, args.snapshot, args.database, args.reports, args.database_location)
+        if args.command == "refresh":
+            sources = read_sources(spark, args.root, args.suffix)
+            manifest = jobs.full_refresh(sources, args.snapshot, args.database, args.reports, args.database_location)
+        elif args.command == "extract":
+            manifest = jobs.extract_snapshot(read_sources(spark, args.root, args.suffix), args.snapshot, skip_empty=False)
+        elif args.command == "warehouse":
+            manifest = jobs.build_warehouse(spark, args.snapshot, args.database, args.database_location)
+        else:
+            manifest = jobs.export_warehouse_reports(spark, args.database, args.reports, skip_empty=False)
         for row in manifest.collect():
             print("\t".join(str(v) for v in row))
     return 0

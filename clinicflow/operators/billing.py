@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import as_date, completed_years, ratio_half_away
 from clinicflow.operators.analytics import total_revenue_by_doctor
+from clinicflow.operators.patients import strip_space
 from clinicflow.sources.tables import Sources
 
 BILLING_COLUMNS = ["billingid", "patientid", "appointmentid", "amount", "billingdate"]
@@ -249,3 +250,59 @@ WITH p AS (
 SELECT band AS AgeBand, count(*) AS Patients, count(b.patientid) AS BilledPatients, sum(b.billed) AS TotalBilled
 FROM p LEFT JOIN b ON p.patientid = b.patientid GROUP BY band
 """
+
+
+def billing_outliers(s: Sources, spread: int = 3) -> DataFrame:
+    """Distinct bills more than `spread` quartile distances outside the quartiles of their doctor's specialty.
+
+    Specialties are compared in lower case without outer white space. The quartiles are exact: the smallest
+    amounts that a quarter and three quarters of the bills don't exceed. They are read from the running
+    number of bills per specialty and distinct amount, so the ordered part holds prices, not bills.
+    """
+    a = s.appointments.select(F.col("appointmentid").alias("a_id"), "doctorid")
+    specialty = F.lower(strip_space(F.col("specialty"))).alias("Specialty")
+    d = s.doctors.select(F.col("doctorid").alias("d_id"), specialty)
+    bills = (
+        s.bills()
+        .select("billingid", "appointmentid", "amount")
+        .join(a, F.col("appointmentid") == F.col("a_id"))
+        .join(d, F.col("doctorid") == F.col("d_id"))
+    )
+    prices = bills.groupBy("Specialty", "amount").agg(F.count(F.lit(1)).alias("n"))
+    whole = Window.partitionBy("Specialty")
+    prices = prices.withColumns(
+        {"below": F.sum("n").over(whole.orderBy("amount")), "all": F.sum("n").over(whole)}
+    )
+    quartiles = prices.groupBy(F.col("Specialty").alias("_specialty")).agg(
+        F.min(F.when(F.col("below") * 4 >= F.col("all"), F.col("amount"))).alias("q1"),
+        F.min(F.when(F.col("below") * 4 >= F.col("all") * 3, F.col("amount"))).alias("q3"),
+    )
+    reach = (F.col("q3") - F.col("q1")) * spread
+    limits = quartiles.select(
+        "_specialty",
+        (F.col("q1") - reach).cast("decimal(12,2)").alias("LowerLimit"),
+        (F.col("q3") + reach).cast("decimal(12,2)").alias("UpperLimit"),
+    )
+    outside = (F.col("amount") < F.col("LowerLimit")) | (F.col("amount") > F.col("UpperLimit"))
+    return bills.join(limits, F.col("Specialty") == F.col("_specialty")).filter(outside).select(
+        F.col("billingid").alias("BillingID"),
+        F.col("doctorid").alias("DoctorID"),
+        "Specialty",
+        F.col("amount").alias("Amount"),
+        "LowerLimit",
+        "UpperLimit",
+    )
+
+
+BILLING_OUTLIERS_SQL = r"""
+WITH b AS (
+  SELECT b.billingid, a.doctorid, lower(regexp_replace(d.specialty, '^\s+|\s+$', '', 'g')) AS sp, b.amount
+  FROM (SELECT DISTINCT * FROM billing) b JOIN appointments a ON b.appointmentid = a.appointmentid
+  JOIN doctors d ON a.doctorid = d.doctorid
+), q AS (
+  SELECT sp, quantile_disc(amount, 0.25) AS q1, quantile_disc(amount, 0.75) AS q3 FROM b GROUP BY sp
+)
+SELECT b.billingid AS BillingID, b.doctorid AS DoctorID, b.sp AS Specialty, b.amount AS Amount,
+       q1 - 3 * (q3 - q1) AS LowerLimit, q3 + 3 * (q3 - q1) AS UpperLimit
+FROM b JOIN q ON b.sp = q.sp WHERE b.amount < q1 - 3 * (q3 - q1) OR b.amount > q3 + 3 * (q3 - q1)
+"""

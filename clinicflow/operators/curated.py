@@ -13,6 +13,9 @@ or doctor holding a large share of the rows is combined inside each map task bef
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,21 @@ from clinicflow.functions.columns import (
 from clinicflow.sources.tables import Sources
 
 
+def stored_dataset(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A dataset that is read from `Sources.stored` where it is there, and computed by `build` otherwise.
+
+    A call with options always computes.
+    """
+
+    @wraps(build)
+    def dataset(s: Sources, *args, **options) -> DataFrame:
+        if args or options or build.__name__ not in s.stored:
+            return build(s, *args, **options)
+        return s.stored[build.__name__]
+
+    return dataset
+
+
 def patients_with_full_name(s: Sources) -> DataFrame:
     """Every patient with FullName = first name, one space, last name."""
     p = s.patients
@@ -105,6 +123,7 @@ FROM appointments
 """
 
 
+@stored_dataset
 def appointments_with_names(s: Sources) -> DataFrame:
     """Appointments with patient and doctor names; unknown or NULL patient/doctor drops the visit."""
     a = s.appointments
@@ -137,6 +156,7 @@ JOIN doctors d ON a.doctorid = d.doctorid
 """
 
 
+@stored_dataset
 def total_billed(s: Sources) -> DataFrame:
     """Exact total of amount per patient named on the bill; NULL patient is its own row."""
     return (
@@ -153,6 +173,7 @@ GROUP BY patientid
 """
 
 
+@stored_dataset
 def appointments_count(s: Sources) -> DataFrame:
     """Appointments per patientid, NULL and unknown patients included."""
     return s.appointments.groupBy(F.col("patientid").alias("PatientID")).agg(
@@ -165,6 +186,7 @@ SELECT patientid AS PatientID, count(*) AS AppointmentCount FROM appointments GR
 """
 
 
+@stored_dataset
 def hypertension_patients(s: Sources, condition: str = "Hypertension") -> DataFrame:
     """History records whose condition equals `condition` exactly (case and spaces matter).
 
@@ -187,6 +209,7 @@ FROM medical_history WHERE condition = 'Hypertension'
 """
 
 
+@stored_dataset
 def average_billing(s: Sources) -> DataFrame:
     """Mean bill amount per appointmentid (NULL its own row), rounded to 6 places then to 2."""
     return (
@@ -210,6 +233,7 @@ GROUP BY appointmentid
 """
 
 
+@stored_dataset
 def max_min_billing(s: Sources) -> DataFrame:
     """Largest and smallest bill per patient on the bill; copies change nothing, so no de-duplication."""
     return s.billing.groupBy(F.col("patientid").alias("PatientID")).agg(
@@ -223,6 +247,7 @@ FROM billing GROUP BY patientid
 """
 
 
+@stored_dataset
 def appointments_with_period(s: Sources) -> DataFrame:
     """Appointments with formatted start and AppointmentPeriod (Morning before 12:00, else Afternoon)."""
     return appointments_with_formatted_date(s).withColumn("AppointmentPeriod", day_period("AppointmentDate"))
@@ -237,6 +262,7 @@ FROM appointments
 """
 
 
+@stored_dataset
 def prescriptions_with_medication(s: Sources) -> DataFrame:
     """Prescriptions with the medication name; NULL or unknown medications drop the prescription."""
     m = distinct_medications(s.medications).select(
@@ -263,6 +289,7 @@ JOIN (SELECT DISTINCT * FROM medications) m ON rx.medicationid = m.medicationid
 """
 
 
+@stored_dataset
 def condition_count(s: Sources) -> DataFrame:
     """History records with a patient per exact condition text, largest first (records, not patients)."""
     return (
@@ -278,6 +305,7 @@ FROM medical_history GROUP BY condition ORDER BY PatientCount DESC
 """
 
 
+@stored_dataset
 def billing_with_appointments(s: Sources) -> DataFrame:
     """Each distinct bill whose appointment exists, with the bill's and the appointment's patient."""
     b = s.bills()
@@ -308,6 +336,7 @@ JOIN appointments a ON b.appointmentid = a.appointmentid
 """
 
 
+@stored_dataset
 def treatments_count(s: Sources) -> DataFrame:
     """Treatments per patient, credited through the treatment's appointment; orphans dropped."""
     a = s.appointments.select(F.col("appointmentid").alias("a_id"), F.col("patientid").alias("PatientID"))
@@ -326,6 +355,7 @@ GROUP BY a.patientid
 """
 
 
+@stored_dataset
 def doctor_medication_stats(s: Sources, with_names: bool = False) -> DataFrame:
     """Per prescribing doctorid (NULL and unknown included), over prescriptions of known medications.
 

@@ -1,11 +1,13 @@
-"""Patient analytics: one-row profiles, repeated registrations and identity clusters."""
+"""Patient analytics: one-row profiles, timelines, repeated registrations and identity clusters."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.functions.columns import full_name
+from clinicflow.functions.columns import distinct_medications, full_name
 from clinicflow.operators.curated import treatments_count
 from clinicflow.session import checkpoint_root
 from clinicflow.sources.tables import Sources
@@ -229,3 +231,67 @@ WITH RECURSIVE p AS (
 ), l AS (SELECT node, min(label) AS label FROM cc GROUP BY node)
 SELECT node AS PatientID, label AS ClusterID, count(*) OVER (PARTITION BY label) AS ClusterSize FROM l
 """
+
+
+def patient_timeline(s: Sources) -> DataFrame:
+    """Each patient's diagnoses, visits, treatments, prescriptions and bills, numbered in order of date.
+
+    On one day events come in that order of types, then by id. A treatment belongs to its visit's patient.
+    Numbering never gathers a patient in one task: events are numbered within each day, and a day starts
+    from the number of events on the patient's earlier days.
+    """
+    visits = s.appointments.select(F.col("appointmentid").alias("a_id"), F.col("patientid").alias("visitor"))
+    treated = s.treatments.join(visits, F.col("appointmentid") == F.col("a_id"))
+    names = distinct_medications(s.medications).select(F.col("medicationid").alias("m_id"), "medicationname")
+    prescribed = s.prescriptions.join(names, F.col("medicationid") == F.col("m_id"), "left")
+    kinds = [
+        ("Diagnosis", s.medical_history, "patientid", "diagnosisdate", "historyid", "condition"),
+        ("Appointment", s.appointments, "patientid", "appointmentdate", "appointmentid", "reason"),
+        ("Treatment", treated, "visitor", "treatmentdate", "treatmentid", "treatmentdescription"),
+        ("Prescription", prescribed, "patientid", "prescriptiondate", "prescriptionid", "medicationname"),
+        ("Bill", s.bills(), "patientid", "billingdate", "billingid", "amount"),
+    ]
+    events = reduce(
+        DataFrame.unionByName,
+        [
+            rows.filter(F.col(patient).isNotNull()).select(
+                F.col(patient).alias("PatientID"),
+                F.to_date(date).alias("EventDate"),
+                F.lit(rank).alias("rank"),
+                F.lit(kind).alias("EventType"),
+                F.col(key).alias("EventID"),
+                F.col(detail).cast("string").alias("Detail"),
+            )
+            for rank, (kind, rows, patient, date, key, detail) in enumerate(kinds)
+        ],
+    )
+    days = events.groupBy(F.col("PatientID").alias("p"), F.col("EventDate").alias("day")).count()
+    earlier = Window.partitionBy("p").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("earlier", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    in_day = F.row_number().over(Window.partitionBy("PatientID", "EventDate").orderBy("rank", "EventID"))
+    numbered = events.withColumn("in_day", in_day)
+    same_day = (F.col("PatientID") == F.col("p")) & F.col("EventDate").eqNullSafe(F.col("day"))
+    return numbered.join(days, same_day).select(
+        "PatientID",
+        (F.col("earlier") + F.col("in_day")).alias("EventNumber"),
+        "EventDate",
+        "EventType",
+        "EventID",
+        "Detail",
+    )
+
+
+PATIENT_TIMELINE_SQL = """
+WITH e AS (
+  SELECT patientid AS p, diagnosisdate AS d, 0 AS k, 'Diagnosis' AS t, historyid AS i, condition AS x FROM medical_history
+  UNION ALL SELECT patientid, appointmentdate::DATE, 1, 'Appointment', appointmentid, reason FROM appointments
+  UNION ALL SELECT a.patientid, t.treatmentdate, 2, 'Treatment', t.treatmentid, t.treatmentdescription
+  FROM treatments t JOIN appointments a ON t.appointmentid = a.appointmentid
+  UNION ALL SELECT r.patientid, r.prescriptiondate, 3, 'Prescription', r.prescriptionid, m.medicationname
+  FROM prescriptions r LEFT JOIN (SELECT DISTINCT * FROM medications) m ON r.medicationid = m.medicationid
+  UNION ALL SELECT patientid, billingdate, 4, 'Bill', billingid, amount::VARCHAR FROM (SELECT DISTINCT * FROM billing)
+)
+SELECT p AS PatientID, row_number() OVER (PARTITION BY p ORDER BY d NULLS FIRST, k, i) AS EventNumber, d AS EventDate,
+       t AS EventType, i AS EventID, x AS Detail
+FROM e WHERE p IS NOT NULL
+"""

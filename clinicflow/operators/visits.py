@@ -402,3 +402,32 @@ SELECT patientid AS PatientID, condition AS Condition, min(diagnosisdate) AS Fir
        arg_min(historyid, (diagnosisdate, historyid)) AS FirstHistoryID, count(*) AS Records
 FROM medical_history WHERE patientid IS NOT NULL GROUP BY patientid, condition
 """
+
+
+def patient_retention_cohorts(s: Sources) -> DataFrame:
+    """Per month in which patients first came, and per month since: how many of them came again.
+
+    Visits are reduced to one row per patient and month first; everything after works on those.
+    """
+    months = (
+        s.appointments.filter(F.col("patientid").isNotNull())
+        .select("patientid", F.trunc("appointmentdate", "month").alias("month"))
+        .distinct()
+        .withColumn("CohortMonth", F.min("month").over(Window.partitionBy("patientid")))
+    )
+    since = (F.year("month") - F.year("CohortMonth")) * 12 + F.month("month") - F.month("CohortMonth")
+    active = months.groupBy("CohortMonth", since.alias("MonthsSince")).agg(F.count(F.lit(1)).alias("ActivePatients"))
+    size = F.max("ActivePatients").over(Window.partitionBy("CohortMonth"))  # all of a cohort came in its first month
+    return active.select(
+        "CohortMonth", "MonthsSince", size.alias("CohortSize"), "ActivePatients", (F.col("ActivePatients") / size).alias("RetentionRate")
+    )
+
+
+PATIENT_RETENTION_COHORTS_SQL = """
+WITH m AS (SELECT DISTINCT patientid, date_trunc('month', appointmentdate)::DATE AS m FROM appointments WHERE patientid IS NOT NULL),
+c AS (SELECT patientid, min(m) AS c FROM m GROUP BY patientid),
+n AS (SELECT c, count(*) AS n FROM c GROUP BY c)
+SELECT c.c AS CohortMonth, date_diff('month', c.c, m.m)::INTEGER AS MonthsSince, any_value(n.n) AS CohortSize,
+       count(*) AS ActivePatients, count(*) / any_value(n.n)::DOUBLE AS RetentionRate
+FROM m JOIN c ON m.patientid = c.patientid JOIN n ON c.c = n.c GROUP BY c.c, m.m
+"""

@@ -7,10 +7,13 @@ be rerun after a failure and gives the same outputs; the first failed write rais
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,7 @@ from clinicflow.operators import analytics, curated, reports
 from clinicflow.session import work_dir
 from clinicflow.sources.schemas import PRIMARY_KEYS, TABLES, raw_schema
 from clinicflow.sources.sinks import (
+    WriteResult,
     csv_sink,
     ensure_database,
     hadoop_delete,
@@ -63,17 +67,38 @@ def jdbc_sources(
     return Sources(**frames)
 
 
+# Outputs of one job that are written at the same time.
+CONCURRENT_WRITES = 4
+
+
+def write_together(spark: SparkSession, write: Callable[[str], WriteResult], names: Iterable[str]) -> list[WriteResult]:
+    """`write(name)` for each name, several at a time, so that small outputs don't wait for large ones.
+
+    Results come in the order of the names. The first failure raises once the writes under way have ended;
+    writes that haven't begun are dropped.
+    """
+    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(write), name) for name in names]
+        try:
+            return [r.result() for r in running]
+        except BaseException:
+            pool.shutdown(cancel_futures=True)
+            raise
+
+
 def extract_snapshot(sources: Sources, root: str, skip_empty: bool = True) -> DataFrame:
     """Copy the eight tables, rows unchanged, into one Parquet folder per table under `root`.
 
     An empty table is reported `skipped_empty` and its previous folder stays, unless `skip_empty` is
     False (then the empty table replaces it).
     """
-    results = [
-        snapshot_sink(conform(df, t, canonical=False), f"{root.rstrip('/')}/{t}", t, skip_empty=skip_empty)
-        for t, df in sources.items()
-    ]
-    return manifest(sources.patients.sparkSession, results)
+    spark = sources.patients.sparkSession
+
+    def write(table: str) -> WriteResult:
+        rows = conform(sources.table(table), table, canonical=False)
+        return snapshot_sink(rows, f"{root.rstrip('/')}/{table}", table, skip_empty=skip_empty)
+
+    return manifest(spark, write_together(spark, write, TABLES))
 
 
 def read_snapshot(spark: SparkSession, root: str) -> Sources:
@@ -94,8 +119,16 @@ def build_warehouse(
 def _build_warehouse(s: Sources, database: str, location: str | None) -> DataFrame:
     spark = s.patients.sparkSession
     ensure_database(spark, database, location)
-    results = [table_sink(build(s), f"`{database}`.`{name}`", name) for name, build in curated.WAREHOUSE_DATASETS.items()]
-    return manifest(spark, results)
+
+    def write(name: str) -> WriteResult:
+        return table_sink(curated.WAREHOUSE_DATASETS[name](s), f"`{database}`.`{name}`", name)
+
+    return manifest(spark, write_together(spark, write, curated.WAREHOUSE_DATASETS))
+
+
+def stored_datasets(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """The twelve curated datasets as `build_warehouse` stored them, by name."""
+    return {name: spark.table(f"`{database}`.`{name}`") for name in curated.WAREHOUSE_DATASETS}
 
 
 @contextmanager
@@ -168,6 +201,9 @@ DEFAULT_EXPORTS = list(reports.REPORTS) + [
     "average_appointment_duration_by_doctor",
 ]
 
+# Those of them that the stored warehouse suffices for.
+WAREHOUSE_EXPORTS = DEFAULT_EXPORTS[:8]
+
 
 def _builders() -> dict:
     return {**CURATED_VIEWS, **ANALYTIC_VIEWS, **REPORT_VIEWS}
@@ -205,14 +241,32 @@ def export_reports(
 
     An empty report is `skipped_empty` and its old folder stays, unless `skip_empty` is False.
     """
-    builders = _builders()
     shared = nullcontext(sources) if sources.billing_distinct else distinct_billing(sources)
     with shared as s:
-        results = [
-            csv_sink(builders[n](s), f"{out_root.rstrip('/')}/{n}", n, header=True, skip_empty=skip_empty)
-            for n in (names or DEFAULT_EXPORTS)
-        ]
-    return manifest(sources.patients.sparkSession, results)
+        return _export_reports(sources.patients.sparkSession, s, out_root, names or DEFAULT_EXPORTS, skip_empty)
+
+
+def _export_reports(spark: SparkSession, s: Sources, out_root: str, names: list[str], skip_empty: bool) -> DataFrame:
+    builders = _builders()
+
+    def write(name: str) -> WriteResult:
+        return csv_sink(builders[name](s), f"{out_root.rstrip('/')}/{name}", name, header=True, skip_empty=skip_empty)
+
+    return manifest(spark, write_together(spark, write, names))
+
+
+def export_warehouse_reports(
+    spark: SparkSession, database: str, out_root: str, names: list[str] | None = None, skip_empty: bool = True
+) -> DataFrame:
+    """Write reports as `export_reports` does, from the datasets that `build_warehouse` stored and nothing else.
+
+    Only reports that those datasets suffice for can be named (WAREHOUSE_EXPORTS, the default).
+    """
+    names = names or WAREHOUSE_EXPORTS
+    if unknown := set(names) - set(WAREHOUSE_EXPORTS):
+        raise ValueError(f"not made from the warehouse alone: {', '.join(sorted(unknown))}")
+    stored = Sources(**dict.fromkeys(TABLES), stored=stored_datasets(spark, database))
+    return _export_reports(spark, stored, out_root, names, skip_empty)
 
 
 def export_catalog_reports(
@@ -237,13 +291,14 @@ def full_refresh(
     """The daily refresh as one application: snapshot, warehouse, reports, stopping at the first failure.
 
     Empty outputs replace old ones in every step, so one refresh never mixes old and new data. The
-    warehouse and the reports are computed from the fresh snapshot, sharing one de-duplication of its
-    billing. Returns the three manifests stacked with a Step column.
+    warehouse is computed from the fresh snapshot, and the reports from the stored warehouse; two of them
+    also need tables of the snapshot. Returns the three manifests stacked with a Step column.
     """
+    spark = sources.patients.sparkSession
     extract = extract_snapshot(sources, snapshot_root, skip_empty=False)
-    with distinct_billing(read_snapshot(sources.patients.sparkSession, snapshot_root)) as s:
-        warehouse = _build_warehouse(s, database, database_location)
-        exported = export_reports(s, export_root, skip_empty=False)
+    warehouse = build_warehouse(spark, snapshot_root, database, database_location)
+    known = replace(read_snapshot(spark, snapshot_root), stored=stored_datasets(spark, database))
+    exported = _export_reports(spark, known, export_root, DEFAULT_EXPORTS, skip_empty=False)
     return (
         extract.select(F.lit("extract").alias("Step"), "*")
         .unionByName(warehouse.select(F.lit("warehouse").alias("Step"), "*"))

@@ -332,6 +332,31 @@ def sampled_revenue_by_year(spark, root):
     return approx.sampled_revenue_by_year(_s(spark, root), fraction=0.01, seed=42)
 
 
+def patient_retention_cohorts(spark, root):
+    return visits.patient_retention_cohorts(_s(spark, root))
+
+
+def billing_outliers(spark, root):
+    return billing.billing_outliers(_s(spark, root))
+
+
+def patient_timeline(spark, root):
+    return patients.patient_timeline(_s(spark, root))
+
+
+def _courses(spark, root):
+    """How many days each prescription was meant to last."""
+    return spark.read.schema("prescriptionid bigint, coursedays int").parquet(table_path(root, "prescription_courses"))
+
+
+def medication_adherence_gaps(spark, root):
+    return prescribing.medication_adherence_gaps(read_table(spark, root, "prescriptions"), _courses(spark, root))
+
+
+def polypharmacy_periods(spark, root):
+    return prescribing.polypharmacy_periods(read_table(spark, root, "prescriptions"), _courses(spark, root))
+
+
 # Jobs.
 def extract_snapshot(spark, root):
     return jobs.extract_snapshot(_s(spark, root), work_dir(spark, "extract_snapshot"))

@@ -2,7 +2,7 @@
 
 Every sink replaces its target in full and reports what it wrote, without running the producing plan
 twice: Parquet and table counts come from the written files' footers (no data pages are read), and a
-CSV report is cached, counted, then written from the cache. (Observations would count during the
+CSV report is staged as Parquet, counted, then written from there. (Observations would count during the
 write, but an observed session can no longer serialize Spark ML closures, so they are avoided.) An
 empty-input check on a snapshot reads at most one row.
 Failures raise: a job never announces success after a failed write.
@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clinicflow.session import work_dir
+
 WRITTEN = "written"
 SKIPPED_EMPTY = "skipped_empty"
 
@@ -83,19 +84,21 @@ def snapshot_sink(
 def csv_sink(df: DataFrame, path: str, dataset: str, header: bool = True, skip_empty: bool = True) -> WriteResult:
     """Overwrite a CSV folder; spaces, empty strings and NULL survive a read with `read_csv`.
 
-    The report is persisted (memory, spilling to disk) and counted first, which runs its plan once and
-    fills the cache; an empty report is skipped on that count, and the write reads the cache. The cache
-    is released before returning.
+    The report is computed once, into a staging folder below the shared checkpoint root, and counted from
+    the footers there. An empty report is skipped on that count; others are written from the staged rows.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    staging = work_dir(spark, "csv_staging")
+    df.write.parquet(staging)
     try:
+        kept = spark.read.schema(df.schema).parquet(staging)
         rows = kept.count()
         if skip_empty and rows == 0:
             return WriteResult(dataset, SKIPPED_EMPTY, 0)
         kept.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
         return WriteResult(dataset, WRITTEN, rows)
     finally:
-        kept.unpersist()
+        hadoop_delete(spark, staging)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:

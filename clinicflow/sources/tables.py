@@ -7,7 +7,7 @@ fails at read time rather than deep inside a report.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,10 @@ def read_table(spark: SparkSession, root: str, table: str, suffix: str = ".parqu
 
 @dataclass(frozen=True)
 class Sources:
-    """The eight source tables as lazy DataFrames with declared types and lower-case names."""
+    """The eight source tables as lazy DataFrames with declared types and lower-case names.
+
+    `stored` holds curated datasets that were stored before, by name; they are read instead of computed.
+    """
 
     patients: DataFrame
     doctors: DataFrame
@@ -44,6 +47,7 @@ class Sources:
     billing: DataFrame
     medical_history: DataFrame
     billing_distinct: bool = False
+    stored: dict[str, DataFrame] = field(default_factory=dict)
 
     def bills(self, billing: DataFrame | None = None) -> DataFrame:
         """Billing (or a filtered part of it) with each re-exported bill once.

@@ -23,6 +23,7 @@ TABLES = (
     "prescriptions",
     "billing",
     "medical_history",
+    "prescription_courses",
 )
 
 

@@ -256,3 +256,17 @@ def test_declared_schemas_have_canonical_names():
     assert [f.name for f in canonical_schema("medical_history").fields] == [
         "HistoryID", "PatientID", "Condition", "DiagnosisDate", "Treatment"
     ]
+
+
+def test_reports_come_from_the_stored_warehouse_alone(spark, scratch):
+    s = fixture.build(spark)
+    db = f"wr_{uuid.uuid4().hex[:8]}"
+    jobs.extract_snapshot(s, f"{scratch}/snap")
+    jobs.build_warehouse(spark, f"{scratch}/snap", db, f"{scratch}/db")
+    written = manifest_of(jobs.export_warehouse_reports(spark, db, f"{scratch}/reports"))
+    assert list(written) == jobs.WAREHOUSE_EXPORTS
+    for name in jobs.WAREHOUSE_EXPORTS:
+        report = jobs._builders()[name](s)
+        assert_same_bag(rows_of_spark(read_csv(spark, f"{scratch}/reports/{name}", report.schema)), rows_of_spark(report))
+    with pytest.raises(ValueError, match="warehouse alone"):
+        jobs.export_warehouse_reports(spark, db, f"{scratch}/reports", ["patients_with_multiple_conditions"])
