@@ -36,6 +36,8 @@ DEPTH = 4
 # Text in a block of documents, and words in a block of the vocabulary.
 BLOCK_BYTES = 24_000_000
 BLOCK_WORDS = 250_000
+# Text that one pass of the scoring handles; bounds the memory of its arrays. A longer text is scored alone.
+PASS_BYTES = 2_000_000
 END = b"\n"
 DISCOUNT = 0.75
 # Shares of a word's chance that the text's earlier words decide, alone and after the word before; the second one
@@ -100,6 +102,19 @@ def _counted(texts: DataFrame) -> DataFrame:
     return staged(texts.mapInArrow(run, "block: bigint, token: bigint, word: binary, n: bigint"), "language_model_words")
 
 
+def _vocabulary(counted: DataFrame) -> DataFrame:
+    """(part, token, word, n): every distinct word once, dealt over parts of about BLOCK_WORDS words.
+
+    The words move once: each part is put together where its words arrive.
+    """
+    distinct = counted.agg(F.approx_count_distinct("token")).first()[0]
+    parts = max(1, math.ceil(distinct / BLOCK_WORDS))
+    part = F.pmod("token", F.lit(parts)).cast("int").alias("part")
+    dealt = counted.select(part, "token", "word", "n").repartition(parts, "part")
+    words = dealt.groupBy("part", "token").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
+    return staged(words, "vocabulary")
+
+
 def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte to predict, the DEPTH bytes before it and itself as one number; and their count per word."""
     padding = b" " * DEPTH
@@ -200,11 +215,10 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def word_scores(words: DataFrame) -> DataFrame:
-    """(token, n, log10_p) for each row (token, word, n) of the vocabulary: how likely the tree spells the word."""
-    parts = max(1, math.ceil(words.count() / BLOCK_WORDS))
-    words = staged(
-        words.withColumn("part", F.pmod("token", F.lit(parts)).cast("int")).repartition(parts, "part"), "vocabulary"
-    )
+    """(token, n, log10_p) for each row (part, token, word, n) of the vocabulary: how likely the tree spells the word.
+
+    log10_p has single precision, as it goes to every block that holds the word; sums over words are in double.
+    """
     needed = staged(_needed_contexts(words), "vocabulary_contexts")
     chances = _context_tree(staged(needed.groupBy("context").agg(F.sum("n").alias("n")), "contexts"))
     known = needed.select("part", "context").distinct().join(chances, "context")
@@ -213,10 +227,10 @@ def word_scores(words: DataFrame) -> DataFrame:
         codes, sizes = contexts(mine.column("word").to_pylist())
         chance = values.column("log10_p").to_numpy()[_lookup(values.column("context").to_numpy(), codes)]
         total = np.add.reduceat(chance, np.cumsum(sizes) - sizes)
-        return mine.select(["token", "n"]).append_column("log10_p", pa.array(total))
+        return mine.select(["token", "n"]).append_column("log10_p", pa.array(total.astype(np.float32)))
 
     pairs = words.groupBy("part").cogroup(known.groupBy("part"))
-    return pairs.applyInArrow(score, "token: bigint, n: bigint, log10_p: double")
+    return pairs.applyInArrow(score, "token: bigint, n: bigint, log10_p: float")
 
 
 def _earlier(groups: np.ndarray) -> np.ndarray:
@@ -260,24 +274,28 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     mark = F.coalesce(held_out(F.col(key)), F.lit(False))
     texts = _in_blocks(documents, key, text, ~mark)
     counted = _counted(texts)
-    vocabulary = staged(
-        counted.groupBy("token").agg(F.min("word").alias("word"), F.sum("n").alias("n")), "language_model_vocabulary"
-    )
+    vocabulary = _vocabulary(counted)
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     smooth = total + 0.1 * (distinct + 1)
     known = counted.select("block", "token").join(word_scores(vocabulary), "token")
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
+        values = values.sort_by("token")
+        known = [values.column(c).to_numpy() for c in ("token", "n", "log10_p")]
+        runs = [run for batch in mine.to_batches() for run in slices(batch, "text", PASS_BYTES)]
+        return pa.concat_tables([score_run(run, *known) for run in runs])
+
+    def score_run(mine: pa.RecordBatch, known: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> pa.Table:
         index: dict[bytes, int] = {}
         tokens, ends = [], []
         for value in text_bytes(mine.column("text")):
             tokens += [index.setdefault(w, len(index)) for w in value.lower().split()]
             tokens.append(index.setdefault(END, len(index)))
             ends.append(len(tokens))
-        at = _lookup(values.column("token").to_numpy(), token_ids(list(index)))[tokens]
-        n, starts = values.column("n").to_numpy()[at], [0, *ends[:-1]]
+        at = np.searchsorted(known, token_ids(list(index)))[tokens]
+        n, starts = counts[at], [0, *ends[:-1]]
         base = np.log10((n + 0.1) / smooth)
-        chance = values.column("log10_p").to_numpy()[at]
+        chance = chances[at].astype(np.float64)
         if total:
             with np.errstate(divide="ignore"):
                 whole = np.log(np.maximum(n - DISCOUNT, 0) / total)
