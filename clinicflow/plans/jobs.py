@@ -71,7 +71,7 @@ def jdbc_sources(
 CONCURRENT_WRITES = 4
 
 
-def write_together(spark: SparkSession, write: Callable[[str], WriteResult], names: Iterable[str]) -> list[WriteResult]:
+def write_together[R](spark: SparkSession, write: Callable[[str], R], names: Iterable[str]) -> list[R]:
     """`write(name)` for each name, several at a time, so that small outputs don't wait for large ones.
 
     Results come in the order of the names. The first failure raises once the writes under way have ended;
@@ -126,6 +126,37 @@ def _build_warehouse(s: Sources, database: str, location: str | None) -> DataFra
     return manifest(spark, write_together(spark, write, curated.WAREHOUSE_DATASETS))
 
 
+def refresh_warehouse(spark: SparkSession, snapshot_root: str, database: str, suffix: str = "") -> DataFrame:
+    """Bring the twelve stored datasets in line with the snapshot and report how many rows each gained and lost.
+
+    A dataset is computed once, into a staging folder, and compared with the stored one as a bag of rows; a changed
+    row counts as lost and gained. Only datasets that differ are written, so a repeated refresh writes nothing.
+    """
+
+    def refresh(s: Sources, name: str) -> tuple[str, int, int, int]:
+        target = f"`{database}`.`{name}`"
+        staging = work_dir(spark, f"refresh_{name}")
+        wanted = curated.WAREHOUSE_DATASETS[name](s)
+        wanted.write.parquet(staging)
+        try:
+            wanted = spark.read.schema(wanted.schema).parquet(staging)
+            both = wanted.withColumn("_side", F.lit(1)).unionByName(spark.table(target).withColumn("_side", F.lit(-1)))
+            surplus = both.groupBy(wanted.columns).agg(F.sum("_side").alias("_surplus"))
+            added, removed = surplus.agg(
+                F.coalesce(F.sum(F.greatest("_surplus", F.lit(0))), F.lit(0)),
+                F.coalesce(F.sum(F.greatest(-F.col("_surplus"), F.lit(0))), F.lit(0)),
+            ).first()
+            if added or removed:
+                table_sink(wanted, target, name)
+            return name, wanted.count(), added, removed
+        finally:
+            hadoop_delete(spark, staging)
+
+    with distinct_billing(read_sources(spark, snapshot_root, suffix)) as s:
+        rows = write_together(spark, lambda name: refresh(s, name), curated.WAREHOUSE_DATASETS)
+    return spark.createDataFrame(rows, "Dataset string, RowCount bigint, RowsAdded bigint, RowsRemoved bigint")
+
+
 def stored_datasets(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     """The twelve curated datasets as `build_warehouse` stored them, by name."""
     return {name: spark.table(f"`{database}`.`{name}`") for name in curated.WAREHOUSE_DATASETS}

@@ -8,6 +8,7 @@ Parameters that the reports fix (thresholds, the as-of date) are stated here.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,7 +28,7 @@ from clinicflow.operators import (
     reports,
     visits,
 )
-from clinicflow.plans import jobs
+from clinicflow.plans import jobs, upkeep
 from clinicflow.session import work_dir
 from clinicflow.sources.schemas import TABLES
 from clinicflow.sources.sinks import preview
@@ -379,7 +380,7 @@ def build_warehouse(spark, root):
     return jobs.build_warehouse(spark, root, database, location, suffix=".parquet")
 
 
-def _reference(name: str) -> str:
+def reference_sql(name: str) -> str:
     """The reference SQL of a dataset, view or report, found beside its code."""
     for module in (curated, analytics, reports):
         text = getattr(module, f"{name.upper()}_SQL", None)
@@ -392,7 +393,7 @@ def _manifest_sql(names, status: str, step: str | None = None) -> str:
     """Row counts of each named dataset's reference SQL as (Step?, Dataset, Status, RowCount) rows."""
     first = f"'{step}' AS Step, " if step else ""
     return "\nUNION ALL\n".join(
-        f"SELECT {first}'{n}' AS Dataset, {status} AS Status, count(*) AS RowCount FROM ({_reference(n).strip()})"
+        f"SELECT {first}'{n}' AS Dataset, {status} AS Status, count(*) AS RowCount FROM ({reference_sql(n).strip()})"
         for n in names
     )
 
@@ -407,7 +408,7 @@ def register_views(spark, root):
 REGISTER_VIEWS_SQL = "\nUNION ALL\n".join(
     [f"SELECT '{t}' AS Name, 'table' AS Kind, count(*) AS RowCount FROM {t}" for t in TABLES]
     + [
-        f"SELECT '{n}' AS Name, 'view' AS Kind, count(*) AS RowCount FROM ({_reference(n).strip()})"
+        f"SELECT '{n}' AS Name, 'view' AS Kind, count(*) AS RowCount FROM ({reference_sql(n).strip()})"
         for n in list(jobs.CURATED_VIEWS) + list(jobs.ANALYTIC_VIEWS) + list(jobs.REPORT_VIEWS)
     ]
 )
@@ -470,6 +471,44 @@ SELECT billingid, patientid, appointmentid, amount, billingdate, strftime(billin
 """
 
 
+def merge_duplicate_patients(spark, root):
+    return upkeep.merge_duplicate_patients(_s(spark, root), work_dir(spark, "merge_duplicate_patients"))
+
+
+MERGE_DUPLICATE_PATIENTS_SQL = upkeep.MERGE_DUPLICATE_PATIENTS_SQL
+
+
+def archive_inactive_patients(spark, root):
+    """Patients without activity since 2022, and all their records, moved to an archive."""
+    base = work_dir(spark, "archive_inactive_patients")
+    return upkeep.archive_inactive_patients(_s(spark, root), f"{base}/live", f"{base}/archive", "2022", "2022-01-01")
+
+
+ARCHIVE_INACTIVE_PATIENTS_SQL = """
+WITH active AS (
+  SELECT patientid FROM appointments WHERE appointmentdate::DATE >= DATE '2022-01-01'
+  UNION SELECT patientid FROM prescriptions WHERE prescriptiondate >= DATE '2022-01-01'
+  UNION SELECT patientid FROM billing WHERE billingdate >= DATE '2022-01-01'
+  UNION SELECT patientid FROM medical_history WHERE diagnosisdate >= DATE '2022-01-01'
+), gone AS (SELECT patientid FROM patients p WHERE NOT EXISTS (FROM active a WHERE a.patientid = p.patientid)),
+visits AS (SELECT appointmentid FROM appointments WHERE patientid IN (SELECT patientid FROM gone WHERE patientid IS NOT NULL)),
+rows_of AS (
+  SELECT 'patients' AS t, NOT EXISTS (FROM active a WHERE a.patientid = p.patientid) AS went FROM patients p
+  UNION ALL SELECT 'treatments', EXISTS (FROM visits v WHERE v.appointmentid = x.appointmentid) FROM treatments x
+  UNION ALL SELECT 'appointments', EXISTS (FROM gone g WHERE g.patientid = x.patientid) FROM appointments x
+  UNION ALL SELECT 'prescriptions', EXISTS (FROM gone g WHERE g.patientid = x.patientid) FROM prescriptions x
+  UNION ALL SELECT 'billing', EXISTS (FROM gone g WHERE g.patientid = x.patientid) FROM billing x
+  UNION ALL SELECT 'medical_history', EXISTS (FROM gone g WHERE g.patientid = x.patientid) FROM medical_history x
+)
+SELECT t AS TableName, count(*) FILTER (NOT went) AS LiveRows, count(*) FILTER (went) AS ArchivedRows FROM rows_of GROUP BY t
+"""
+
+
+def deidentified_extract(spark, root):
+    """A research copy of the tables under a secret drawn for this run and kept nowhere."""
+    return upkeep.deidentified_extract(_s(spark, root), work_dir(spark, "deidentified_extract"), secrets.token_hex(32))
+
+
 # Models.
 def bill_amount_model(spark, root):
     return models.bill_amount_model(_s(spark, root), as_of=AS_OF)
