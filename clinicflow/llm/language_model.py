@@ -11,20 +11,24 @@ what all words give up goes to the tree, which so has to predict new and rare wo
 word once. Small shares of each word's chance come from the text itself: how often its earlier words were this one, and
 how often this one followed the same word before. The chances of all possible texts add up to one.
 
-Everything that grows with the corpus (word counts, contexts, the tree) is a distributed table. Texts stay in blocks;
-a block fetches what it needs to know about its own distinct words by a join. Words are matched by a 64-bit hash.
+Everything that grows with the corpus (word counts, contexts, the tree) is a distributed table. Texts are read once, in
+blocks, and kept as numbers of their block's words; a block fetches what it needs to know about its own distinct words
+by a join. Words are matched by a 64-bit hash.
 
 Null and empty texts consist of the end alone. Without any training text every byte has a chance of 1/256.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections import Counter
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +40,7 @@ DEPTH = 4
 # Text in a block of documents, and words in a block of the vocabulary.
 BLOCK_BYTES = 24_000_000
 BLOCK_WORDS = 250_000
-# Text that one pass of the scoring handles; bounds the memory of its arrays. A longer text is scored alone.
+# Text that is numbered and scored together; bounds the memory of the arrays. A longer text is handled alone.
 PASS_BYTES = 2_000_000
 END = b"\n"
 DISCOUNT = 0.75
@@ -51,68 +55,78 @@ def token_ids(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def _in_blocks(documents: DataFrame, key: str, text: str, train: Column) -> DataFrame:
-    """(block, key, text, train): each run of rows that one task reads together is a block."""
-    rows = documents.select(
-        F.col(key).alias("key"), F.col(text).cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("train")
-    )
-    fields = rows.schema.fields
+def _packed(columns: dict[str, pa.Array]) -> bytes:
+    rows = pa.record_batch(columns)
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(rows)
+    return out.getvalue().to_pybytes()
+
+
+def _blocks(documents: DataFrame) -> DataFrame:
+    """Rows (key, text, train) as blocks of about BLOCK_BYTES of text: the words of a block, numbered, and its texts as
+    runs of these numbers.
+
+    A row is either a word (block, place, token, word, n), where n is how often the block's training texts hold it, or
+    a run of texts (block, run). The texts themselves aren't needed again.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for part in slices(batch, "text", BLOCK_BYTES):
-                block += 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(part.num_rows, block)), *part.columns], names=["block", *part.schema.names]
-                )
+        def rows(**columns) -> pa.RecordBatch:
+            size = len(columns["block"])
+            made = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in layout]
+            return pa.RecordBatch.from_arrays(made, schema=layout)
 
-    return staged(rows.mapInArrow(run, T.StructType([T.StructField("block", T.LongType()), *fields])), "language_model_texts")
+        def words() -> pa.RecordBatch:
+            n = np.zeros(len(places), np.int64)
+            for count in counts:
+                n[: len(count)] += count
+            names = list(places)
+            return rows(block=np.full(len(n), block), place=np.arange(len(n)), token=token_ids(names), word=names, n=n)
 
+        block = TaskContext.get().partitionId() << 32
+        places, counts, held = defaultdict(itertools.count().__next__), [], 0
+        for batch in batches:
+            for part in slices(batch, "text", PASS_BYTES):
+                tokens, ends = array("i"), [0]
+                for value in text_bytes(part.column("text")):
+                    tokens.extend(map(places.__getitem__, value.lower().split()))
+                    tokens.append(places[END])
+                    ends.append(len(tokens))
+                    held += len(value)
+                tokens = np.frombuffer(tokens, np.int32)
+                train = part.column("train").to_numpy(zero_copy_only=False)
+                counts.append(np.bincount(tokens[np.repeat(train, np.diff(ends))]))
+                texts = pa.LargeListArray.from_arrays(ends, tokens)
+                packed = _packed({"key": part.column("key"), "train": part.column("train"), "tokens": texts})
+                yield rows(block=[block], run=[packed])
+                if held >= BLOCK_BYTES:
+                    yield words()
+                    block += 1
+                    places, counts, held = defaultdict(itertools.count().__next__), [], 0
+        if places:
+            yield words()
+
+    layout = pa.schema(
+        {"block": pa.int64(), "run": pa.binary(), "place": pa.int32(), "token": pa.int64(), "word": pa.binary(), "n": pa.int64()}
+    )
+    made = documents.mapInArrow(run, "block: bigint, run: binary, place: int, token: bigint, word: binary, n: bigint")
+    return staged(made, "language_model_blocks")
 
-def _counted(texts: DataFrame) -> DataFrame:
-    """(block, token, word, n): each block's distinct words and how often its training texts hold them."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch.column("block").to_numpy()
-            borders = np.concatenate([[0], np.flatnonzero(np.diff(blocks)) + 1, [len(blocks)]])
-            for start, end in zip(borders, borders[1:]):
-                part = batch.slice(start, end - start)
-                counts, others = Counter(), set()
-                for text, train in zip(text_bytes(part.column("text")), part.column("train").to_pylist()):
-                    words = text.lower().split()
-                    if train:
-                        counts.update(words)
-                        counts[END] += 1
-                    else:
-                        others.update(words)
-                        others.add(END)
-                others.difference_update(counts)
-                words = [*counts, *others]
-                n = np.zeros(len(words), np.int64)
-                n[: len(counts)] = list(counts.values())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(n), blocks[start])), pa.array(token_ids(words)), pa.array(words, pa.binary()), pa.array(n)],
-                    names=["block", "token", "word", "n"],
-                )
-
-    return staged(texts.mapInArrow(run, "block: bigint, token: bigint, word: binary, n: bigint"), "language_model_words")
-
-
-def _vocabulary(counted: DataFrame) -> DataFrame:
+def _vocabulary(words: DataFrame) -> DataFrame:
     """(part, token, word, n): every distinct word once, dealt over parts of about BLOCK_WORDS words.
 
     The words move once: each part is put together where its words arrive.
     """
-    distinct = counted.agg(F.approx_count_distinct("token")).first()[0]
+    distinct = words.agg(F.approx_count_distinct("token")).first()[0]
     parts = max(1, math.ceil(distinct / BLOCK_WORDS))
     part = F.pmod("token", F.lit(parts)).cast("int").alias("part")
-    dealt = counted.select(part, "token", "word", "n").repartition(parts, "part")
-    words = dealt.groupBy("part", "token").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
-    return staged(words, "vocabulary")
+    dealt = words.select(part, "token", "word", "n").repartition(parts, "part")
+    merged = dealt.groupBy("part", "token").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
+    return staged(merged, "vocabulary")
 
 
 def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +144,10 @@ def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _needed_contexts(words: DataFrame) -> DataFrame:
-    """(part, context, n): the distinct contexts in each part of the vocabulary, and in how many training words."""
+    """(part, context, n): the contexts in each part of the vocabulary, and how often its training words hold them.
+
+    A context comes up again only where a part is read in several slices.
+    """
 
     def prepare():
         def make(batch: pa.RecordBatch) -> dict:
@@ -221,7 +238,7 @@ def word_scores(words: DataFrame) -> DataFrame:
     """
     needed = staged(_needed_contexts(words), "vocabulary_contexts")
     chances = _context_tree(staged(needed.groupBy("context").agg(F.sum("n").alias("n")), "contexts"))
-    known = needed.select("part", "context").distinct().join(chances, "context")
+    known = needed.select("part", "context").join(chances, "context")
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
         codes, sizes = contexts(mine.column("word").to_pylist())
@@ -246,7 +263,7 @@ def _earlier(groups: np.ndarray) -> np.ndarray:
 def with_own_words(chance: np.ndarray, tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """log10 chances of the tokens of several texts, with the shares that each text's earlier words decide."""
     sizes = np.diff(ends, prepend=0)
-    texts = np.repeat(np.arange(len(ends)), sizes)
+    tokens, texts = tokens.astype(np.int64), np.repeat(np.arange(len(ends)), sizes)
     place = np.arange(len(tokens)) - np.repeat(ends - sizes, sizes)
     kinds = int(tokens.max()) + 2
     before = texts * kinds + np.where(place > 0, np.roll(tokens, 1), kinds - 1)
@@ -271,49 +288,44 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     score is the log10 of the text's chance under the context tree, base_score the same under smoothed word counts.
     A row without an id is learnt from.
     """
-    mark = F.coalesce(held_out(F.col(key)), F.lit(False))
-    texts = _in_blocks(documents, key, text, ~mark)
-    counted = _counted(texts)
-    vocabulary = _vocabulary(counted)
+    train = ~F.coalesce(held_out(F.col(key)), F.lit(False))
+    rows = documents.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"), train.alias("train"))
+    blocks = _blocks(rows)
+    words = blocks.filter(F.col("token").isNotNull())
+    vocabulary = _vocabulary(words)
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     smooth = total + 0.1 * (distinct + 1)
-    known = counted.select("block", "token").join(word_scores(vocabulary), "token")
+    known = words.select("block", "place", "token").join(word_scores(vocabulary), "token").drop("token")
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
-        values = values.sort_by("token")
-        known = [values.column(c).to_numpy() for c in ("token", "n", "log10_p")]
-        runs = [run for batch in mine.to_batches() for run in slices(batch, "text", PASS_BYTES)]
-        return pa.concat_tables([score_run(run, *known) for run in runs])
-
-    def score_run(mine: pa.RecordBatch, known: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> pa.Table:
-        index: dict[bytes, int] = {}
-        tokens, ends = [], []
-        for value in text_bytes(mine.column("text")):
-            tokens += [index.setdefault(w, len(index)) for w in value.lower().split()]
-            tokens.append(index.setdefault(END, len(index)))
-            ends.append(len(tokens))
-        at = np.searchsorted(known, token_ids(list(index)))[tokens]
-        n, starts = counts[at], [0, *ends[:-1]]
-        base = np.log10((n + 0.1) / smooth)
-        chance = chances[at].astype(np.float64)
+        order = np.argsort(values.column("place").to_numpy())
+        counts, chances = (values.column(c).to_numpy()[order] for c in ("n", "log10_p"))
+        base = np.log10((counts + 0.1) / smooth)
+        chances = chances.astype(np.float64)
         if total:
             with np.errstate(divide="ignore"):
-                whole = np.log(np.maximum(n - DISCOUNT, 0) / total)
-            chance = np.logaddexp(whole, math.log(DISCOUNT * distinct / total) + chance * math.log(10)) / math.log(10)
-        chance = with_own_words(chance, np.array(tokens), np.array(ends))
+                whole = np.log(np.maximum(counts - DISCOUNT, 0) / total)
+            chances = np.logaddexp(whole, math.log(DISCOUNT * distinct / total) + chances * math.log(10)) / math.log(10)
+        return pa.concat_tables([score_run(run.as_py(), counts > 0, base, chances) for run in mine.column("run")])
+
+    def score_run(run: bytes, seen: np.ndarray, base: np.ndarray, chances: np.ndarray) -> pa.Table:
+        texts = pa.ipc.open_stream(run).read_all().combine_chunks()
+        lists = texts.column("tokens").chunk(0)
+        tokens, ends = lists.values.to_numpy(), lists.offsets.to_numpy()[1:]
+        starts = ends - np.diff(ends, prepend=0)
         return pa.table(
             {
-                "key": mine.column("key"),
-                "held_out": [not t for t in mine.column("train").to_pylist()],
-                "n_tokens": np.diff(ends, prepend=0),
-                "n_known": np.add.reduceat((n > 0).astype(np.int64), starts),
+                "key": texts.column("key"),
+                "held_out": pc.invert(texts.column("train")),
+                "n_tokens": ends - starts,
+                "n_known": np.add.reduceat(seen[tokens].astype(np.int64), starts),
                 "train_tokens": np.full(len(ends), total),
-                "base_score": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(chance, starts),
+                "base_score": np.add.reduceat(base[tokens], starts),
+                "score": np.add.reduceat(with_own_words(chances[tokens], tokens, ends), starts),
             }
         )
 
     fields = "held_out: boolean, n_tokens: bigint, n_known: bigint, train_tokens: bigint, base_score: double, score: double"
-    schema = T.StructType([texts.schema["key"], *T._parse_datatype_string(fields).fields])
-    pairs = texts.groupBy("block").cogroup(known.groupBy("block"))
-    return pairs.applyInArrow(score, schema).withColumnRenamed("key", key)
+    schema = T.StructType([rows.schema["key"], *T._parse_datatype_string(fields).fields])
+    runs = blocks.filter(F.col("run").isNotNull()).select(F.col("block").alias("owner"), "run")
+    return runs.groupBy("owner").cogroup(known.groupBy("block")).applyInArrow(score, schema).withColumnRenamed("key", key)
