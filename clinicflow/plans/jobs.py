@@ -413,3 +413,42 @@ def upsert_table(spark: SparkSession, target: str, batch: DataFrame, key: str, r
     spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(target)
     spark.sql(f"DROP TABLE IF EXISTS {staging}")
     return spark.table(target)
+
+
+def with_month(rows: DataFrame, date_column: str) -> DataFrame:
+    """The rows with their month (yyyy-MM, or `undated`) in MONTH_COLUMN."""
+    return rows.withColumn(MONTH_COLUMN, F.coalesce(F.date_format(date_column, "yyyy-MM"), F.lit("undated")))
+
+
+def store_by_month(rows: DataFrame, target: str, date_column: str) -> None:
+    """Store rows as catalog table `target` with one partition per month, for `upsert_months` to merge into."""
+    monthly = with_month(rows, date_column).repartitionByRange(MONTH_COLUMN, date_column)
+    monthly.write.mode("overwrite").format("parquet").partitionBy(MONTH_COLUMN).saveAsTable(target)
+
+
+def upsert_months(spark: SparkSession, target: str, batch: DataFrame, key: str, date_column: str) -> DataFrame:
+    """Merge `batch` by `key` into a table stored by `store_by_month`, as `upsert_table` does for other tables.
+
+    Only months that hold a key of the batch, before or after, are read in full and written; the files of other months
+    stay. A merge that was stopped is completed by running it again with the same batch.
+    """
+    stored = spark.table(target)
+    batch = with_month(batch, date_column)
+    keys = batch.select(key).distinct()
+    held = stored.select(key, MONTH_COLUMN).join(keys, key, "left_semi").select(MONTH_COLUMN)
+    touched = [r[0] for r in held.union(batch.select(MONTH_COLUMN)).distinct().collect()]
+    staging = work_dir(spark, "upsert_months")
+    merge_by_key(stored.filter(F.col(MONTH_COLUMN).isin(touched)), batch, key).write.parquet(staging)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    try:
+        merged = spark.read.schema(stored.schema).parquet(staging)
+        left = {r[0] for r in merged.select(MONTH_COLUMN).distinct().collect()}
+        spark.conf.set(mode, "dynamic")
+        merged.repartitionByRange(MONTH_COLUMN, date_column).write.mode("overwrite").insertInto(target)
+        for month in set(touched) - left:
+            spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION ({MONTH_COLUMN} = '{month}')")
+    finally:
+        spark.conf.set(mode, before)
+        hadoop_delete(spark, staging)
+    return spark.table(target)

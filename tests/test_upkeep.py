@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import hmac
 import tempfile
+import uuid
 from dataclasses import replace
 
 import pytest
@@ -71,7 +72,7 @@ def test_research_copy_joins_by_keys_and_holds_no_identity(spark, scratch):
 
 
 def test_refresh_reports_changes_once(spark, scratch):
-    database = f"refresh_{abs(hash(scratch))}"
+    database = f"refresh_{uuid.uuid4().hex}"
     jobs.extract_snapshot(fixture.build(spark), f"{scratch}/old")
     jobs.build_warehouse(spark, f"{scratch}/old", database)
     changed = fixture.build(spark)
@@ -82,3 +83,22 @@ def test_refresh_reports_changes_once(spark, scratch):
     assert first["appointments_count"][1:] == (0, 0)
     assert {r.PatientID: float(r.TotalBilled) for r in spark.table(f"{database}.total_billed").collect()}[2] == 600
     assert all(r[2:] == (0, 0) for r in jobs.refresh_warehouse(spark, f"{scratch}/new", database).collect())
+
+
+def test_merge_by_month_leaves_other_months_alone(spark):
+    target = f"bills_{uuid.uuid4().hex}"
+    columns = "id int, amount int, day date"
+    days = [dt.date(2024, 1, 5), dt.date(2024, 2, 5), dt.date(2024, 3, 5), None]
+    jobs.store_by_month(spark.createDataFrame([(i, i, d) for i, d in enumerate(days)], columns), target, "day")
+
+    def files() -> dict[int, str]:
+        return {r.id: r.file for r in spark.table(target).select("id", F.input_file_name().alias("file")).collect()}
+
+    before = files()
+    # Bill 1 moves from February to March, which leaves February empty; bill 9 is new.
+    batch = spark.createDataFrame([(1, 10, days[2]), (9, 90, days[2]), (9, 90, days[2])], columns)
+    for _ in range(2):
+        merged = jobs.upsert_months(spark, target, batch, "id", "day").drop(jobs.MONTH_COLUMN)
+        assert sorted(map(tuple, merged.collect())) == [(0, 0, days[0]), (1, 10, days[2]), (2, 2, days[2]), (3, 3, None), (9, 90, days[2])]
+    after = files()
+    assert (after[0], after[3]) == (before[0], before[3]) and after[2] != before[2]
