@@ -7,7 +7,7 @@ again with the same `out` and it resumes: files already processed are skipped, s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.columns import above
@@ -179,32 +179,32 @@ def stream_care_episodes(
 ) -> DataFrame:
     """Each patient's visits grouped into episodes: starts less than `gap_days` x 24h apart share one.
 
-    A session window keyed by patient; late visits can join or bridge episodes. Episodes are keyed
-    per patient in the state store, so one busy account is one state key, not one task's worth of rows.
-    Spark merges session windows that merely touch, so the window gap is one microsecond (the
-    timestamp resolution) short of `gap_days`: a start exactly `gap_days` after the last visit opens a
-    new episode.
+    The stream keeps one row per patient and day with visits, and a micro-batch writes only the days that it changed.
+    Episodes are made from those rows on reading, so late visits can join or bridge them; however busy a patient is,
+    a task holds no more of them than there are days.
     """
-    gap = f"{gap_days * 86_400_000_000 - 1} microseconds"
-    episodes = (
+    start = F.col("appointmentdate")
+    days = (
         table_stream(spark, folder, "appointments", file_glob)
-        .filter(F.col("patientid").isNotNull())
-        .groupBy(F.col("patientid").alias("PatientID"), F.session_window("appointmentdate", gap).alias("s"))
-        .agg(
-            F.min("appointmentdate").alias("EpisodeStart"),
-            F.max("appointmentdate").alias("LastVisit"),
-            F.count(F.lit(1)).alias("Visits"),
-        )
-        .select(
-            "PatientID",
-            "EpisodeStart",
-            "LastVisit",
-            (F.col("LastVisit") + F.expr(f"INTERVAL {gap_days} DAYS")).alias("EpisodeEnd"),
-            "Visits",
-        )
+        .filter(F.col("patientid").isNotNull() & start.isNotNull())
+        .groupBy(F.col("patientid").alias("PatientID"), F.to_date(start).alias("Day"))
+        .agg(F.min(start).alias("FirstStart"), F.max(start).alias("LastStart"), F.count(F.lit(1)).alias("Visits"))
+    )
+    update_changelog(days, _result(out), _ckpt(out))
+    return care_episodes(latest_rows(spark, _result(out), ["PatientID", "Day"], days.schema), gap_days)
+
+
+def care_episodes(days: DataFrame, gap_days: int) -> DataFrame:
+    """Episodes from (PatientID, Day, FirstStart, LastStart, Visits); a start `gap_days` after the last opens a new one."""
+    gap = F.expr(f"INTERVAL {gap_days} DAYS")
+    in_order = Window.partitionBy("PatientID").orderBy("Day")
+    opens = F.coalesce(F.col("FirstStart") >= F.lag("LastStart").over(in_order) + gap, F.lit(True))
+    numbered = days.withColumn("opens", opens.cast("int")).withColumn("episode", F.sum("opens").over(in_order))
+    return (
+        numbered.groupBy("PatientID", "episode")
+        .agg(F.min("FirstStart").alias("EpisodeStart"), F.max("LastStart").alias("LastVisit"), F.sum("Visits").alias("Visits"))
+        .select("PatientID", "EpisodeStart", "LastVisit", (F.col("LastVisit") + gap).alias("EpisodeEnd"), "Visits")
     )
-    complete_snapshot(episodes, _result(out), _ckpt(out))
-    return spark.read.parquet(_result(out))
 
 
 def stream_late_bill_watermark(
