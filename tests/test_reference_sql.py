@@ -25,9 +25,6 @@ from conftest import assert_same_bag, data_root, rows_of_duck, rows_of_spark
 
 MODULES = [curated, analytics, reports, quality, billing, visits, patients, approx, pairs, prescribing, runs, streams]
 
-# Slow jobs whose results other tests cover on the small fixture; they run here on sf0.01 only.
-SF_ONLY = {"patient_identity_clusters", "stream_care_episodes", "stream_hourly_appointments_per_doctor"}
-
 
 def reference_pairs():
     """(name, runner, sql): the runnable query, or else the module's transform over `Sources`."""
@@ -54,8 +51,6 @@ def test_reference_sql_covers_most_queries():
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,runner,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_query_equals_reference_sql(spark, duck, folder, name, runner, sql):
-    if folder == "odd" and name in SF_ONLY:
-        pytest.skip("covered on sf0.01")
     root = f"{data_root()}/{folder}"
     actual = rows_of_spark(runner(spark, root))
     expected = rows_of_duck(duck(root), sql)
