@@ -472,6 +472,7 @@ SELECT billingid, patientid, appointmentid, amount, billingdate, strftime(billin
 
 
 def merge_duplicate_patients(spark, root):
+    """Patients registered more than once merged into one record each, with all their activity."""
     return upkeep.merge_duplicate_patients(_s(spark, root), work_dir(spark, "merge_duplicate_patients"))
 
 
