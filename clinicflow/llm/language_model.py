@@ -1,15 +1,17 @@
 """Language-model scores by context-tree weighting over bytes.
 
 A text is its words (A-Z in lower case, cut at ASCII white space), each closed by a space, and an end. Each byte is
-eight binary decisions; each decision is predicted from the bytes before it in its word, at every depth from none
-to DEPTH at once. A node of the context tree holds a Krichevsky-Trofimov estimate of its decisions; weighting the
-node against its children, from the leaves to the root, gives every depth the share that the training data earn it.
-Contexts start anew with each word, so a text's score is the sum over its words, and each word is scored once.
-
-The deepest context is the word itself: of a word's training count n, n - DISCOUNT counts for the word as a whole, and
-what all words give up goes to the tree, which so has to predict new and rare words. It learns from each distinct
-word once. Small shares of each word's chance come from the text itself: how often its earlier words were this one, and
-how often this one followed the same word before. The chances of all possible texts add up to one.
+eight binary decisions; each decision is predicted from the bytes before it, at every depth from none to DEPTH at once.
+A node of the context tree holds a Krichevsky-Trofimov estimate of its decisions; weighting the node against its
+children, from the leaves to the root, gives every depth the share that the training data earn it. Contexts reach into
+the word before. Only a word's first four bytes see it, and of it only the last four, so a word's chance is that of its
+joint (these eight bytes) times that of its other bytes; each distinct joint and each distinct word is scored once.
+
+Of a word's training count n, n - DISCOUNT counts for the word as a whole, and what all words give up goes to the tree.
+A text's chance is the mean of two: with this share for the tree, and with half of every word left to the tree, which
+wins where words depend on the ones before. Small shares of each word's chance come from the text itself: how often its
+earlier words were this one, and how often this one followed the same word before. The chances of all possible texts
+add up to one.
 
 Everything that grows with the corpus (word counts, contexts, the tree) is a distributed table. Texts are read once, in
 blocks, and kept as numbers of their block's words; a block fetches what it needs to know about its own distinct words
@@ -24,7 +26,7 @@ import itertools
 import math
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ from pyspark.sql import types as T
 
 from clinicflow.llm.batches import map_slices, slices, staged, text_bytes
 
-DEPTH = 4
+DEPTH = 5
 # Text in a block of documents, and words in a block of the vocabulary.
 BLOCK_BYTES = 24_000_000
 BLOCK_WORDS = 250_000
@@ -67,8 +69,9 @@ def _blocks(documents: DataFrame) -> DataFrame:
     """Rows (key, text, train) as blocks of about BLOCK_BYTES of text: the words of a block, numbered, and its texts as
     runs of these numbers.
 
-    A row is either a word (block, place, token, word, n), where n is how often the block's training texts hold it, or
-    a run of texts (block, run). The texts themselves aren't needed again.
+    A row is a word (block, place, token, word, n), where n is how often the block's training texts hold it, a joint
+    (the same without a word), a run of texts (block, run), or the table that finds the joints of a block's words (block,
+    place, run). The texts themselves aren't needed again.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,15 +82,21 @@ def _blocks(documents: DataFrame) -> DataFrame:
             made = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in layout]
             return pa.RecordBatch.from_arrays(made, schema=layout)
 
-        def words() -> pa.RecordBatch:
+        def words() -> Iterator[pa.RecordBatch]:
             n = np.zeros(len(places), np.int64)
             for count in counts:
                 n[: len(count)] += count
             names = list(places)
-            return rows(block=np.full(len(n), block), place=np.arange(len(n)), token=token_ids(names), word=names, n=n)
+            yield rows(block=np.full(len(n), block), place=np.arange(len(n)), token=token_ids(names), word=names, n=n)
+            codes, at = np.unique(np.concatenate([c for c, _ in joined]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([c for _, c in joined])).astype(np.int64)
+            yield rows(block=np.full(len(n), block), place=np.arange(len(n)) + len(names), token=codes, n=n)
+            numbers = {"tails": [tails], "heads": [heads], "joints": [codes]}
+            yield rows(block=[block], place=[0], run=[_packed({k: pa.array(v) for k, v in numbers.items()})])
 
         block = TaskContext.get().partitionId() << 32
-        places, counts, held = defaultdict(itertools.count().__next__), [], 0
+        places, counts, joined, held = defaultdict(itertools.count().__next__), [], [], 0
+        tails, heads = edges([])
         for batch in batches:
             for part in slices(batch, "text", PASS_BYTES):
                 tokens, ends = array("i"), [0]
@@ -98,16 +107,22 @@ def _blocks(documents: DataFrame) -> DataFrame:
                     held += len(value)
                 tokens = np.frombuffer(tokens, np.int32)
                 train = part.column("train").to_numpy(zero_copy_only=False)
-                counts.append(np.bincount(tokens[np.repeat(train, np.diff(ends))]))
+                learnt = np.repeat(train, np.diff(ends))
+                counts.append(np.bincount(tokens[learnt]))
+                new = edges(list(itertools.islice(places, len(tails), None)))
+                tails, heads = np.concatenate([tails, new[0]]), np.concatenate([heads, new[1]])
+                codes, at = np.unique(joints(tails, heads, tokens, np.array(ends[:-1])), return_inverse=True)
+                joined.append((codes, np.bincount(at, learnt)))
                 texts = pa.LargeListArray.from_arrays(ends, tokens)
                 packed = _packed({"key": part.column("key"), "train": part.column("train"), "tokens": texts})
                 yield rows(block=[block], run=[packed])
                 if held >= BLOCK_BYTES:
-                    yield words()
+                    yield from words()
                     block += 1
-                    places, counts, held = defaultdict(itertools.count().__next__), [], 0
+                    places, counts, joined, held = defaultdict(itertools.count().__next__), [], [], 0
+                    tails, heads = edges([])
         if places:
-            yield words()
+            yield from words()
 
     layout = pa.schema(
         {"block": pa.int64(), "run": pa.binary(), "place": pa.int32(), "token": pa.int64(), "word": pa.binary(), "n": pa.int64()}
@@ -117,32 +132,72 @@ def _blocks(documents: DataFrame) -> DataFrame:
 
 
 def _vocabulary(words: DataFrame) -> DataFrame:
-    """(part, token, word, n): every distinct word once, dealt over parts of about BLOCK_WORDS words.
+    """(part, joint, token, word, n): every distinct word and joint once, dealt over parts of about BLOCK_WORDS.
 
-    The words move once: each part is put together where its words arrive.
+    The words move once: each part is put together where its words arrive. Joints with the same two bytes around the
+    space are in one part, as they share contexts.
     """
-    distinct = words.agg(F.approx_count_distinct("token")).first()[0]
-    parts = max(1, math.ceil(distinct / BLOCK_WORDS))
-    part = F.pmod("token", F.lit(parts)).cast("int").alias("part")
-    dealt = words.select(part, "token", "word", "n").repartition(parts, "part")
-    merged = dealt.groupBy("part", "token").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
+    sizes = words.agg(*[F.approx_count_distinct(F.when(x, F.col("token"))) for x in (~F.col("joint"), F.col("joint"))])
+    parts, more = (max(1, math.ceil(n / BLOCK_WORDS)) for n in sizes.first())
+    around = F.xxhash64(F.shiftright("token", 24).bitwiseAND(0xFFFF))
+    part = F.when(F.col("joint"), F.pmod(around, F.lit(more)) + parts).otherwise(F.pmod("token", F.lit(parts)))
+    dealt = words.select(part.cast("int").alias("part"), "joint", "token", "word", "n").repartition(parts + more, "part")
+    merged = dealt.groupBy("part", "joint", "token").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
     return staged(merged, "vocabulary")
 
 
-def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte to predict, the DEPTH bytes before it and itself as one number; and their count per word."""
-    padding = b" " * DEPTH
-    parts = [padding + (w if w == END else w + b" ") for w in words]
+def edges(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's last four bytes and its first four (with the closing space) as numbers.
+
+    Shorter words have spaces before them and zeros after their closing space.
+    """
+    tails = b"".join([w[-4:].rjust(4) for w in words])
+    heads = b"".join([(w if w == END else w[:4] + b" ")[:4].ljust(4, b"\0") for w in words])
+    return tuple(np.frombuffer(x, ">u4").astype(np.int64) for x in (tails, heads))
+
+
+def joints(tails: np.ndarray, heads: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each of the tokens, the end of the word before it and its own head as one number."""
+    before = np.roll(tails[tokens], 1)
+    before[starts] = int.from_bytes(b"    ")
+    return before << 32 | heads[tokens]
+
+
+def word_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of a word from the fifth on, the DEPTH bytes before it and itself as one number; and their count
+    per word."""
+    parts = [b"" if w == END else b" " + w + b" " for w in words]
     text = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64)
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) - DEPTH
-    starts = np.cumsum(sizes + DEPTH) - sizes - DEPTH
-    at = np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    sizes = np.maximum(lengths - DEPTH, 0)
+    at = np.repeat(np.cumsum(lengths) - lengths - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
     codes = np.zeros(len(at), np.int64)
     for i in range(DEPTH + 1):
         codes = codes << 8 | text[at + i]
     return codes, sizes
 
 
+def joint_contexts(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the first four bytes of a word, whose contexts reach into the word before."""
+    tail, head = joined >> 32 & 0xFFFFFFFF, joined & 0xFFFFFFFF
+    codes, there = np.empty((len(joined), 4), np.int64), np.ones((len(joined), 4), bool)
+    for i in range(4):
+        codes[:, i] = (tail << 8 * (i + 2) | 32 << 8 * (i + 1) | head >> 8 * (3 - i)) & (1 << 8 * (DEPTH + 1)) - 1
+        if i:
+            last = codes[:, i - 1] & 255
+            there[:, i] = there[:, i - 1] & (last != 32) & (last != END[0])
+    return codes[there], there.sum(axis=1)
+
+
+def contexts(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of words and joints, and for each the number of its row."""
+    joint = np.array(rows.column("joint"), bool)
+    codes, sizes = joint_contexts(rows.column("token").to_numpy()[joint])
+    more, lengths = word_contexts(rows.column("word").filter(pa.array(~joint)).to_pylist())
+    owners = np.concatenate([np.repeat(np.flatnonzero(joint), sizes), np.repeat(np.flatnonzero(~joint), lengths)])
+    return np.concatenate([codes, more]), owners
+
+
 def _needed_contexts(words: DataFrame) -> DataFrame:
     """(part, context, n): the contexts in each part of the vocabulary, and how often its training words hold them.
 
@@ -151,13 +206,13 @@ def _needed_contexts(words: DataFrame) -> DataFrame:
 
     def prepare():
         def make(batch: pa.RecordBatch) -> dict:
-            codes, sizes = contexts(batch.column("word").to_pylist())
-            part = np.repeat(batch.column("part").to_numpy(), sizes)
+            codes, owners = contexts(batch)
+            part = batch.column("part").to_numpy()[owners]
             order = np.lexsort((codes, part))
             codes, part = codes[order], part[order]
-            first = np.flatnonzero(np.concatenate([[True], (codes[1:] != codes[:-1]) | (part[1:] != part[:-1])]))
-            trained = (batch.column("n").to_numpy() > 0).astype(np.int64)
-            n = np.add.reduceat(np.repeat(trained, sizes)[order], first)
+            changed = (codes[1:] != codes[:-1]) | (part[1:] != part[:-1])
+            first = np.flatnonzero(np.concatenate([[True], changed])[: len(codes)])
+            n = np.add.reduceat(batch.column("n").to_numpy()[owners][order], first)
             return {"part": pa.array(part[first]), "context": pa.array(codes[first]), "n": pa.array(n)}
 
         return make
@@ -232,7 +287,7 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def word_scores(words: DataFrame) -> DataFrame:
-    """(token, n, log10_p) for each row (part, token, word, n) of the vocabulary: how likely the tree spells the word.
+    """(joint, token, n, log10_p) for each row of the vocabulary: how likely the tree spells its part of a word.
 
     log10_p has single precision, as it goes to every block that holds the word; sums over words are in double.
     """
@@ -241,13 +296,18 @@ def word_scores(words: DataFrame) -> DataFrame:
     known = needed.select("part", "context").join(chances, "context")
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
-        codes, sizes = contexts(mine.column("word").to_pylist())
+        codes, owners = contexts(mine)
         chance = values.column("log10_p").to_numpy()[_lookup(values.column("context").to_numpy(), codes)]
-        total = np.add.reduceat(chance, np.cumsum(sizes) - sizes)
-        return mine.select(["token", "n"]).append_column("log10_p", pa.array(total.astype(np.float32)))
+        total = np.bincount(owners, chance, mine.num_rows)
+        return mine.select(["joint", "token", "n"]).append_column("log10_p", pa.array(total.astype(np.float32)))
 
     pairs = words.groupBy("part").cogroup(known.groupBy("part"))
-    return pairs.applyInArrow(score, "token: bigint, n: bigint, log10_p: float")
+    return pairs.applyInArrow(score, "joint: boolean, token: bigint, n: bigint, log10_p: float")
+
+
+def _log10_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The logarithm of the sum of two chances given by their logarithms."""
+    return np.logaddexp(a * math.log(10), b * math.log(10)) / math.log(10)
 
 
 def _earlier(groups: np.ndarray) -> np.ndarray:
@@ -261,7 +321,10 @@ def _earlier(groups: np.ndarray) -> np.ndarray:
 
 
 def with_own_words(chance: np.ndarray, tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """log10 chances of the tokens of several texts, with the shares that each text's earlier words decide."""
+    """log10 chances of the tokens of several texts, with the shares that each text's earlier words decide.
+
+    `chance` can have several rows of chances for the same tokens.
+    """
     sizes = np.diff(ends, prepend=0)
     tokens, texts = tokens.astype(np.int64), np.repeat(np.arange(len(ends)), sizes)
     place = np.arange(len(tokens)) - np.repeat(ends - sizes, sizes)
@@ -291,28 +354,42 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     train = ~F.coalesce(held_out(F.col(key)), F.lit(False))
     rows = documents.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"), train.alias("train"))
     blocks = _blocks(rows)
-    words = blocks.filter(F.col("token").isNotNull())
+    words = blocks.filter(F.col("token").isNotNull()).withColumn("joint", F.col("word").isNull())
     vocabulary = _vocabulary(words)
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    whole_words = vocabulary.filter(~F.col("joint"))
+    total, distinct = whole_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     smooth = total + 0.1 * (distinct + 1)
-    known = words.select("block", "place", "token").join(word_scores(vocabulary), "token").drop("token")
+    scored = word_scores(vocabulary)
+    known = words.select("block", "place", "joint", "token").join(scored, ["joint", "token"]).drop("joint", "token")
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
         order = np.argsort(values.column("place").to_numpy())
-        counts, chances = (values.column(c).to_numpy()[order] for c in ("n", "log10_p"))
+        counts, spelt = (values.column(c).to_numpy()[order] for c in ("n", "log10_p"))
+        texts = mine.column("texts")
+        numbers = pa.ipc.open_stream(mine.filter(pc.invert(texts)).column("run")[0].as_py()).read_all()
+        tails, heads, codes = (numbers.column(c)[0].values.to_numpy() for c in ("tails", "heads", "joints"))
+        counts, rests, starts = counts[: len(tails)], spelt[: len(tails)], spelt[len(tails) :]
         base = np.log10((counts + 0.1) / smooth)
-        chances = chances.astype(np.float64)
-        if total:
-            with np.errstate(divide="ignore"):
-                whole = np.log(np.maximum(counts - DISCOUNT, 0) / total)
-            chances = np.logaddexp(whole, math.log(DISCOUNT * distinct / total) + chances * math.log(10)) / math.log(10)
-        return pa.concat_tables([score_run(run.as_py(), counts > 0, base, chances) for run in mine.column("run")])
-
-    def score_run(run: bytes, seen: np.ndarray, base: np.ndarray, chances: np.ndarray) -> pa.Table:
+        with np.errstate(divide="ignore"):
+            whole = np.log10(np.maximum(counts - DISCOUNT, 0) / max(total, 1))
+
+        def chances(tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+            """Two rows of chances, with the tree's small and large share."""
+            at = np.searchsorted(codes, joints(tails, heads, tokens, firsts))
+            tree = rests[tokens].astype(np.float64) + starts[at]
+            if not total:
+                return np.stack([tree, tree])
+            small = _log10_sum(whole[tokens], math.log10(DISCOUNT * distinct / total) + tree)
+            return np.stack([small, _log10_sum(small, tree) - math.log10(2)])
+
+        return pa.concat_tables([score_run(run.as_py(), counts > 0, base, chances) for run in mine.filter(texts).column("run")])
+
+    def score_run(run: bytes, seen: np.ndarray, base: np.ndarray, chances: Callable) -> pa.Table:
         texts = pa.ipc.open_stream(run).read_all().combine_chunks()
         lists = texts.column("tokens").chunk(0)
         tokens, ends = lists.values.to_numpy(), lists.offsets.to_numpy()[1:]
         starts = ends - np.diff(ends, prepend=0)
+        both = np.add.reduceat(with_own_words(chances(tokens, starts), tokens, ends), starts, axis=1)
         return pa.table(
             {
                 "key": texts.column("key"),
@@ -321,11 +398,11 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
                 "n_known": np.add.reduceat(seen[tokens].astype(np.int64), starts),
                 "train_tokens": np.full(len(ends), total),
                 "base_score": np.add.reduceat(base[tokens], starts),
-                "score": np.add.reduceat(with_own_words(chances[tokens], tokens, ends), starts),
+                "score": _log10_sum(*both) - math.log10(2),
             }
         )
 
     fields = "held_out: boolean, n_tokens: bigint, n_known: bigint, train_tokens: bigint, base_score: double, score: double"
     schema = T.StructType([rows.schema["key"], *T._parse_datatype_string(fields).fields])
-    runs = blocks.filter(F.col("run").isNotNull()).select(F.col("block").alias("owner"), "run")
+    runs = blocks.filter(F.col("run").isNotNull()).select(F.col("block").alias("owner"), F.col("place").isNull().alias("texts"), "run")
     return runs.groupBy("owner").cogroup(known.groupBy("block")).applyInArrow(score, schema).withColumnRenamed("key", key)

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -187,6 +188,27 @@ def test_context_tree_is_a_distribution_and_learns(spark, odd_texts):
     assert total == pytest.approx(1)
 
 
+def test_word_order_counts(spark):
+    rng = random.Random(8)
+    after = {w: rng.sample(WORDS, 2) for w in WORDS}
+
+    def chain():
+        words = [rng.choice(WORDS)]
+        while len(words) < 30:
+            words.append(rng.choice(after[words[-1]]))
+        return words
+
+    texts = [chain() for _ in range(600)]
+    held = [i for i in range(600) if zlib.crc32(str(i).encode()) % 10 == 0]
+    mixed = held[1::2]
+    for i, j in zip(held[::2], mixed):
+        texts[j] = rng.sample(texts[i], 30)
+    rows = language_model.score_texts(documents(spark, [" ".join(t) for t in texts])).filter("held_out").collect()
+    score = {r.doc_id: r.score for r in rows}
+    pairs = list(zip(held[::2], mixed))
+    assert sum(score[i] for i, _ in pairs) > 0.8 * sum(score[j] for _, j in pairs)
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
 def test_pieces_round_trip_and_n_best(spark, odd_texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
