@@ -2,8 +2,8 @@
 
 Canonical form: lower case, without copyright lines, British and other equivalent spellings made one, and every run
 of punctuation and white space as one space. Each document is looked up as a whole; so is each of its lines, which
-finds one-line notices. The known texts are a table of any size (license_id, text); KNOWN_NOTICES and KNOWN_TEXTS
-give a small one to start with.
+finds one-line notices. The known texts are a table of any size (license_id, text); `known_licenses` gives one
+of common licences to start with.
 
 Everything is built from SQL functions, so texts never leave the JVM. Null and empty texts, and texts without a
 letter or digit, match nothing. A text that stands for several licences gets the smallest id.
@@ -11,7 +11,10 @@ letter or digit, match nothing. A text that stands for several licences gets the
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import reduce
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +88,25 @@ SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RE
 PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
 USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-# Whole licence texts.
+_REDISTRIBUTION = """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+"""
+_BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# Whole licence texts without their titles. Longer ones are files in license_texts.
 KNOWN_TEXTS = [
     (
         "MIT",
@@ -116,7 +137,42 @@ hereby granted.
 """
         + _ISC_WARRANTY,
     ),
+    ("BSD-2-Clause", _REDISTRIBUTION + _BSD_WARRANTY),
+    (
+        "BSD-3-Clause",
+        _REDISTRIBUTION
+        + """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.
+
+"""
+        + _BSD_WARRANTY,
+    ),
 ]
+# Titles that these texts usually have.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD 0-Clause License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+}
+# The files in license_texts, and how many lines with text their titles take.
+TITLE_LINES = {
+    "Apache-2.0": 3,
+    "Artistic-1.0-Perl": 1,
+    "CC0-1.0": 2,
+    "GFDL-1.2-only": 2,
+    "GFDL-1.3-only": 2,
+    "GPL-1.0-only": 2,
+    "GPL-2.0-only": 2,
+    "GPL-3.0-only": 2,
+    "LGPL-2.0-only": 2,
+    "LGPL-2.1-only": 2,
+    "LGPL-3.0-only": 2,
+    "MPL-1.1": 2,
+    "MPL-2.0": 2,
+}
+_TERMS_END = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: Column) -> Column:
@@ -134,9 +190,29 @@ def _digest(plain: Column) -> Column:
     return F.when(line != "", F.sha2(line, 256))
 
 
+def _forms() -> Iterator[tuple[str, str]]:
+    """(license_id, text) for the forms in which whole licences are found: with and without a title, a line that
+    reserves all rights, and instructions after the terms."""
+    for name, text in KNOWN_TEXTS:
+        bodies = [text, re.sub(r"(?m)^[0-9]\. ", "", text)]
+        for title in ["", *TITLES[name]]:
+            for reserved in ("", "All rights reserved."):
+                yield from ((name, f"{title}\n{reserved}\n{body}") for body in bodies)
+    folder = resources.files("clinicflow.llm") / "license_texts"
+    for name, lines in TITLE_LINES.items():
+        text = (folder / f"{name}.txt").read_text(encoding="utf-8")
+        untitled = re.sub(rf"\A(?:\s*\S[^\n]*\n){{{lines}}}", "", text)
+        for form in (text, untitled):
+            terms, end, rest = form.partition(_TERMS_END)
+            # Where the instructions are filled in, their copyright line counts as one.
+            filled = re.sub(r"(?m)^ *Copyright \[yyyy\].*$", "", rest)
+            for whole in (form, terms + end, terms + end + filled):
+                yield from ((name, x) for x in (whole, whole.replace("http:", "https:")))
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The texts that come with the library, as a table."""
-    return spark.createDataFrame(KNOWN_NOTICES + KNOWN_TEXTS, "license_id: string, text: string")
+    return spark.createDataFrame(KNOWN_NOTICES + sorted(set(_forms())), "license_id: string, text: string")
 
 
 def find_licenses(

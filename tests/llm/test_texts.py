@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -188,6 +189,24 @@ def test_context_tree_is_a_distribution_and_learns(spark, odd_texts):
     assert total == pytest.approx(1)
 
 
+def test_whole_licenses_with_their_titles(spark):
+    bodies = dict(licenses.KNOWN_TEXTS)
+    owner = "\n\nCopyright (c) 2020 Some One\n"
+    apache = (Path(licenses.__file__).parent / "license_texts" / "Apache-2.0.txt").read_text()
+    texts = {
+        "MIT License" + owner + "\n" + bodies["MIT"]: "MIT",
+        "BSD 3-Clause License" + owner + "All rights reserved.\n\n" + bodies["BSD-3-Clause"]: "BSD-3-Clause",
+        bodies["BSD-2-Clause"].replace("1. ", "* ").replace("2. ", "* "): "BSD-2-Clause",
+        apache: "Apache-2.0",
+        apache.replace("[yyyy] [name of copyright owner]", "2020 Some One"): "Apache-2.0",
+        apache.replace("Grant of Patent License", "No Patent License"): None,
+    }
+    for name in licenses.TITLE_LINES:
+        texts[(Path(licenses.__file__).parent / "license_texts" / f"{name}.txt").read_text()] = name
+    rows = licenses.find_licenses(documents(spark, list(texts)), licenses.known_licenses(spark)).collect()
+    assert {r.doc_id: r.license_id for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_word_order_counts(spark):
     rng = random.Random(8)
     after = {w: rng.sample(WORDS, 2) for w in WORDS}
