@@ -39,8 +39,15 @@ INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
 )
+# Words that make a class or id the name of a page's state, as in no-sidebar or comments-open.
+STATE_WORDS = frozenset(
+    "active closed disabled enabled has have hidden hide is no not off on open opened show shown with without".split()
+)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that can also stand around the article.
+WRAPPER_TAGS = frozenset(("form", "header"))
 CONTAINER_TAGS = ARTICLE_TAGS | {"html", "body", "div", "section", "center", "table", "tbody", "tr", "td"}
 # An open element of the first kind ends where one of the second kind starts.
 _CELLS = {"td", "th", "tr"}
@@ -58,6 +65,8 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, whether its text is dropped
         self.elements = 0
+        self.marked: set[int] = set()  # elements that look like something else than the article
+        self.articles: set[int] = set()
         self.pieces: list[tuple[str, tuple[int, ...], str]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -74,23 +83,56 @@ class _Page(HTMLParser):
             return
         self.elements += 1
         self.open.append((tag, self.elements, self._dropped(tag, attrs)))
+        marked = self._marked(tag, attrs)
+        if marked and tag not in ("html", "body", "article", "main"):
+            self.marked.add(self.elements)
+        if tag in ARTICLE_TAGS and not marked:
+            self.articles.add(self.elements)
 
     def _dropped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if self.open and self.open[-1][2] or tag in DROPPED_TAGS:
+        if self.open and self.open[-1][2] or tag in DROPPED_TAGS - WRAPPER_TAGS:
             return True
-        if tag in ("html", "body", "article", "main"):
-            return False
-        if tag == "header" and not any(name in ARTICLE_TAGS for name, _, _ in self.open):
+        hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+        return hidden and tag not in ("html", "body", "article", "main")
+
+    def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        inside = any(name in ARTICLE_TAGS for name, _, _ in self.open[:-1])
+        if tag == "form" or tag == "header" and not inside:
             return True
         for name, value in attrs:
-            if name in ("hidden",) or name == "aria-hidden" and value == "true":
-                return True
+            # Headings, and sections of an article, have ids made from their titles.
+            if name == "id" and (tag in HEADINGS or tag == "section" and inside):
+                continue
             if name in ("class", "id", "role") and value:
-                words = re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower())
-                if not DROPPED_MARKS.isdisjoint(words):
-                    return True
+                for mark in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower().split():
+                    words = re.split(r"[^a-z]+", mark)
+                    if not DROPPED_MARKS.isdisjoint(words) and STATE_WORDS.isdisjoint(words):
+                        return True
         return False
 
+    def without_marked(self) -> list[tuple[str, tuple[int, ...], str]]:
+        """The pieces outside marked elements. An element that holds the page's longest article or, on a page without
+        one, most of its content text isn't taken for something else."""
+        texts = [p for p in self.pieces if p[2].strip()]
+        if not self.marked or not texts:
+            return self.pieces
+        sizes: dict[int, int] = defaultdict(int)
+        for _, elements, text in texts:
+            for element in elements:
+                sizes[element] += len(text.strip())
+        article = max(self.articles & sizes.keys(), key=lambda e: (sizes[e], -e), default=0)
+        if article:
+            around = set(next(elements for _, elements, _ in texts if article in elements))
+            marked = self.marked - {e for e in around if e < article}
+        else:
+            held: dict[int, int] = defaultdict(int)
+            content = [p for p, good in zip(texts, _content(texts)) if good]
+            for _, elements, text in content:
+                for element in elements:
+                    held[element] += len(text)
+            marked = {e for e in self.marked if 2 * held[e] <= sum(len(text) for _, _, text in content)}
+        return [p for p in self.pieces if marked.isdisjoint(p[1])]
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self._border()
@@ -154,11 +196,12 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(html)
     page.close()
-    pieces = [p for p in page.pieces if p[2].strip()]
+    found = page.without_marked()
+    pieces = [p for p in found if p[2].strip()]
     if not pieces:
         return ""
     article = _article(pieces)
-    kept = (text for _, elements, text in page.pieces if not article or article in elements or text == " ")
+    kept = (text for _, elements, text in found if not article or article in elements or text == " ")
     return " ".join("".join(kept).split())
 
 

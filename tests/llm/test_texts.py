@@ -166,6 +166,17 @@ def test_main_text():
     assert html_text.main_text("just text") == "just text" and html_text.main_text("<p> </p>") == ""
 
 
+def test_marks_on_wrappers_and_sections_keep_the_article():
+    prose = "<p>Long text, with marks, and more of it.</p>"
+    text = "Long text, with marks, and more of it."
+    for mark in ("site no-sidebar", "comments-open", "page sidebar"):
+        assert html_text.main_text(f"<body><div class='{mark}'><article>{prose}</article></div></body>") == text
+        assert html_text.main_text(f"<body><div class='{mark}'><div>{prose}</div></div></body>") == text
+    sections = f"<article>{prose}<section id='related-work'><h2 id='search'>Search</h2>{prose}</section></article>"
+    comments = f"<div id='comments'><article class='comment'>{prose * 3}</article></div>"
+    assert html_text.main_text(f"<body>{sections}{comments}</body>") == f"{text} Search {text}"
+
+
 def test_licenses(spark):
     mit = dict(licenses.KNOWN_TEXTS)["MIT"]
     texts = ["Copyright (c) 2020 Some One\n\n" + mit.upper().replace("\n", " "), "Hello\nReleased under the MIT licence\nBye", None, ""]
