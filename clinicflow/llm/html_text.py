@@ -3,9 +3,10 @@
 Each piece of text has a path of tags from the root to it. Content shares few paths that hold much text with much
 punctuation; menus and the like have many short pieces. So the text length and the punctuation of all pieces are
 summed per path and divided by their number, both ratios are smoothed over the page's order and fused, and paths
-that reach the threshold are content. The article is the element that holds nearly all content, up to an enclosing
-article tag or the page's heading; all its text counts, headings and short paragraphs too, except for elements that
-are marked as something else.
+that reach the threshold are content. The article is the article tag that holds nearly all content; all its text
+counts, headings and short paragraphs too, except for elements that are marked as something else. On a page without
+such a tag an article can be spread over several elements, so everything that isn't marked counts, except for menus:
+elements without content that are mostly links and stand outside the one with most of the content.
 
 A null or empty page, or one without text outside such elements, gives an empty text.
 """
@@ -49,6 +50,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that can also stand around the article.
 WRAPPER_TAGS = frozenset(("form", "header"))
 CONTAINER_TAGS = ARTICLE_TAGS | {"html", "body", "div", "section", "center", "table", "tbody", "tr", "td"}
+LIST_TAGS = frozenset("dl ol ul".split())
 # An open element of the first kind ends where one of the second kind starts.
 _CELLS = {"td", "th", "tr"}
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": _CELLS, "th": _CELLS}
@@ -167,28 +169,33 @@ def _content(pieces: list[tuple[str, tuple[int, ...], str]]) -> list[bool]:
     return [mean[path] >= least for path, _, _ in pieces]
 
 
-def _article(pieces: list[tuple[str, tuple[int, ...], str]]) -> int:
-    """The number of the element that holds the article; 0 for the whole page."""
+def _beside(pieces: list[tuple[str, tuple[int, ...], str]]) -> tuple[int, set[int]]:
+    """The number of the article tag that holds the article, or 0, and the elements that then are menus beside it."""
     weights: dict[int, int] = defaultdict(int)
     chains: dict[int, list[tuple[str, int]]] = {}
     total = 0
     for (path, elements, text), content in zip(pieces, _content(pieces)):
         if content:
             total += len(text)
-            chain = [x for x in zip(path.split("/"), elements) if x[0] in CONTAINER_TAGS]
+            chain = [x for x in zip(path.split("/"), elements) if x[0] in CONTAINER_TAGS | LIST_TAGS]
             for i, (_, element) in enumerate(chain):
                 weights[element] += len(text)
                 chains.setdefault(element, chain[: i + 1])
     # Elements are numbered in page order, so the last one that holds enough lies deepest.
     deepest = max((e for e, weight in weights.items() if weight >= CONTENT_SHARE * total), default=0)
-    if not deepest:
-        return 0
-    around = chains[deepest][::-1]
-    for tag, element in around:
+    for tag, element in chains.get(deepest, [])[::-1]:
         if tag in ARTICLE_TAGS:
-            return element
-    heading = next((elements for path, elements, _ in pieces if "h1" in path.split("/")), None)
-    return next((e for _, e in around if heading and e in heading), deepest)
+            return element, set()
+    # All that stands in the element with most of the content belongs to it, lists of links too.
+    core = max((e for e, w in weights.items() if 2 * w > total and chains[e][-1][0] not in ("html", "body")), default=0)
+    sizes: dict[int, list[int]] = defaultdict(lambda: [0, 0])
+    for path, elements, text in pieces:
+        if core not in elements:
+            tags = path.split("/")
+            for tag, element in zip(tags, elements):
+                if tag in CONTAINER_TAGS | LIST_TAGS and element not in weights:
+                    sizes[element]["a" in tags] += len(text.strip())
+    return 0, {element for element, (plain, linked) in sizes.items() if linked > plain}
 
 
 def main_text(html: str) -> str:
@@ -200,8 +207,8 @@ def main_text(html: str) -> str:
     pieces = [p for p in found if p[2].strip()]
     if not pieces:
         return ""
-    article = _article(pieces)
-    kept = (text for _, elements, text in found if not article or article in elements or text == " ")
+    article, menus = _beside(pieces)
+    kept = (t for _, e, t in found if t == " " or (article in e if article else menus.isdisjoint(e)))
     return " ".join("".join(kept).split())
 
 

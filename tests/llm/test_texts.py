@@ -177,6 +177,14 @@ def test_marks_on_wrappers_and_sections_keep_the_article():
     assert html_text.main_text(f"<body>{sections}{comments}</body>") == f"{text} Search {text}"
 
 
+def test_article_in_sibling_elements():
+    prose = "Long text, with marks, and more of it. " * 5
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/b'>More</a></li></ul>"
+    steps = "<div><ol><li>Cut</li><li>Glue</li></ol></div>"
+    page = f"<body><div>{menu}</div><div><h1>Head</h1><p>{prose}</p></div>{steps}<div><p>Last, short.</p></div></body>"
+    assert html_text.main_text(page) == f"Head {prose}Cut Glue Last, short."
+
+
 def test_licenses(spark):
     mit = dict(licenses.KNOWN_TEXTS)["MIT"]
     texts = ["Copyright (c) 2020 Some One\n\n" + mit.upper().replace("\n", " "), "Hello\nReleased under the MIT licence\nBye", None, ""]
