@@ -51,6 +51,11 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 WRAPPER_TAGS = frozenset(("form", "header"))
 CONTAINER_TAGS = ARTICLE_TAGS | {"html", "body", "div", "section", "center", "table", "tbody", "tr", "td"}
 LIST_TAGS = frozenset("dl ol ul".split())
+# An open paragraph ends where one of these starts.
+PARAGRAPH_ENDS = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 "
+    "h2 h3 h4 h5 h6 header hgroup hr li listing main menu nav ol p plaintext pre search section summary table ul xmp".split()
+)
 # An open element of the first kind ends where one of the second kind starts.
 _CELLS = {"td", "th", "tr"}
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": _CELLS, "th": _CELLS}
@@ -76,10 +81,12 @@ class _Page(HTMLParser):
             self._border()
             for i in range(len(self.open) - 1, -1, -1):
                 name = self.open[i][0]
-                if name == "p" or tag in _CLOSED_BY.get(name, ()):
+                if tag in _CLOSED_BY.get(name, ()):
                     del self.open[i:]
                     break
-                if name not in INLINE_TAGS:
+                if name == "p" and tag in PARAGRAPH_ENDS:
+                    del self.open[i:]
+                elif name != "p" and name not in INLINE_TAGS:
                     break
         if tag in VOID_TAGS:
             return

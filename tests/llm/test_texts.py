@@ -185,6 +185,15 @@ def test_article_in_sibling_elements():
     assert html_text.main_text(page) == f"Head {prose}Cut Glue Last, short."
 
 
+def test_marked_paragraphs_go_up_to_their_end():
+    for tag in ("<br>", "<img src=x>", "<button>Go</button>", "<script>x()</script>"):
+        page = f"<article><p>Text.</p><p class='advert'>Buy{tag}now</p><p>More.</p></article>"
+        assert html_text.main_text(page) == "Text. More."
+    assert html_text.main_text("<article><p class='advert'>Buy<div>Text.</div></article>") == "Text."
+    cells = "<table><tr><td><p class='advert'>Buy<td>Text.</table>"
+    assert html_text.main_text(f"<article>{cells}</article>") == "Text."
+
+
 def test_licenses(spark):
     mit = dict(licenses.KNOWN_TEXTS)["MIT"]
     texts = ["Copyright (c) 2020 Some One\n\n" + mit.upper().replace("\n", " "), "Hello\nReleased under the MIT licence\nBye", None, ""]
