@@ -158,18 +158,22 @@ def near_duplicates(
 def keep_one_of_each(
     documents: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3
 ) -> DataFrame:
-    """The documents, all columns unchanged, with only the smallest id of each group of near-duplicates.
+    """The documents, all columns unchanged, with only one row of each group of near-duplicates.
 
-    Rows without an id stay only if no other row of their group has one.
+    It is the row with the smallest id; rows without an id come last, and of rows that share an id the text's hash
+    decides. Groups depend on texts alone, so different texts under one id don't take each other away.
     """
-    bits = fresh_name(documents, "bits")
-    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    prints = staged(with_fingerprints(rows, "text", "bits", shingle_words, ["key"]), "simhash")
-    groups = fingerprint_components(prints, "key", "bits")
-    kept = (
-        prints.join(groups, "bits")
-        .filter("key <=> component")
-        .select(F.col("key").alias(bits))
-        .distinct()
-    )
-    return documents.join(kept, F.col(f"`{key}`").eqNullSafe(F.col(bits)), "left_semi")
+    mark = fresh_name(documents, "chosen")
+    digest = F.xxhash64(F.col(f"`{text}`"))
+    rows = documents.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"), digest.alias("digest"))
+    prints = staged(with_fingerprints(rows, "text", "bits", shingle_words, ["key", "digest"]), "simhash")
+    groups = fingerprint_components(prints, "bits", "bits")
+    equal = prints.join(groups, "bits").groupBy("component", "key", "digest").agg(F.count(F.lit(1)).alias("n"))
+    first = F.min(F.struct(F.col("key").isNull().alias("last"), "key", "digest", "n"))
+    chosen = staged(equal.groupBy("component").agg(first.alias(mark)).select(mark), "simhash_chosen")
+    same = F.col(f"`{key}`").eqNullSafe(F.col(f"{mark}.key")) & (digest == F.col(f"{mark}.digest"))
+    repeated = chosen.filter(F.col(f"{mark}.n") > 1)
+    if repeated.isEmpty():
+        return documents.join(chosen, same, "left_semi")
+    single = documents.join(chosen.filter(F.col(f"{mark}.n") == 1), same, "left_semi")
+    return single.unionByName(documents.join(repeated, same).dropDuplicates([mark]).drop(mark))

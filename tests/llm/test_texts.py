@@ -71,6 +71,15 @@ def test_simhash_groups_equal_brute_force(spark, odd_texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label.tolist()))
 
 
+def test_one_row_stays_whatever_the_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d, e = (prose(rng, 50) for _ in range(5))
+    rows = [(1, a), (1, a), (2, b), (5, b), (5, c), (None, d), (None, d), (None, e), (7, e)]
+    table = spark.createDataFrame(rows, "doc_id: bigint, text: string")
+    kept = [tuple(r) for r in simhash.keep_one_of_each(table).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (5, c), (None, d), (7, e)], key=str)
+
+
 def test_fingerprint_hash_equals_the_engines_own(spark):
     text = "one two three"
     own = spark.range(1).select(F.xxhash64(F.lit(text))).first()[0] % 2**64
