@@ -19,6 +19,7 @@ from clinicflow.llm import (
     repeats,
     secrets,
     simhash,
+    token_counts,
 )
 
 
@@ -102,3 +103,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, learnt from the labelled documents."""
     return quality.quality_scores(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many SentencePiece tokens every document has, and whether that is more than 4,096."""
+    return token_counts.count_tokens(table(spark, root, "documents"), piece_model())
