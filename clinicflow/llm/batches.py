@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from clinicflow.session import work_dir
+from clinicflow.sources.sinks import hadoop_delete
 
 # Texts handled together inside one task: bounds a worker's memory whatever the batch holds.
 CHUNK_BYTES = 8_000_000
@@ -24,6 +26,24 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Like `staged`, for tables that only the block needs: their files go when it ends."""
+    written = []
+
+    def keep(frame: DataFrame, name: str) -> DataFrame:
+        path = work_dir(frame.sparkSession, name)
+        written.append((frame.sparkSession, path))
+        frame.write.option("compression", "zstd").parquet(path)
+        return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+    try:
+        yield keep
+    finally:
+        for spark, path in written:
+            hadoop_delete(spark, path)
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """The UTF-8 bytes of each text; null counts as empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
