@@ -32,7 +32,9 @@ def query_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(runs, inspect.isfunction)
-        if fn.__module__ == runs.__name__ and not name.startswith("_")
+        if fn.__module__ == runs.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(fn).parameters) == ["spark", "root"]
     )
 
 

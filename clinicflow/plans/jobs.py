@@ -162,6 +162,11 @@ def stored_datasets(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     return {name: spark.table(f"`{database}`.`{name}`") for name in curated.WAREHOUSE_DATASETS}
 
 
+def warehouse_sources(sources: Sources, database: str) -> Sources:
+    """`sources` with the curated datasets read from the warehouse that `build_warehouse` stored."""
+    return replace(sources, stored=stored_datasets(sources.patients.sparkSession, database))
+
+
 @contextmanager
 def distinct_billing(sources: Sources):
     """`sources` whose billing is de-duplicated once, for a job that builds many datasets from it.
@@ -270,9 +275,10 @@ def export_reports(
 ) -> DataFrame:
     """Write each named report to `<out_root>/<name>` as CSV with a header, replacing earlier output.
 
-    An empty report is `skipped_empty` and its old folder stays, unless `skip_empty` is False.
+    An empty report is `skipped_empty` and its old folder stays, unless `skip_empty` is False. Datasets that
+    `sources` holds stored (see `warehouse_sources`) are read, not computed again.
     """
-    shared = nullcontext(sources) if sources.billing_distinct else distinct_billing(sources)
+    shared = nullcontext(sources) if sources.billing_distinct or sources.stored else distinct_billing(sources)
     with shared as s:
         return _export_reports(sources.patients.sparkSession, s, out_root, names or DEFAULT_EXPORTS, skip_empty)
 
@@ -328,7 +334,7 @@ def full_refresh(
     spark = sources.patients.sparkSession
     extract = extract_snapshot(sources, snapshot_root, skip_empty=False)
     warehouse = build_warehouse(spark, snapshot_root, database, database_location)
-    known = replace(read_snapshot(spark, snapshot_root), stored=stored_datasets(spark, database))
+    known = warehouse_sources(read_snapshot(spark, snapshot_root), database)
     exported = _export_reports(spark, known, export_root, DEFAULT_EXPORTS, skip_empty=False)
     return (
         extract.select(F.lit("extract").alias("Step"), "*")

@@ -415,7 +415,10 @@ REGISTER_VIEWS_SQL = "\nUNION ALL\n".join(
 
 
 def export_reports(spark, root):
-    return jobs.export_reports(_s(spark, root), work_dir(spark, "export_reports"))
+    """The reports of a warehouse that is built first; two of them also need source tables."""
+    database, location = _run_database(spark, "export")
+    jobs.build_warehouse(spark, root, database, location, suffix=".parquet")
+    return jobs.export_reports(jobs.warehouse_sources(_s(spark, root), database), work_dir(spark, "export_reports"))
 
 
 EXPORT_REPORTS_SQL = _manifest_sql(
