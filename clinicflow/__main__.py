@@ -42,6 +42,7 @@ def describe(name: str) -> str:
     """First docstring line of the function that implements query `name`."""
     from clinicflow.operators import (
         analytics,
+        anonymity,
         approx,
         billing,
         curated,
@@ -49,15 +50,18 @@ def describe(name: str) -> str:
         network,
         pairs,
         patients,
+        patterns,
+        planning,
         prescribing,
         quality,
         reports,
         visits,
     )
+    from clinicflow.streaming import deadlines
     from clinicflow.streaming import jobs as streams
 
     for module in (curated, analytics, reports, quality, billing, visits, patients, approx, pairs, network,
-                   models, prescribing, streams, jobs, runs):
+                   models, prescribing, patterns, planning, anonymity, streams, deadlines, jobs, runs):
         fn = getattr(module, name, None)
         if callable(fn) and fn.__doc__:
             return " ".join(fn.__doc__.strip().split("\n\n")[0].split())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.operators import (
     analytics,
+    anonymity,
     approx,
     billing,
     curated,
@@ -23,6 +24,8 @@ from clinicflow.operators import (
     network,
     pairs,
     patients,
+    patterns,
+    planning,
     prescribing,
     quality,
     reports,
@@ -33,6 +36,7 @@ from clinicflow.session import work_dir
 from clinicflow.sources.schemas import TABLES
 from clinicflow.sources.sinks import preview
 from clinicflow.sources.tables import conform, read_sources, read_table, table_path
+from clinicflow.streaming import deadlines
 from clinicflow.streaming import jobs as streams
 
 # The date ages are measured on in the age queries, so reruns agree.
@@ -358,6 +362,26 @@ def polypharmacy_periods(spark, root):
     return prescribing.polypharmacy_periods(read_table(spark, root, "prescriptions"), _courses(spark, root))
 
 
+def frequent_care_pathways(spark, root):
+    return patterns.frequent_care_pathways(_s(spark, root), min_share=0.02, min_patients=10)
+
+
+def medication_combination_rules(spark, root):
+    return patterns.medication_combination_rules(_s(spark, root), min_share=0.01, min_patients=10, min_confidence=0.3)
+
+
+def time_to_next_visit(spark, root):
+    return planning.time_to_next_visit(_s(spark, root))
+
+
+def room_plan(spark, root):
+    return planning.room_plan(_s(spark, root))
+
+
+def anonymous_patient_groups(spark, root):
+    return anonymity.anonymous_patient_groups(_s(spark, root), k=10)
+
+
 # Jobs.
 def extract_snapshot(spark, root):
     return jobs.extract_snapshot(_s(spark, root), work_dir(spark, "extract_snapshot"))
@@ -563,3 +587,17 @@ def stream_weekly_revenue_sliding(spark, root):
 
 def stream_care_episodes(spark, root):
     return streams.stream_care_episodes(spark, root, work_dir(spark, "stream_care_episodes"), file_glob="appointments.parquet")
+
+
+def stream_unbilled_visits(spark, root):
+    out = work_dir(spark, "stream_unbilled_visits")
+    return deadlines.stream_unbilled_visits(
+        spark, root, root, out, days=14, visit_glob="appointments.parquet", bill_glob="billing.parquet"
+    )
+
+
+def stream_overdue_followups(spark, root):
+    out = work_dir(spark, "stream_overdue_followups")
+    return deadlines.stream_overdue_followups(
+        spark, root, root, out, days=180, prescription_glob="prescriptions.parquet", visit_glob="appointments.parquet"
+    )
