@@ -36,9 +36,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinicflow.llm.batches import map_slices, slices, staged, text_bytes
+from clinicflow.llm.batches import map_slices, slices, staged, temporary_tables, text_bytes
 
 DEPTH = 5
+# Contexts with the same last bytes, so many, are handled in one place; and about how many contexts at a time.
+SHARED = 3
+TREE_CONTEXTS = 400_000
 # Text in a block of documents, and words in a block of the vocabulary.
 BLOCK_BYTES = 24_000_000
 BLOCK_WORDS = 250_000
@@ -52,6 +55,8 @@ EARLIER_SHARE = 0.1
 FOLLOW_SHARE = 0.3
 FOLLOW_FROM = 5
 
+Keep = Callable[[DataFrame, str], DataFrame]
+
 
 def token_ids(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
@@ -65,7 +70,7 @@ def _packed(columns: dict[str, pa.Array]) -> bytes:
     return out.getvalue().to_pybytes()
 
 
-def _blocks(documents: DataFrame) -> DataFrame:
+def _blocks(documents: DataFrame, keep: Keep) -> DataFrame:
     """Rows (key, text, train) as blocks of about BLOCK_BYTES of text: the words of a block, numbered, and its texts as
     runs of these numbers.
 
@@ -99,12 +104,13 @@ def _blocks(documents: DataFrame) -> DataFrame:
         tails, heads = edges([])
         for batch in batches:
             for part in slices(batch, "text", PASS_BYTES):
-                tokens, ends = array("i"), [0]
+                tokens, ends, sizes = array("i"), [0], []
                 for value in text_bytes(part.column("text")):
                     tokens.extend(map(places.__getitem__, value.lower().split()))
                     tokens.append(places[END])
                     ends.append(len(tokens))
-                    held += len(value)
+                    sizes.append(len(value))
+                held += sum(sizes)
                 tokens = np.frombuffer(tokens, np.int32)
                 train = part.column("train").to_numpy(zero_copy_only=False)
                 learnt = np.repeat(train, np.diff(ends))
@@ -114,7 +120,8 @@ def _blocks(documents: DataFrame) -> DataFrame:
                 codes, at = np.unique(joints(tails, heads, tokens, np.array(ends[:-1])), return_inverse=True)
                 joined.append((codes, np.bincount(at, learnt)))
                 texts = pa.LargeListArray.from_arrays(ends, tokens)
-                packed = _packed({"key": part.column("key"), "train": part.column("train"), "tokens": texts})
+                columns = {"key": part.column("key"), "train": part.column("train"), "tokens": texts, "n_bytes": pa.array(sizes)}
+                packed = _packed(columns)
                 yield rows(block=[block], run=[packed])
                 if held >= BLOCK_BYTES:
                     yield from words()
@@ -128,10 +135,10 @@ def _blocks(documents: DataFrame) -> DataFrame:
         {"block": pa.int64(), "run": pa.binary(), "place": pa.int32(), "token": pa.int64(), "word": pa.binary(), "n": pa.int64()}
     )
     made = documents.mapInArrow(run, "block: bigint, run: binary, place: int, token: bigint, word: binary, n: bigint")
-    return staged(made, "language_model_blocks")
+    return keep(made, "language_model_blocks")
 
 
-def _vocabulary(words: DataFrame) -> DataFrame:
+def _vocabulary(words: DataFrame, keep: Keep) -> DataFrame:
     """(part, joint, token, word, n): every distinct word and joint once, dealt over parts of about BLOCK_WORDS.
 
     The words move once: each part is put together where its words arrive. Joints with the same two bytes around the
@@ -143,7 +150,7 @@ def _vocabulary(words: DataFrame) -> DataFrame:
     part = F.when(F.col("joint"), F.pmod(around, F.lit(more)) + parts).otherwise(F.pmod("token", F.lit(parts)))
     dealt = words.select(part.cast("int").alias("part"), "joint", "token", "word", "n").repartition(parts + more, "part")
     merged = dealt.groupBy("part", "joint", "token").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
-    return staged(merged, "vocabulary")
+    return keep(merged, "vocabulary")
 
 
 def edges(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -220,65 +227,136 @@ def _needed_contexts(words: DataFrame) -> DataFrame:
     return map_slices(words, "word", "part: int, context: bigint, n: bigint", prepare)
 
 
-def log_gamma(x: Column) -> Column:
-    """The logarithm of the gamma function for x > 0, by Stirling's series from x + 7 on."""
+def log_gamma(x, log: Callable):
+    """The logarithm of the gamma function for x > 0, by Stirling's series from x + 7 on; of columns or arrays."""
     z, shift = x + 7, x
     for i in range(1, 7):
         shift = shift * (x + i)
     series = 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z)
-    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + series - F.log(shift)
-
-
-def _context_tree(counts: DataFrame) -> DataFrame:
-    """(context, log10_p) for each row (context, n): the weighted chance of the context's last byte."""
-    byte = F.col("context").bitwiseAND(255)
-    before = F.col("context") - byte  # eight free bits name the decision: a one, then the bits decided so far
-    steps = F.array(
-        *[
-            F.struct(
-                (before + (1 << k) + F.shiftright(byte, 8 - k)).alias("node"),
-                F.shiftright(byte, 7 - k).bitwiseAND(1).alias("bit"),
-            )
-            for k in range(8)
-        ]
-    )
-    decisions = counts.select("n", F.explode(steps).alias("s")).select("n", "s.*")
-    zeros, ones = F.sum(F.col("n") * (1 - F.col("bit"))), F.sum(F.col("n") * F.col("bit"))
-    estimate = (
-        log_gamma(F.col("zeros") + 0.5)
-        + log_gamma(F.col("ones") + 0.5)
-        - log_gamma(F.col("zeros") + F.col("ones") + 1.0)
-        - math.log(math.pi)
+    return (z - 0.5) * log(z) - z + 0.5 * math.log(2 * math.pi) + series - log(shift)
+
+
+def _estimate(zeros, ones, log: Callable):
+    """The logarithm of the Krichevsky-Trofimov estimate of a node's decisions."""
+    both = log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log)
+    return both - log_gamma(zeros + ones + 1.0, log) - math.log(math.pi)
+
+
+class Subtrees:
+    """The part of the context tree with SHARED bytes of context or more.
+
+    The contexts must include all that end in the same SHARED bytes. A node's lowest byte names a decision: a one,
+    then the bits decided so far.
+    """
+
+    def __init__(self, contexts: np.ndarray, n: np.ndarray):
+        k, byte = np.arange(8), (contexts & 255)[:, None]
+        self.bits = byte >> (7 - k) & 1
+        nodes, at = np.unique(contexts[:, None] - byte + (1 << k) + (byte >> (8 - k)), return_inverse=True)
+        zeros, ones = (np.bincount(at.ravel(), (n[:, None] * b).ravel(), len(nodes)) for b in (1 - self.bits, self.bits))
+        # Per level, deepest first: nodes, zeros, ones, what deeper levels make of them, and each lower node's place here.
+        self.levels = [(nodes, zeros, ones, None, at.ravel())]
+        weighted = _estimate(zeros, ones, np.log)
+        for depth in range(DEPTH - 1, SHARED - 1, -1):
+            nodes, at = np.unique(nodes & (1 << 8 * (depth + 1)) - 1, return_inverse=True)
+            zeros, ones, deeper = (np.bincount(at, x, len(nodes)) for x in (zeros, ones, weighted))
+            self.levels.append((nodes, zeros, ones, deeper, at))
+            weighted = np.logaddexp(_estimate(zeros, ones, np.log), deeper) - math.log(2)
+
+    def log10_chances(self, chance: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """The chance of each context's last byte.
+
+        `chance` is what shallower contexts contribute to the top level's nodes, and `rest` the share that they leave.
+        """
+        for _, zeros, ones, deeper, below in self.levels[:0:-1]:
+            stay = rest / (1 + np.exp(np.minimum(deeper - _estimate(zeros, ones, np.log), 700)))
+            chance = (chance + stay * (ones + 0.5) / (zeros + ones + 1))[below]
+            rest = (rest - stay)[below]
+        _, zeros, ones, _, at = self.levels[0]
+        one = (chance + rest * (ones + 0.5) / (zeros + ones + 1))[at].reshape(-1, 8)
+        return np.log10(np.where(self.bits == 1, one, 1 - one)).sum(axis=1)
+
+
+def _subtrees(counts: DataFrame, keep: Keep) -> DataFrame:
+    """The contexts as blocks of whole subtrees, and the nodes at their top.
+
+    A row is either a block's contexts (block, data) or a node (block, node, zeros, ones, deeper).
+    """
+    layout = pa.schema(
+        {"block": pa.int64(), "data": pa.binary(), "node": pa.int64(), "zeros": pa.float64(), "ones": pa.float64(), "deeper": pa.float64()}
     )
-    level = decisions.groupBy("node").agg(zeros.alias("zeros"), ones.alias("ones"))
-    levels = [staged(level, "context_tree")]
-    weighted = estimate
-    for depth in range(DEPTH - 1, -1, -1):
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        def made() -> Iterator[pa.RecordBatch]:
+            codes, at = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
+            n = np.bincount(at, np.concatenate([n for _, n in held]), len(codes)).astype(np.int64)
+            data = _packed({"context": pa.array(codes), "n": pa.array(n)})
+            nodes, zeros, ones, deeper, _ = Subtrees(codes, n).levels[-1]
+            rest = [pa.nulls(1, f.type) for f in layout][2:]
+            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([data], pa.binary()), *rest], schema=layout)
+            columns = [np.full(len(nodes), block), pa.nulls(len(nodes), pa.binary()), nodes, zeros, ones, deeper]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=layout)
+
+        block, held, size, last = TaskContext.get().partitionId() << 32, [], 0, None
+        for batch in batches:
+            shared, codes, n = (batch.column(c).to_numpy() for c in ("shared", "context", "n"))
+            if size >= TREE_CONTEXTS:
+                start = np.searchsorted(shared, last, side="right")
+                held.append((codes[:start], n[:start]))
+                if start == len(codes):
+                    continue
+                yield from made()
+                block, held, size = block + 1, [], 0
+                shared, codes, n = shared[start:], codes[start:], n[start:]
+            held.append((codes, n))
+            size, last = size + len(codes), shared[-1] if len(shared) else last
+        if size:
+            yield from made()
+
+    shared = F.shiftright("context", 8).bitwiseAND((1 << 8 * SHARED) - 1).alias("shared")
+    dealt = counts.select(shared, "context", "n").repartition("shared").sortWithinPartitions("shared")
+    schema = "block: bigint, data: binary, node: bigint, zeros: double, ones: double, deeper: double"
+    return keep(dealt.mapInArrow(run, schema), "context_subtrees")
+
+
+def _context_tree(counts: DataFrame, keep: Keep = staged) -> DataFrame:
+    """(context, log10_p) for each context of the rows (context, n): the weighted chance of its last byte.
+
+    Contexts that share their last SHARED bytes are handled together, and only the tree's top is spread over rows.
+    """
+    blocks = _subtrees(counts, keep)
+    estimate = _estimate(F.col("zeros"), F.col("ones"), F.log)
+    high, low = F.greatest(estimate, "deeper"), F.least(estimate, "deeper")
+    weighted = high + F.log1p(F.exp(low - high)) - math.log(2)
+    levels = [blocks.filter(F.col("node").isNotNull()).drop("data")]
+    for depth in range(SHARED - 1, -1, -1):
         parent = F.col("node").bitwiseAND((1 << 8 * (depth + 1)) - 1)
         level = levels[-1].select(parent.alias("node"), "zeros", "ones", weighted.alias("weighted")).groupBy("node")
         level = level.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("deeper"))
-        levels.append(staged(level, "context_tree"))
-        high, low = F.greatest(estimate, "deeper"), F.least(estimate, "deeper")
-        weighted = high + F.log1p(F.exp(low - high)) - math.log(2)
+        levels.append(keep(level, "context_tree"))
 
     one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
     reached = levels[-1].withColumns({"chance": F.lit(0.0), "rest": F.lit(1.0)})
-    for depth, level in zip(range(1, DEPTH + 1), levels[-2::-1]):
+    for depth, level in zip(range(1, SHARED + 1), levels[-2::-1]):
         stay = F.col("rest") / (1 + F.exp(F.least(F.col("deeper") - estimate, F.lit(700.0))))
         above = reached.select(
             F.col("node").alias("above"), (F.col("chance") + stay * one).alias("chance"), (F.col("rest") - stay).alias("rest")
         )
         parent = F.col("node").bitwiseAND((1 << 8 * depth) - 1)
         reached = level.join(above, parent == F.col("above")).drop("above")
-    leaves = reached.select("node", (F.col("chance") + F.col("rest") * one).alias("one"))
-    by_context = leaves.groupBy((F.shiftright("node", 8)).alias("before")).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("node").bitwiseAND(255), "one"))).alias("ones")
-    )
-    total = F.lit(0.0)
-    for k in range(8):
-        p = F.element_at("ones", F.shiftright(byte, 8 - k) + (1 << k))
-        total = total + F.log10(F.when(F.shiftright(byte, 7 - k).bitwiseAND(1) == 1, p).otherwise(1 - p))
-    return counts.join(by_context, F.shiftright("context", 8) == F.col("before")).select("context", total.alias("log10_p"))
+
+    def finish(mine: pa.Table, top: pa.Table) -> pa.Table:
+        held = pa.ipc.open_stream(mine.column("data")[0].as_py()).read_all()
+        codes, n = (held.column(c).to_numpy() for c in ("context", "n"))
+        order = np.argsort(top.column("node").to_numpy())
+        shares = (top.column(c).to_numpy()[order] for c in ("chance", "rest"))
+        return pa.table({"context": codes, "log10_p": Subtrees(codes, n).log10_chances(*shares)})
+
+    data = blocks.filter(F.col("data").isNotNull()).select(F.col("block").alias("owner"), "data")
+    tops = reached.select("block", "node", "chance", "rest")
+    return data.groupBy("owner").cogroup(tops.groupBy("block")).applyInArrow(finish, "context: bigint, log10_p: double")
 
 
 def _lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -286,14 +364,13 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return order[np.searchsorted(keys, wanted, sorter=order)]
 
 
-def word_scores(words: DataFrame) -> DataFrame:
+def word_scores(words: DataFrame, keep: Keep = staged) -> DataFrame:
     """(joint, token, n, log10_p) for each row of the vocabulary: how likely the tree spells its part of a word.
 
     log10_p has single precision, as it goes to every block that holds the word; sums over words are in double.
     """
-    needed = staged(_needed_contexts(words), "vocabulary_contexts")
-    chances = _context_tree(staged(needed.groupBy("context").agg(F.sum("n").alias("n")), "contexts"))
-    known = needed.select("part", "context").join(chances, "context")
+    needed = keep(_needed_contexts(words), "vocabulary_contexts")
+    known = needed.select("part", "context").join(_context_tree(needed.select("context", "n"), keep), "context")
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
         codes, owners = contexts(mine)
@@ -346,20 +423,27 @@ def held_out(key: Column) -> Column:
 
 
 def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row of `documents`: key, held_out, n_tokens, n_known, train_tokens, base_score, score.
+    """Per row of `documents`: key, held_out, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte.
 
     score is the log10 of the text's chance under the context tree, base_score the same under smoothed word counts.
+    bits_per_byte is the length of the text's code by that score, for each of its bytes and the end.
     A row without an id is learnt from.
     """
     train = ~F.coalesce(held_out(F.col(key)), F.lit(False))
     rows = documents.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"), train.alias("train"))
-    blocks = _blocks(rows)
+    with temporary_tables() as keep:
+        return staged(_scored(rows, keep), "document_likelihoods").withColumnRenamed("key", key)
+
+
+def _scored(rows: DataFrame, keep: Keep) -> DataFrame:
+    blocks = _blocks(rows, keep)
     words = blocks.filter(F.col("token").isNotNull()).withColumn("joint", F.col("word").isNull())
-    vocabulary = _vocabulary(words)
+    vocabulary = _vocabulary(words, keep)
     whole_words = vocabulary.filter(~F.col("joint"))
     total, distinct = whole_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     smooth = total + 0.1 * (distinct + 1)
-    scored = word_scores(vocabulary)
+    with temporary_tables() as only_here:
+        scored = keep(word_scores(vocabulary, only_here), "word_scores")
     known = words.select("block", "place", "joint", "token").join(scored, ["joint", "token"]).drop("joint", "token")
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
@@ -390,6 +474,7 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
         tokens, ends = lists.values.to_numpy(), lists.offsets.to_numpy()[1:]
         starts = ends - np.diff(ends, prepend=0)
         both = np.add.reduceat(with_own_words(chances(tokens, starts), tokens, ends), starts, axis=1)
+        total_score = _log10_sum(*both) - math.log10(2)
         return pa.table(
             {
                 "key": texts.column("key"),
@@ -398,11 +483,12 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
                 "n_known": np.add.reduceat(seen[tokens].astype(np.int64), starts),
                 "train_tokens": np.full(len(ends), total),
                 "base_score": np.add.reduceat(base[tokens], starts),
-                "score": _log10_sum(*both) - math.log10(2),
+                "score": total_score,
+                "bits_per_byte": -total_score / math.log10(2) / (texts.column("n_bytes").to_numpy() + 1),
             }
         )
 
-    fields = "held_out: boolean, n_tokens: bigint, n_known: bigint, train_tokens: bigint, base_score: double, score: double"
+    fields = "held_out: boolean, n_tokens: bigint, n_known: bigint, train_tokens: bigint, base_score: double, score: double, bits_per_byte: double"
     schema = T.StructType([rows.schema["key"], *T._parse_datatype_string(fields).fields])
     runs = blocks.filter(F.col("run").isNotNull()).select(F.col("block").alias("owner"), F.col("place").isNull().alias("texts"), "run")
-    return runs.groupBy("owner").cogroup(known.groupBy("block")).applyInArrow(score, schema).withColumnRenamed("key", key)
+    return runs.groupBy("owner").cogroup(known.groupBy("block")).applyInArrow(score, schema)
