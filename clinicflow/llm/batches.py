@@ -42,6 +42,9 @@ def temporary_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     finally:
         for spark, path in written:
             hadoop_delete(spark, path)
+        if written:
+            # Spark removes the shuffle files of finished steps once their plans are collected as garbage.
+            written[0][0].sparkContext._jvm.System.gc()
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:

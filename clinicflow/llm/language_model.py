@@ -301,7 +301,8 @@ def _subtrees(counts: DataFrame, keep: Keep) -> DataFrame:
 
         block, held, size, last = TaskContext.get().partitionId() << 32, [], 0, None
         for batch in batches:
-            shared, codes, n = (batch.column(c).to_numpy() for c in ("shared", "context", "n"))
+            codes, n = (batch.column(c).to_numpy() for c in ("context", "n"))
+            shared = codes >> 8 & (1 << 8 * SHARED) - 1
             if size >= TREE_CONTEXTS:
                 start = np.searchsorted(shared, last, side="right")
                 held.append((codes[:start], n[:start]))
@@ -315,8 +316,8 @@ def _subtrees(counts: DataFrame, keep: Keep) -> DataFrame:
         if size:
             yield from made()
 
-    shared = F.shiftright("context", 8).bitwiseAND((1 << 8 * SHARED) - 1).alias("shared")
-    dealt = counts.select(shared, "context", "n").repartition("shared").sortWithinPartitions("shared")
+    shared = F.shiftright("context", 8).bitwiseAND((1 << 8 * SHARED) - 1)
+    dealt = counts.select("context", "n").repartition(shared).sortWithinPartitions(shared)
     schema = "block: bigint, data: binary, node: bigint, zeros: double, ones: double, deeper: double"
     return keep(dealt.mapInArrow(run, schema), "context_subtrees")
 
