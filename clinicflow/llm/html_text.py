@@ -26,7 +26,7 @@ from clinicflow.llm.batches import map_slices
 
 # Elements whose text is never part of an article.
 DROPPED_TAGS = frozenset(
-    "aside button canvas datalist dialog footer form head iframe input math menu nav noscript object option "
+    "annotation aside button canvas datalist dialog footer form head iframe input menu nav noscript object option "
     "script select style svg template textarea title".split()
 )
 # Words in a class, id or role that mark an element as something else than the article.
@@ -38,7 +38,8 @@ DROPPED_MARKS = frozenset(
 )
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+    "strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover semantics".split()
 )
 # Words that make a class or id the name of a page's state, as in no-sidebar or comments-open.
 STATE_WORDS = frozenset(
@@ -60,6 +61,9 @@ PARAGRAPH_ENDS = frozenset(
 _CELLS = {"td", "th", "tr"}
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": _CELLS, "th": _CELLS}
 
+# Elements nested deeper count as part of the one around them, as browsers do it at a similar depth.
+MAX_DEPTH = 128
+
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 THRESHOLD = 0.5
 CONTENT_SHARE = 0.9
@@ -70,7 +74,8 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number of the element, whether its text is dropped
+        # Tag, number of the element, whether its text is dropped, and equal tags within it that aren't listed.
+        self.open: list[tuple[str, int, bool, list[str]]] = []
         self.elements = 0
         self.marked: set[int] = set()  # elements that look like something else than the article
         self.articles: set[int] = set()
@@ -90,9 +95,16 @@ class _Page(HTMLParser):
                     break
         if tag in VOID_TAGS:
             return
+        dropped, marked = self._dropped(tag, attrs), self._marked(tag, attrs)
+        # Unclosed tags would otherwise pile up: the same formatting again changes nothing.
+        same = next((x for x in reversed(self.open) if x[0] == tag), None)
+        again = same is not None and tag in INLINE_TAGS and not marked
+        if (again or len(self.open) >= MAX_DEPTH) and (not dropped or self.open[-1][2]):
+            if same is not None:
+                same[3].append(tag)
+            return
         self.elements += 1
-        self.open.append((tag, self.elements, self._dropped(tag, attrs)))
-        marked = self._marked(tag, attrs)
+        self.open.append((tag, self.elements, dropped, []))
         if marked and tag not in ("html", "body", "article", "main"):
             self.marked.add(self.elements)
         if tag in ARTICLE_TAGS and not marked:
@@ -105,12 +117,14 @@ class _Page(HTMLParser):
         return hidden and tag not in ("html", "body", "article", "main")
 
     def _marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        inside = any(name in ARTICLE_TAGS for name, _, _ in self.open[:-1])
+        inside = any(x[0] in ARTICLE_TAGS for x in self.open)
+        if inside and tag in INLINE_TAGS:
+            return False  # such as a comment in a code sample
         if tag == "form" or tag == "header" and not inside:
             return True
         for name, value in attrs:
-            # Headings, and sections of an article, have ids made from their titles.
-            if name == "id" and (tag in HEADINGS or tag == "section" and inside):
+            # Headings and terms, and sections of an article, have ids made from their titles.
+            if name == "id" and (tag in HEADINGS or tag in INLINE_TAGS or tag == "dt" or inside and tag != "div"):
                 continue
             if name in ("class", "id", "role") and value:
                 for mark in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower().split():
@@ -147,7 +161,10 @@ class _Page(HTMLParser):
             self._border()
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
-                del self.open[i:]
+                if self.open[i][3]:
+                    self.open[i][3].pop()
+                else:
+                    del self.open[i:]
                 break
             if tag in INLINE_TAGS and self.open[i][0] not in INLINE_TAGS:
                 break

@@ -147,6 +147,61 @@ promote products derived from this software without specific prior written permi
 """
         + _BSD_WARRANTY,
     ),
+    (
+        "Zlib",
+        """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter
+it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original
+software.
+3. This notice may not be removed or altered from any source distribution.
+""",
+    ),
+    (
+        "BSL-1.0",
+        """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute,
+and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the
+Software is furnished to do so, all subject to the following:
+
+The copyright notices in the Software and this entire statement, including the above license grant, this restriction
+and the following disclaimer, must be included in all copies of the Software, in whole or in part, and all derivative
+works of the Software, unless such copies or derivative works are solely in the form of machine-executable object code
+generated by a source language processor.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE, TITLE AND NON-INFRINGEMENT. IN NO EVENT SHALL THE
+COPYRIGHT HOLDERS OR ANYONE DISTRIBUTING THE SOFTWARE BE LIABLE FOR ANY DAMAGES OR OTHER LIABILITY, WHETHER IN
+CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+THE SOFTWARE.
+""",
+    ),
+    (
+        "Unlicense",
+        """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to
+the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity
+of all present and future rights to this software under copyright law.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+
+For more information, please refer to <http://unlicense.org>
+""",
+    ),
 ]
 # Titles that these texts usually have.
 TITLES = {
@@ -155,7 +210,15 @@ TITLES = {
     "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "BSD 0-Clause License"],
     "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
     "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "Zlib": ["zlib License", "The zlib License", "The zlib/libpng License"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    "Unlicense": ["The Unlicense"],
 }
+# What follows the word copyright where a line of a licence's own sentences begins with it.
+_SENTENCES = (
+    "and|are|disclaimers?|doctrines?|holders?|if|interests?|laws?|licenses?|notices?|of|on|or|owners?|ownership|"
+    "permissions?|resulting|statements?|the (?:library|program|software)|treaty"
+)
 # The files in license_texts, and how many lines with text their titles take.
 TITLE_LINES = {
     "Apache-2.0": 3,
@@ -177,9 +240,8 @@ _TERMS_END = "END OF TERMS AND CONDITIONS"
 
 def canonical(text: Column) -> Column:
     """The canonical form; lines stay apart."""
-    plain = F.regexp_replace(
-        F.lower(text), r"(?m)^[ \t/#*;-]*(?:copyright|\(c\)|©)[ \t]*(?:\(c\)|©|[0-9]{4}|by )[^\n]*$|\bhttps(?=:)", ""
-    )
+    owned = rf"(?:copyright|\(c\)|©)[ \t]*(?:\(c\)|©|[0-9]{{4}})|copyright[ \t]+(?!(?:{_SENTENCES})\b)[^ \t\n]"
+    plain = F.regexp_replace(F.lower(text), rf"(?m)^[ \t/#*;-]*(?:{owned})[^\n]*$|\bhttps(?=:)", "")
     plain = F.concat(F.lit(" "), F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " "), F.lit(" "))
     return reduce(lambda t, pair: F.replace(t, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), plain)
 
@@ -194,7 +256,7 @@ def _forms() -> Iterator[tuple[str, str]]:
     """(license_id, text) for the forms in which whole licences are found: with and without a title, a line that
     reserves all rights, and instructions after the terms."""
     for name, text in KNOWN_TEXTS:
-        bodies = [text, re.sub(r"(?m)^[0-9]\. ", "", text)]
+        bodies = {text, re.sub(r"(?m)^[0-9]\. ", "", text), text.replace("http:", "https:")}
         for title in ["", *TITLES[name]]:
             for reserved in ("", "All rights reserved."):
                 yield from ((name, f"{title}\n{reserved}\n{body}") for body in bodies)

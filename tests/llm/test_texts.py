@@ -211,6 +211,16 @@ def test_licenses(spark):
     assert found == {0: ("MIT", ["MIT"]), 1: (None, ["MIT"]), 2: (None, []), 3: (None, [])}
 
 
+def test_copyright_lines_dont_matter(spark):
+    bodies = dict(licenses.KNOWN_TEXTS)
+    owners = ["The Example Authors.", "Example, Inc. and other contributors.", "<YEAR> <COPYRIGHT HOLDER>", "by Someone", "© 2020 X"]
+    texts = {f"MIT License\n\nCopyright {owner}\n\n{bodies['MIT']}": "MIT" for owner in owners}
+    texts |= {f"Copyright (c) 2001 Some One\n\n{bodies[name]}": name for name in ("Zlib", "BSL-1.0", "Unlicense")}
+    texts |= {bodies["BSD-2-Clause"].replace(" copyright", "\ncopyright"): "BSD-2-Clause"}
+    rows = licenses.find_licenses(documents(spark, list(texts)), licenses.known_licenses(spark)).collect()
+    assert {r.doc_id: r.license_id for r in rows} == dict(enumerate(texts.values()))
+
+
 def test_context_tree_is_a_distribution_and_learns(spark, odd_texts):
     rng = random.Random(6)
     rows = language_model.score_texts(documents(spark, odd_texts + [prose(rng, 60) for _ in range(60)])).collect()
