@@ -41,10 +41,10 @@ from clinicflow.llm.batches import map_slices, slices, staged, temporary_tables,
 DEPTH = 5
 # Contexts with the same last bytes, so many, are handled in one place; and about how many contexts at a time.
 SHARED = 3
-TREE_CONTEXTS = 400_000
+TREE_CONTEXTS = 200_000
 # Text in a block of documents, and words in a block of the vocabulary.
 BLOCK_BYTES = 24_000_000
-BLOCK_WORDS = 250_000
+BLOCK_WORDS = 150_000
 # Text that is numbered and scored together; bounds the memory of the arrays. A longer text is handled alone.
 PASS_BYTES = 2_000_000
 END = b"\n"
