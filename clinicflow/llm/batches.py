@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clinicflow.session import work_dir
@@ -26,6 +26,11 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def drop_shuffles(spark: SparkSession) -> None:
+    """Spark removes the shuffle files of finished steps once their plans are collected as garbage: do so now."""
+    spark.sparkContext._jvm.System.gc()
+
+
 @contextmanager
 def temporary_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Like `staged`, for tables that only the block needs: their files go when it ends."""
@@ -43,8 +48,7 @@ def temporary_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
         for spark, path in written:
             hadoop_delete(spark, path)
         if written:
-            # Spark removes the shuffle files of finished steps once their plans are collected as garbage.
-            written[0][0].sparkContext._jvm.System.gc()
+            drop_shuffles(written[0][0])
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:

@@ -27,6 +27,7 @@ import math
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinicflow.llm.batches import map_slices, slices, staged, temporary_tables, text_bytes
+from clinicflow.llm.batches import drop_shuffles, map_slices, slices, staged, temporary_tables, text_bytes
 
 DEPTH = 5
 # Contexts with the same last bytes, so many, are handled in one place; and about how many contexts at a time.
 SHARED = 3
 TREE_CONTEXTS = 200_000
+# Blocks get their words' chances in so many turns, as these are the most rows that move at once.
+TURNS = 4
 # Text in a block of documents, and words in a block of the vocabulary.
 BLOCK_BYTES = 24_000_000
 BLOCK_WORDS = 150_000
@@ -445,7 +448,6 @@ def _scored(rows: DataFrame, keep: Keep) -> DataFrame:
     smooth = total + 0.1 * (distinct + 1)
     with temporary_tables() as only_here:
         scored = keep(word_scores(vocabulary, only_here), "word_scores")
-    known = words.select("block", "place", "joint", "token").join(scored, ["joint", "token"]).drop("joint", "token")
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
         order = np.argsort(values.column("place").to_numpy())
@@ -492,4 +494,16 @@ def _scored(rows: DataFrame, keep: Keep) -> DataFrame:
     fields = "held_out: boolean, n_tokens: bigint, n_known: bigint, train_tokens: bigint, base_score: double, score: double, bits_per_byte: double"
     schema = T.StructType([rows.schema["key"], *T._parse_datatype_string(fields).fields])
     runs = blocks.filter(F.col("run").isNotNull()).select(F.col("block").alias("owner"), F.col("place").isNull().alias("texts"), "run")
-    return runs.groupBy("owner").cogroup(known.groupBy("block")).applyInArrow(score, schema)
+
+    def turn(i: int) -> DataFrame:
+        def mine(block: str) -> Column:
+            return F.pmod(F.shiftright(block, 32) + F.col(block).bitwiseAND(2**32 - 1), F.lit(TURNS)) == i
+
+        values = words.filter(mine("block")).select("block", "place", "joint", "token").join(scored, ["joint", "token"])
+        values = values.select("block", "place", "n", "log10_p")
+        found = runs.filter(mine("owner")).groupBy("owner").cogroup(values.groupBy("block")).applyInArrow(score, schema)
+        found = keep(found, "scored_texts")
+        drop_shuffles(found.sparkSession)
+        return found
+
+    return reduce(DataFrame.unionByName, map(turn, range(TURNS)))
