@@ -7,8 +7,9 @@ needed. Pieces don't cross the start of a word, so a text's lattice is a chain o
 pass runs once over the distinct words of many texts; it also tells how much each word's second best choice loses.
 So the n best segmentations of a whole text need the backward search in only the n - 1 words that lose least.
 
-The model file's scores are used as they stand. Characters that no piece holds cost more than any piece and are
-written as byte pieces. Null texts count as empty; an empty text has no pieces.
+A unigram model's scores are log-probabilities and are used as they stand. A byte-pair model holds only the order in
+which its pieces were merged; as frequent pieces are merged first, that order gives their log-probabilities by Zipf's
+law (see `log_probabilities`). Characters that no piece holds cost more than any piece and are written as byte pieces. Null texts count as empty; an empty text has no pieces.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 import re
 from functools import cache
 from heapq import heappop, heappush, nsmallest
-from math import inf
+from math import inf, log
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,25 @@ SPACE = "▁"
 UNKNOWN_COST = 10.0
 # Longer words take the pass over one word.
 LONG_WORD = 60
+# The shift of Zipf's law: among the first pieces, the frequency falls more slowly than with the rank.
+RANK_SHIFT = 1000.0
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 Segmentation = tuple[float, tuple[int, ...]]
 
 
+def log_probabilities(scores: dict[str, float]) -> dict[str, float]:
+    """The pieces' log-probabilities from the scores of a model file.
+
+    Whole numbers that are never above zero are merge ranks: the frequency of the piece of rank r is taken to be in
+    proportion to 1 / (r + RANK_SHIFT). All scores become multiples of 2^-20, so that sums don't depend on the order of pieces.
+    """
+    if all(score <= 0 and score == int(score) for score in scores.values()):
+        total = log(sum(1 / (RANK_SHIFT - score) for score in scores.values()) or 1)
+        scores = {piece: -log(RANK_SHIFT - score) - total for piece, score in scores.items()}
+    return {piece: round(score * 2**20) / 2**20 for piece, score in scores.items()}
+
+
 class PieceModel:
     """The pieces and scores of a SentencePiece model file."""
 
@@ -48,7 +63,7 @@ class PieceModel:
         special = {i for i in ids if model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i)}
         self.texts = {i: model.id_to_piece(i) for i in ids if i not in special}
         self.ids = {piece: (i,) for i, piece in self.texts.items()}
-        self.scores = {piece: model.get_score(i) for i, piece in self.texts.items()}
+        self.scores = log_probabilities({piece: model.get_score(i) for i, piece in self.texts.items()})
         self.unknown = min(self.scores.values(), default=0.0) - UNKNOWN_COST
         self.unknown_id = model.unk_id()
         self.longest = max(map(len, self.scores), default=1)
