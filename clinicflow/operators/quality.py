@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from clinicflow.sources.schemas import (
     ALLOWED_GENDERS,
     DECIMAL_BOUNDS,
+    DECLARED_COLUMNS,
     MAX_LENGTHS,
     NOT_NULL_COLUMNS,
     PRIMARY_KEYS,
@@ -304,3 +305,48 @@ def rule_catalog() -> list[tuple[str, str, str]]:
 VALIDATE_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
     [CHECK_PRIMARY_KEY_SQL, CHECK_NOT_NULL_SQL, CHECK_ALLOWED_VALUES_SQL.strip(), CHECK_TYPE_BOUNDS_SQL]
 )
+
+
+def profile_source_tables(s: Sources) -> DataFrame:
+    """Every column's rows, NULLs, distinct values, smallest and largest value; one row per table and column.
+
+    Values are compared by their type and shown as text. Each table is read once, and its values are counted before
+    the shuffle, so that a column of few values moves few rows.
+    """
+
+    def shown(value: Column, kind: str) -> Column:
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss") if kind.startswith("timestamp") else value.cast("string")
+
+    def profile(table: str, rows: DataFrame) -> DataFrame:
+        found = [F.count(F.lit(1)).alias("rows")]
+        for c in rows.columns:
+            found += [F.count(c).alias(f"{c}_n"), F.count_distinct(c).alias(f"{c}_distinct")]
+            found += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
+        columns = [
+            F.struct(
+                F.lit(table).alias("TableName"),
+                F.lit(c).alias("ColumnName"),
+                F.col("rows").alias("RowCount"),
+                (F.col("rows") - F.col(f"{c}_n")).alias("NullCount"),
+                F.col(f"{c}_distinct").alias("DistinctCount"),
+                shown(F.col(f"{c}_min"), kind).alias("MinValue"),
+                shown(F.col(f"{c}_max"), kind).alias("MaxValue"),
+            )
+            for c, kind in rows.dtypes
+        ]
+        return rows.agg(*found).select(F.inline(F.array(*columns)))
+
+    return _union([profile(t, rows) for t, rows in s.items()])
+
+
+def _as_text(column: str, kind: str) -> str:
+    return f"strftime({column}, '%Y-%m-%d %H:%M:%S')" if kind.startswith("timestamp") else f"{column}::VARCHAR"
+
+
+PROFILE_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS TableName, '{c.lower()}' AS ColumnName, count(*) AS RowCount, count(*) - count({c}) AS NullCount, "
+    f"count(DISTINCT {c}) AS DistinctCount, {_as_text(f'min({c})', kind)} AS MinValue, {_as_text(f'max({c})', kind)} AS MaxValue "
+    f"FROM {t}"
+    for t, columns in DECLARED_COLUMNS.items()
+    for c, kind in columns
+)

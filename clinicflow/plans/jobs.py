@@ -26,9 +26,12 @@ from clinicflow.sources.sinks import (
     csv_sink,
     ensure_database,
     hadoop_delete,
+    is_complete,
     jdbc_sink,
     manifest,
+    replace_rows,
     snapshot_sink,
+    stored_rows,
     table_sink,
 )
 from clinicflow.sources.tables import Sources, conform, jdbc_key_bounds, jdbc_scan, read_sources, read_table
@@ -127,11 +130,18 @@ def _build_warehouse(s: Sources, database: str, location: str | None) -> DataFra
 
 
 def refresh_warehouse(spark: SparkSession, snapshot_root: str, database: str, suffix: str = "") -> DataFrame:
-    """Bring the twelve stored datasets in line with the snapshot and report how many rows each gained and lost.
+    """Bring the twelve stored datasets in line with the snapshot, as `refresh_datasets` does."""
+    return refresh_datasets(read_sources(spark, snapshot_root, suffix), database)
+
+
+def refresh_datasets(sources: Sources, database: str) -> DataFrame:
+    """Bring the twelve stored datasets in line with the sources and report how many rows each gained and lost.
 
     A dataset is computed once, into a staging folder, and compared with the stored one as a bag of rows; a changed
     row counts as lost and gained. Only datasets that differ are written, so a repeated refresh writes nothing.
+    A refresh that was stopped is completed by the next one.
     """
+    spark = sources.patients.sparkSession
 
     def refresh(s: Sources, name: str) -> tuple[str, int, int, int]:
         target = f"`{database}`.`{name}`"
@@ -147,12 +157,12 @@ def refresh_warehouse(spark: SparkSession, snapshot_root: str, database: str, su
                 F.coalesce(F.sum(F.greatest(-F.col("_surplus"), F.lit(0))), F.lit(0)),
             ).first()
             if added or removed:
-                table_sink(wanted, target, name)
+                wanted.write.insertInto(target, overwrite=True)
             return name, wanted.count(), added, removed
         finally:
             hadoop_delete(spark, staging)
 
-    with distinct_billing(read_sources(spark, snapshot_root, suffix)) as s:
+    with distinct_billing(sources) as s:
         rows = write_together(spark, lambda name: refresh(s, name), curated.WAREHOUSE_DATASETS)
     return spark.createDataFrame(rows, "Dataset string, RowCount bigint, RowsAdded bigint, RowsRemoved bigint")
 
@@ -381,17 +391,21 @@ def snapshot_partitioned_by_month(billing: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
 
-def deduplicate_billing_snapshot(spark: SparkSession, snapshot_root: str, run_id: str) -> DataFrame:
+def deduplicate_billing_snapshot(spark: SparkSession, snapshot_root: str) -> DataFrame:
     """Replace the snapshot's billing folder with its distinct rows and return them.
 
-    Distinct rows are staged under a run-specific folder first (a job cannot overwrite the folder it
-    reads), then written over `billing`; the staging folder this run made is removed afterwards.
+    Distinct rows are staged beside it first (a job cannot overwrite the folder it reads), then written over
+    `billing`. If that write was stopped, the folder lacks Spark's mark of success, and the next run goes on from the
+    staged rows.
     """
     root = snapshot_root.rstrip("/")
-    staging = f"{root}/_staging_billing_{run_id}"
-    read_table(spark, root, "billing", suffix="").distinct().write.mode("overwrite").parquet(staging)
-    spark.read.schema(raw_schema("billing")).parquet(staging).write.mode("overwrite").parquet(f"{root}/billing")
-    hadoop_delete(spark, staging)
+    target, staging = f"{root}/billing", f"{root}/_staging_billing"
+    resumed = is_complete(spark, staging) and not is_complete(spark, target)
+    if not resumed:
+        read_table(spark, root, "billing", suffix="").distinct().write.mode("overwrite").parquet(staging)
+    spark.read.schema(raw_schema("billing")).parquet(staging).write.mode("overwrite").parquet(target)
+    if not resumed:
+        hadoop_delete(spark, staging)
     return read_table(spark, root, "billing", suffix="")
 
 
@@ -407,17 +421,12 @@ def merge_by_key(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(batch.select(*stored.columns))
 
 
-def upsert_table(spark: SparkSession, target: str, batch: DataFrame, key: str, run_id: str) -> DataFrame:
+def upsert_table(spark: SparkSession, target: str, batch: DataFrame, key: str) -> DataFrame:
     """Merge `batch` into catalog table `target` by `key`: matching keys take the batch row, new keys
-    are inserted, other rows stay. Merging the same batch again changes nothing.
-
-    The merged rows are staged as a run-specific table (a table cannot be overwritten while it is read),
-    then written over the target; the staging table is dropped.
+    are inserted, other rows stay. Merging the same batch again changes nothing, and completes a merge
+    that was stopped.
     """
-    staging = f"{target}_merge_{run_id}"
-    merge_by_key(spark.table(target), batch, key).write.mode("overwrite").format("parquet").saveAsTable(staging)
-    spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(target)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    replace_rows(target, merge_by_key(stored_rows(spark, target), batch, key))
     return spark.table(target)
 
 

@@ -215,6 +215,10 @@ def check_not_null(spark, root):
     return quality.check_not_null(_s(spark, root))
 
 
+def profile_source_tables(spark, root):
+    return quality.profile_source_tables(_s(spark, root))
+
+
 def check_allowed_values(spark, root):
     return quality.check_allowed_values(_s(spark, root))
 

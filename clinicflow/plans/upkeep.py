@@ -1,8 +1,9 @@
 """Jobs that keep the clinic's tables in order: merged registrations, an archive, a copy for research.
 
-Each job reads its sources, leaves them as they are and writes whole tables to the folders it is given, replacing what
-stands there. A job that was stopped can so be run again: no row is lost or stored twice. The folders must not be those
-that the sources are read from; callers move on to the new tables once the job has returned.
+All jobs but `erase_patients` leave their sources as they are and write whole tables to the folders they are given,
+replacing what stands there. A job that was stopped can so be run again: no row is lost or stored twice. The folders must
+not be those that the sources are read from; callers move on to the new tables once the job has returned.
+`erase_patients` changes the stored tables themselves, and can be run again as well.
 """
 
 from __future__ import annotations
@@ -10,15 +11,15 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.operators.patients import duplicate_patient_candidates
-from clinicflow.plans.jobs import write_together
+from clinicflow.plans.jobs import refresh_datasets, write_together
 from clinicflow.session import work_dir
 from clinicflow.sources.schemas import TABLES
-from clinicflow.sources.sinks import hadoop_delete, snapshot_sink
-from clinicflow.sources.tables import Sources, conform, read_table
+from clinicflow.sources.sinks import hadoop_delete, pending_rows, replace_rows, snapshot_sink, stored_rows
+from clinicflow.sources.tables import Sources, conform, read_table, sources_from
 
 # The tables whose rows name a patient, and the column that dates them.
 ACTIVITY = {
@@ -202,3 +203,63 @@ def deidentified_extract(s: Sources, root: str, secret: str) -> DataFrame:
             "Specialty",
         )
     )
+
+
+# Tables that hold rows of patients, in the order of their erasure: those that are found through others come first, so
+# that a stopped erasure finds the rest when it is run again.
+ERASED_IN_ORDER = ("treatments", "billing", "prescriptions", "medical_history", "appointments", "patients")
+
+
+def erase_patients(spark: SparkSession, database: str, requests: DataFrame) -> DataFrame:
+    """Erase the patients that `requests` names (patientid) from a database's eight tables and twelve datasets.
+
+    Their records go, with their visits, the treatments of these visits, their prescriptions and diagnoses. Bills stay
+    for the accounts, without the patient and the visit. Then the stored datasets are brought in line. Running the job
+    again with the same requests completes an erasure that was stopped, and else changes nothing.
+
+    Returns each stored table's rows and how many of its former rows are gone; a changed row counts as gone. Files of
+    earlier snapshots and exports aren't touched.
+    """
+    staging = work_dir(spark, "erase_patients")
+    names = {t: f"`{database}`.`{t}`" for t in TABLES}
+    requests.select(F.col("patientid").cast("bigint")).dropna().distinct().write.parquet(f"{staging}/patients")
+    people = spark.read.schema("patientid bigint").parquet(f"{staging}/patients")
+    visits = stored_rows(spark, names["appointments"]).join(people, "patientid", "left_semi")
+    visits.select("appointmentid").dropna().distinct().write.parquet(f"{staging}/visits")
+    visits = spark.read.schema("appointmentid bigint").parquet(f"{staging}/visits")
+
+    def without_names(bills: DataFrame) -> DataFrame:
+        for ids in (people, visits):
+            (key,) = ids.columns
+            gone = ids.select(F.col(key).alias("gone"))
+            bills = bills.join(gone, bills[key] == gone["gone"], "left")
+            bills = bills.withColumn(key, F.when(F.col("gone").isNull(), F.col(key))).drop("gone")
+        return bills
+
+    def erase(table: str) -> tuple[str, int, int]:
+        old = stored_rows(spark, names[table])
+        rows = old.count()
+        if table not in ERASED_IN_ORDER:
+            return table, rows, 0
+        if table == "billing":
+            named = old.join(people, "patientid", "left_semi").unionByName(
+                old.join(people, "patientid", "left_anti").join(visits, "appointmentid", "left_semi").select(old.columns)
+            )
+            # A changed bill that equals another former bill takes that one's place.
+            removed = named.exceptAll(without_names(named)).count()
+            new = without_names(old)
+        else:
+            new = old.join(*((visits, "appointmentid") if table == "treatments" else (people, "patientid")), "left_anti")
+            removed = rows - new.count()
+        if removed or pending_rows(spark, names[table]):
+            replace_rows(names[table], new)
+        return table, rows if table == "billing" else rows - removed, removed
+
+    try:
+        counts = [erase(t) for t in [*ERASED_IN_ORDER, *sorted(set(TABLES) - set(ERASED_IN_ORDER))]]
+    finally:
+        hadoop_delete(spark, staging)
+    changed = refresh_datasets(sources_from({t: spark.table(names[t]) for t in TABLES}), database)
+    return spark.createDataFrame(counts, "TableName string, RowCount bigint, RowsRemoved bigint").unionByName(
+        changed.select(F.col("Dataset").alias("TableName"), "RowCount", "RowsRemoved")
+    )

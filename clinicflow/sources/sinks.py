@@ -123,6 +123,37 @@ def table_sink(df: DataFrame, name: str, dataset: str | None = None, partition_b
     return WriteResult(dataset or name, WRITTEN, df.sparkSession.table(name).count())
 
 
+# The table property that names the complete new rows of a table while they are being written over the old ones.
+PENDING = "clinicflow.pending_rows"
+
+
+def pending_rows(spark: SparkSession, name: str) -> str | None:
+    """The folder with the new rows of a catalog table on which a `replace_rows` was stopped half-way."""
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(PENDING)
+
+
+def stored_rows(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of a catalog table, also if a `replace_rows` on it was stopped half-way."""
+    path = pending_rows(spark, name)
+    return spark.read.schema(spark.table(name).schema).parquet(path) if path else spark.table(name)
+
+
+def replace_rows(name: str, rows: DataFrame) -> None:
+    """Replace the rows of the catalog table `name`; `rows` may be made from its `stored_rows`.
+
+    The new rows are first written in full to the shared work folder. While they overwrite the table, a property of
+    the table names that folder. So a stop at any time leaves either the old or the new rows for `stored_rows` to find.
+    """
+    spark = rows.sparkSession
+    staging = work_dir(spark, "replace_rows")
+    columns = spark.table(name).columns
+    rows.select(columns).write.parquet(staging)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{PENDING}' = '{staging}')")
+    spark.read.schema(rows.select(columns).schema).parquet(staging).write.insertInto(name, overwrite=True)
+    spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES ('{PENDING}')")
+    hadoop_delete(spark, staging)
+
+
 def jdbc_sink(
     df: DataFrame,
     url: str,
@@ -175,6 +206,12 @@ def preview(df: DataFrame, order: list, n: int = 20) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds the mark that Spark leaves once a write has ended well."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+
+
 def hadoop_delete(spark: SparkSession, path: str) -> None:
     """Remove a folder this job created earlier in the same run (a staging copy)."""
     jvm = spark.sparkContext._jvm

@@ -148,8 +148,8 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark, scratch):
     s = fixture.build(spark)
     s.billing.filter("billingid <= 403").write.format("parquet").saveAsTable(target)
     batch = s.billing.filter("billingid >= 402").withColumn("amount", -F.col("amount"))
-    once = rows_of_spark(jobs.upsert_table(spark, target, batch, "billingid", "a"))
-    twice = rows_of_spark(jobs.upsert_table(spark, target, batch, "billingid", "b"))
+    once = rows_of_spark(jobs.upsert_table(spark, target, batch, "billingid"))
+    twice = rows_of_spark(jobs.upsert_table(spark, target, batch, "billingid"))
     assert_same_bag(once, twice)
     amounts = {r[0]: r[3] for r in once}
     assert amounts == {401.0: 100.0, 402.0: -100.01, 403.0: -800.0, 404.0: -600.0, 405.0: -400.0}
@@ -169,7 +169,7 @@ def test_month_partitions_prune(spark, scratch):
 def test_deduplicate_billing_snapshot(spark, scratch):
     s = fixture.build(spark, billing=fixture.ROWS["billing"] + fixture.ROWS["billing"][:2])
     s.billing.write.parquet(f"{scratch}/billing")
-    out = jobs.deduplicate_billing_snapshot(spark, scratch, "t1")
+    out = jobs.deduplicate_billing_snapshot(spark, scratch)
     assert out.count() == 5
     assert spark.read.parquet(f"{scratch}/billing").count() == 5
 

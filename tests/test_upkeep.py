@@ -10,10 +10,11 @@ import uuid
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import fixture
-from clinicflow.plans import jobs, upkeep
+from clinicflow.plans import jobs, sql_views, upkeep
 from clinicflow.sources.schemas import TABLES
 from clinicflow.sources.tables import read_table
 from conftest import assert_same_bag, rows_of_spark
@@ -102,3 +103,83 @@ def test_merge_by_month_leaves_other_months_alone(spark):
         assert sorted(map(tuple, merged.collect())) == [(0, 0, days[0]), (1, 10, days[2]), (2, 2, days[2]), (3, 3, None), (9, 90, days[2])]
     after = files()
     assert (after[0], after[3]) == (before[0], before[3]) and after[2] != before[2]
+
+
+def stored_clinic(spark):
+    """The small tables and the warehouse made from them, in a database of their own."""
+    database = f"clinic_{uuid.uuid4().hex}"
+    s = fixture.build(spark)
+    sql_views.store_tables(s, database)
+    jobs.extract_snapshot(s, folder := tempfile.mkdtemp(prefix="clinicflow-erase-"))
+    jobs.build_warehouse(spark, folder, database)
+    return database
+
+
+def test_erasure_keeps_bills_without_names(spark):
+    database = stored_clinic(spark)
+    before = {t: rows_of_spark(spark.table(f"{database}.{t}")) for t in TABLES}
+    request = spark.createDataFrame([(1,), (1,), (None,), (99,)], "patientid bigint")
+    result = {r.TableName: (r.RowCount, r.RowsRemoved) for r in upkeep.erase_patients(spark, database, request).collect()}
+    assert len(result) == 20
+    visits = {r[0] for r in before["appointments"] if r[1] == 1}
+    bills = [
+        (r[0], None if r[1] == 1 else r[1], None if r[2] in visits else r[2], *r[3:]) for r in before["billing"]
+    ]
+    assert_same_bag(rows_of_spark(spark.table(f"{database}.billing")), bills)
+    assert result["billing"] == (len(bills), sum(a != b for a, b in zip(bills, before["billing"])))
+    for table in ("patients", "appointments", "prescriptions", "medical_history"):
+        key = spark.table(f"{database}.{table}").columns.index("patientid")
+        left = [r for r in before[table] if r[key] != 1]
+        assert_same_bag(rows_of_spark(spark.table(f"{database}.{table}")), left)
+        assert result[table] == (len(left), len(before[table]) - len(left))
+    assert spark.table(f"{database}.total_billed").filter("PatientID = 1").count() == 0
+    again = upkeep.erase_patients(spark, database, request).collect()
+    assert {r.TableName: r.RowCount for r in again} == {t: n for t, (n, _) in result.items()}
+    assert not any(r.RowsRemoved for r in again)
+
+
+def fail_at(monkeypatch, spark, number: int):
+    """The `number`-th overwriting of a table ends after its old rows are gone and before the new ones are there."""
+    insert, writes = DataFrameWriter.insertInto, []
+
+    def failing(self, name, overwrite=None):
+        writes.append(name)
+        if len(writes) < number:
+            return insert(self, name, overwrite=overwrite)
+        insert(spark.createDataFrame([], spark.table(name).schema).write, name, overwrite=True)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", failing)
+
+
+def test_stopped_erasure_is_completed(spark, monkeypatch):
+    request = spark.createDataFrame([(1,)], "patientid bigint")
+    whole, database = stored_clinic(spark), stored_clinic(spark)
+    upkeep.erase_patients(spark, whole, request)
+    # Each run completes the table at which the one before was stopped, and is stopped at the next but one.
+    for _ in range(3):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+            fail_at(patch, spark, 3)
+            upkeep.erase_patients(spark, database, request)
+    upkeep.erase_patients(spark, database, request)
+    for table in [*TABLES, "total_billed", "appointments_count"]:
+        assert_same_bag(rows_of_spark(spark.table(f"{database}.{table}")), rows_of_spark(spark.table(f"{whole}.{table}")))
+
+
+def test_stopped_merge_and_deduplication_lose_no_row(spark, scratch, monkeypatch):
+    bills = fixture.build(spark).billing
+    target = f"merged_{uuid.uuid4().hex}"
+    bills.write.format("parquet").saveAsTable(target)
+    batch = bills.filter("billingid >= 404").withColumn("amount", -F.col("amount"))
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        fail_at(patch, spark, 1)
+        jobs.upsert_table(spark, target, batch, "billingid")
+    assert spark.table(target).count() == 0
+    merged = rows_of_spark(jobs.upsert_table(spark, target, batch, "billingid"))
+    assert_same_bag(merged, rows_of_spark(jobs.merge_by_key(bills, batch, "billingid")))
+
+    # De-duplication stopped after the staged rows were complete and part of the folder was written.
+    bills.write.parquet(f"{scratch}/_staging_billing")
+    bills.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/billing")
+    assert_same_bag(rows_of_spark(jobs.deduplicate_billing_snapshot(spark, scratch)), rows_of_spark(bills))
