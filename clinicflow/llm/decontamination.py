@@ -11,6 +11,7 @@ An item with a null id still causes hits but isn't named. Rows that repeat an it
 from __future__ import annotations
 
 import math
+import re
 import string
 
 import pyarrow as pa
@@ -257,3 +258,47 @@ def remove_contaminated(
     return frame.filter(~is_contaminated(F.col(f"{mark}.n_words"), hit, min_share)).select(
         *[F.col(f"`{c}`") for c in documents.columns]
     )
+
+
+def cut_contaminated(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    text: str = "text",
+    item_key: str = "item_id",
+    item_text: str = "text",
+    window: int = 13,
+    min_share: float = 0.05,
+) -> DataFrame:
+    """All documents; those that benchmark passages contaminate lose these passages and keep the rest of their text.
+
+    A passage goes from the start of its first word to the end of its last. Texts below the limit, null and empty
+    texts and all other columns stay as they are.
+    """
+    frame, mark = _tracked(documents, benchmark, text, item_key, item_text, window, keep=True)
+    spans = F.col(f"{mark}.spans")
+    frame = frame.withColumn(mark, F.when(is_contaminated(F.col(f"{mark}.n_words"), _n_hit(spans), min_share), spans))
+
+    names = documents.columns
+
+    def prepare():
+        def cut(batch: pa.RecordBatch) -> dict:
+            values = batch.column(text).cast(pa.binary()).to_pylist()
+            left = [
+                _without_words(value, [(s["start"], s["end"]) for s in spans]) if spans else value
+                for value, spans in zip(values, batch.column(mark).to_pylist())
+            ]
+            return {n: pa.array(left, pa.binary()) if n == text else batch.column(n) for n in names}
+
+        return cut
+
+    return map_slices(frame, text, documents.schema, prepare)
+
+
+def _without_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """The text without the words from the first to before the second number of each span, and what is between them."""
+    places = [m.span() for m in re.finditer(rb"\S+", text.translate(_WORD_BYTES))]
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(text[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, text[at:]])
