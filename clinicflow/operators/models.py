@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -156,12 +156,15 @@ def hypertension_risk_model(
     )
 
 
-SEGMENT_FEATURES = ["visits", "log_billed", "conditions", "bills"]
+SEGMENT_COLUMNS = ["visits", "log_billed", "conditions", "bills"]
+# Counts are log-scaled, so that one very busy account doesn't form a segment of its own.
+SEGMENT_FEATURES = ["log_visits", "log_billed", "conditions", "log_bills"]
 
 
 def patient_segments(s: Sources, k: int = 4, seed: int = 11, model_path: str | None = None) -> DataFrame:
-    """Cluster patients into `k` care-utilization segments with k-means on standardized visits, log
-    billed total, distinct conditions and bill count. Returns PatientID, Segment and the features.
+    """Cluster patients into `k` care-utilization segments with k-means on the standardized logarithms of
+    visits, billed total and bills, and on distinct conditions. Returns PatientID, Segment and what they
+    had, the billed total as a logarithm.
     With `model_path` the fitted pipeline is saved there."""
     visits = s.appointments.groupBy(F.col("patientid").alias("v_id")).agg(F.count(F.lit(1)).alias("visits"))
     bills = s.bills().groupBy(F.col("patientid").alias("b_id")).agg(
@@ -188,6 +191,7 @@ def patient_segments(s: Sources, k: int = 4, seed: int = 11, model_path: str | N
     )
     model = Pipeline(
         stages=[
+            SQLTransformer(statement="SELECT *, log1p(visits) AS log_visits, log1p(bills) AS log_bills FROM __THIS__"),
             VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
@@ -195,7 +199,7 @@ def patient_segments(s: Sources, k: int = 4, seed: int = 11, model_path: str | N
     ).fit(rows)
     _keep(model, model_path)
     return model.transform(rows).select(
-        F.col("patientid").alias("PatientID"), F.col("segment").cast("int").alias("Segment"), *SEGMENT_FEATURES
+        F.col("patientid").alias("PatientID"), F.col("segment").cast("int").alias("Segment"), *SEGMENT_COLUMNS
     )
 
 

@@ -159,3 +159,10 @@ def test_forecast_backtest_beats_flat_mean(s):
         .first()
     )
     assert scored.model <= scored.flat * 1.1
+
+
+def test_no_segment_of_one_busy_account(spark, sf01):
+    segments = models.patient_segments(read_sources(spark, sf01))
+    sizes = {r.Segment: r["count"] for r in segments.groupBy("Segment").count().collect()}
+    assert len(sizes) == 4
+    assert min(sizes.values()) >= 0.01 * sum(sizes.values()), sizes
