@@ -7,7 +7,9 @@ going through all million directions. Close vectors share filters; only those th
 exactly, in double precision. The share of close pairs found was measured at over 0.99.
 
 Copies are compared once. Vectors that are null or zero, or that hold null or non-finite components, link with
-nothing, and vectors of different length don't link. Rows that repeat an id count as vectors of their own.
+nothing, and vectors of different length don't link. Copies that
+share an id count as vectors of their own; different vectors should have different ids, as links between two of one id
+aren't counted.
 """
 
 from __future__ import annotations
