@@ -33,16 +33,15 @@ def table_stream(
 ) -> DataFrame:
     """A stream of the rows of `table` from Parquet files arriving in `folder`, in arrival order.
 
-    `file_glob` restricts the files read (e.g. `billing*.parquet` when several tables share a folder);
-    a micro-batch takes all files that wait, unless
-    `max_files_per_trigger` bounds it.
+    `file_glob` picks entries of the folder (e.g. `billing*.parquet` when several tables share it): single files, or
+    tables that are folders of part files. A micro-batch takes all files that wait, unless `max_files_per_trigger`
+    bounds it.
     """
     reader = configure(spark).readStream.schema(raw_schema(table))
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+    # The braces make any name a pattern: a stream takes a plain path for a folder, also where it is a single file.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}" if file_glob else folder)
 
 
 def run_available(query: StreamingQuery) -> None:

@@ -9,7 +9,9 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
+from clinicflow.plans import queries as runs
 from clinicflow.streaming import jobs as streams
 from conftest import assert_same_bag, rows_of_spark
 
@@ -125,3 +127,22 @@ def test_hourly_counts_follow_late_bookings(spark):
     result = streams.stream_hourly_appointments_per_doctor(spark, src, out)
     counts = sorted((r.WindowStart.hour, r.Appointments) for r in result.collect())
     assert counts == [(9, 2), (10, 1)]
+
+
+T0 = dt.datetime(2024, 1, 1, 9, 0)
+
+
+@pytest.mark.parametrize(
+    "query, expected",
+    [
+        (runs.stream_care_episodes, [(7, T0, T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=32), 2)]),
+    ],
+)
+def test_streams_read_tables_stored_as_folders_of_part_files(spark, tmp_path, query, expected):
+    visits = [(1, 7, 11, T0, "a", None), (2, 7, 11, T0 + dt.timedelta(days=2), "b", None)]
+    for table, rows, schema in (("billing", FIRST, BILL_TYPE), ("appointments", visits, VISIT_TYPE)):
+        folder = tmp_path / f"{table}.parquet"
+        folder.mkdir()
+        for i, row in enumerate(rows):
+            drop(folder, f"part-{i}", [row], schema)
+    assert sorted(tuple(r) for r in query(spark, str(tmp_path)).collect()) == expected
