@@ -136,6 +136,7 @@ T0 = dt.datetime(2024, 1, 1, 9, 0)
     "query, expected",
     [
         (runs.stream_care_episodes, [(7, T0, T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=32), 2)]),
+        (runs.stream_daily_revenue, [(dt.date(2024, 3, 1), 2, Decimal("1510.00")), (dt.date(2024, 3, 2), 1, Decimal("20.00"))]),
     ],
 )
 def test_streams_read_tables_stored_as_folders_of_part_files(spark, tmp_path, query, expected):
