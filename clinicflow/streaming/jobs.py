@@ -116,7 +116,7 @@ def stream_high_value_bill_alerts(
         )
     )
     append_to_files(alerts, _result(out), _ckpt(out))
-    return spark.read.parquet(_result(out))
+    return spark.read.schema(alerts.schema).parquet(_result(out))
 
 
 def stream_daily_revenue(spark: SparkSession, folder: str, out: str, file_glob: str | None = None) -> DataFrame:
