@@ -138,6 +138,10 @@ T0 = dt.datetime(2024, 1, 1, 9, 0)
         (runs.stream_care_episodes, [(7, T0, T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=32), 2)]),
         (runs.stream_daily_revenue, [(dt.date(2024, 3, 1), 2, Decimal("1510.00")), (dt.date(2024, 3, 2), 1, Decimal("20.00"))]),
         (runs.stream_high_value_bill_alerts, [(2, 1, 102, Decimal("1500.00"), dt.date(2024, 3, 1))]),
+        (
+            runs.stream_hourly_appointments_per_doctor,
+            [(11, T0, T0 + dt.timedelta(hours=1), 1), (11, T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=2, hours=1), 1)],
+        ),
     ],
 )
 def test_streams_read_tables_stored_as_folders_of_part_files(spark, tmp_path, query, expected):
