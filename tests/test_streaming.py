@@ -142,6 +142,17 @@ T0 = dt.datetime(2024, 1, 1, 9, 0)
             runs.stream_hourly_appointments_per_doctor,
             [(11, T0, T0 + dt.timedelta(hours=1), 1), (11, T0 + dt.timedelta(days=2), T0 + dt.timedelta(days=2, hours=1), 1)],
         ),
+        (
+            runs.stream_weekly_revenue_sliding,
+            [
+                (day, day + dt.timedelta(days=7), count, Decimal(revenue))
+                for day, count, revenue in [
+                    (dt.date(2024, 2, 24), 2, "1510.00"),
+                    *[(dt.date(2024, 2, 25) + dt.timedelta(days=i), 3, "1530.00") for i in range(6)],
+                    (dt.date(2024, 3, 2), 1, "20.00"),
+                ]
+            ],
+        ),
     ],
 )
 def test_streams_read_tables_stored_as_folders_of_part_files(spark, tmp_path, query, expected):
