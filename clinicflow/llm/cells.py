@@ -28,7 +28,9 @@ def links_in_cells(rows: DataFrame, linker: Callable[[], Linker]) -> DataFrame:
     is the number of rows; it returns two arrays of row numbers. It sees each pair of a cell's rows in at
     least one group.
     """
-    sizes = rows.groupBy("cell").count().filter("count > 1").withColumnRenamed("cell", "shared_cell")
+    # `rows` often come from a Python step that makes many of one. Spark takes its output to be as small as its input and
+    # would broadcast it through the driver, so the join's kind is given.
+    sizes = rows.groupBy("cell").count().filter("count > 1").withColumnRenamed("cell", "shared_cell").hint("merge")
     blocks = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     grouped = (
