@@ -7,6 +7,8 @@ again with the same `out` and it resumes: files already processed are skipped, s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -236,13 +238,16 @@ def stream_late_bill_watermark(
     return spark.read.parquet(_result(out))
 
 
-def stage_arrivals(table: DataFrame, date_column: str, folder: str, name: str, period: str = "quarter") -> list[str]:
+def stage_arrivals(
+    table: DataFrame, date_column: str, folder: str, name: str, period: str = "quarter"
+) -> Iterator[str]:
     """Write `table` as one Parquet folder per calendar `period` ("month", "quarter" or "year") of
     `date_column`, oldest first, each in its own job, so a file stream over `<folder>/<name>-*`
     receives the periods in order.
 
-    Returns the folders written. Used to replay a stored table as a stream of arrivals; only the list
-    of period labels (bounded by the calendar) reaches the Spark driver.
+    Yields each folder once it is written, so that a stream can take a period whole before the next one
+    arrives, however many files it has. Used to replay a stored table as a stream of arrivals; only the
+    list of period labels (bounded by the calendar) reaches the Spark driver.
     """
     d = F.col(date_column)
     labels = {
@@ -252,9 +257,7 @@ def stage_arrivals(table: DataFrame, date_column: str, folder: str, name: str, p
     }
     label = labels[period]
     periods = [r[0] for r in table.select(label.alias("p")).distinct().orderBy("p").collect()]
-    written = []
     for p in periods:
         path = f"{folder.rstrip('/')}/{name}-{p}"
         table.filter(label.eqNullSafe(p)).write.mode("overwrite").parquet(path)
-        written.append(path)
-    return written
+        yield path

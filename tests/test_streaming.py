@@ -100,6 +100,12 @@ def test_late_bills_beyond_watermark_are_dropped(spark):
     assert "2024-04-10" not in days
 
 
+def test_each_period_arrives_before_the_next_is_written(spark, tmp_path):
+    rows = spark.createDataFrame([(1, dt.date(2023, 5, 1)), (2, dt.date(2023, 6, 1)), (3, dt.date(2024, 1, 1))], "id int, day date")
+    there = [sorted(os.listdir(tmp_path)) for _ in streams.stage_arrivals(rows, "day", str(tmp_path), "bills", "year")]
+    assert there == [["bills-2023"], ["bills-2023", "bills-2024"]]
+
+
 def test_care_episodes_split_at_thirty_days(spark):
     src, out = tempfile.mkdtemp(), tempfile.mkdtemp()
     t0 = dt.datetime(2024, 1, 1, 9, 0)
