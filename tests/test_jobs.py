@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ import fixture
 from clinicflow.operators import curated, quality
 from clinicflow.plans import jobs
 from clinicflow.sources.schemas import TABLES, canonical_schema, raw_schema
-from clinicflow.sources.sinks import CSV_NULL, csv_sink, read_csv
+from clinicflow.sources.sinks import CSV_NULL, csv_sink, read_csv, snapshot_sink
 from clinicflow.sources.tables import read_sources
 from conftest import assert_same_bag, data_root, rows_of_spark
 
@@ -270,3 +271,9 @@ def test_reports_come_from_the_stored_warehouse_alone(spark, scratch):
         assert_same_bag(rows_of_spark(read_csv(spark, f"{scratch}/reports/{name}", report.schema)), rows_of_spark(report))
     with pytest.raises(ValueError, match="warehouse alone"):
         jobs.export_warehouse_reports(spark, db, f"{scratch}/reports", ["patients_with_multiple_conditions"])
+
+
+def test_tables_are_written_with_zstd(spark, scratch):
+    snapshot_sink(spark.createDataFrame([("a",)], "reason string"), f"{scratch}/visits", "visits")
+    parts = [p.name for p in Path(scratch, "visits").glob("*.parquet")]
+    assert parts and all(p.endswith(".zstd.parquet") for p in parts)
