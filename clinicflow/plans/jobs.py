@@ -14,7 +14,7 @@ from dataclasses import replace
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,6 +134,16 @@ def refresh_warehouse(spark: SparkSession, snapshot_root: str, database: str, su
     return refresh_datasets(read_sources(spark, snapshot_root, suffix), database)
 
 
+def row_digests(columns: list[str]) -> list[Column]:
+    """Two 64-bit digests that together stand for a row, so that rows can be compared without moving them whole.
+
+    A hash passes over NULLs, so which values are NULL is hashed as well.
+    """
+    values = [F.col(f"`{c}`") for c in columns]
+    values += [v.isNull() for v in values]
+    return [F.xxhash64(*values).alias("_digest"), F.xxhash64(F.lit(1), *values).alias("_digest2")]
+
+
 def refresh_datasets(sources: Sources, database: str) -> DataFrame:
     """Bring the twelve stored datasets in line with the sources and report how many rows each gained and lost.
 
@@ -151,7 +161,7 @@ def refresh_datasets(sources: Sources, database: str) -> DataFrame:
         try:
             wanted = spark.read.schema(wanted.schema).parquet(staging)
             both = wanted.withColumn("_side", F.lit(1)).unionByName(spark.table(target).withColumn("_side", F.lit(-1)))
-            surplus = both.groupBy(wanted.columns).agg(F.sum("_side").alias("_surplus"))
+            surplus = both.groupBy(*row_digests(wanted.columns)).agg(F.sum("_side").alias("_surplus"))
             added, removed = surplus.agg(
                 F.coalesce(F.sum(F.greatest("_surplus", F.lit(0))), F.lit(0)),
                 F.coalesce(F.sum(F.greatest(-F.col("_surplus"), F.lit(0))), F.lit(0)),

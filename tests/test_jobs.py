@@ -277,3 +277,10 @@ def test_tables_are_written_with_zstd(spark, scratch):
     snapshot_sink(spark.createDataFrame([("a",)], "reason string"), f"{scratch}/visits", "visits")
     parts = [p.name for p in Path(scratch, "visits").glob("*.parquet")]
     assert parts and all(p.endswith(".zstd.parquet") for p in parts)
+
+
+def test_row_digests_tell_rows_apart(spark):
+    rows = [(None, 5, "a"), (5, None, "a"), (5, 5, "a"), (None, None, "a"), (5, 5, None), (5, 5, "")]
+    table = spark.createDataFrame([*rows, rows[0]], "a long, b long, c string")
+    digests = table.select(*jobs.row_digests(table.columns))
+    assert digests.distinct().count() == len(rows)
