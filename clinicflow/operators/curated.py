@@ -133,8 +133,8 @@ def appointments_with_names(s: Sources) -> DataFrame:
     d = s.doctors.select(F.col("doctorid").alias("d_id"), full_name("firstname", "lastname").alias("DoctorName"))
     return (
         a.select("appointmentid", "patientid", "doctorid", "appointmentdate", "reason")
-        .join(d, F.col("doctorid") == F.col("d_id"))
         .join(p, F.col("patientid") == F.col("p_id"))
+        .join(d, F.col("doctorid") == F.col("d_id"))  # last, so that the visits don't carry this name through a shuffle
         .select(
             F.col("appointmentid").alias("AppointmentID"),
             F.col("patientid").alias("PatientID"),

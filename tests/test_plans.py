@@ -87,3 +87,14 @@ def test_distinct_billing_is_not_shuffled_again(spark, root):
 def test_repeat_visit_windows_are_split_by_day(spark, root):
     plan = plan_of(runs.repeat_visits_within_30_days(spark, root))
     assert "_day" in plan and "Window" in plan
+
+
+def test_visits_are_not_shuffled_with_their_doctors_name(spark, root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # the doctors, not the patients
+    try:
+        plan = plan_of(runs.appointments_with_names(spark, root))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange" in part]
+    assert len(exchanges) == 2
+    assert not any("DoctorName" in part for part in exchanges)
