@@ -135,20 +135,27 @@ def refresh_warehouse(spark: SparkSession, snapshot_root: str, database: str, su
 
 
 def row_digests(columns: list[str]) -> list[Column]:
-    """Two 64-bit digests that together stand for a row, so that rows can be compared without moving them whole.
+    """A few short columns that together stand for a row, so that rows can be compared without moving them whole.
 
-    A hash passes over NULLs, so which values are NULL is hashed as well.
+    They are the first column, by which most datasets tell their rows apart, and a 64-bit digest of all: rows can only be
+    confused if both agree. A hash passes over NULLs, so which values are NULL is hashed as well. Rows of up to two
+    columns are shorter than their digest and stand for themselves.
     """
     values = [F.col(f"`{c}`") for c in columns]
-    values += [v.isNull() for v in values]
-    return [F.xxhash64(*values).alias("_digest"), F.xxhash64(F.lit(1), *values).alias("_digest2")]
+    if len(values) <= 2:
+        return [v.alias(f"_value{i}") for i, v in enumerate(values)]
+    return [values[0].alias("_first"), F.xxhash64(*values, *[v.isNull() for v in values]).alias("_digest")]
+
+
+# Datasets made row by row from one table and at most a small catalog. Making them again costs less than a stored copy.
+ROW_BY_ROW = {"hypertension_patients", "appointments_with_period", "prescriptions_with_medication"}
 
 
 def refresh_datasets(sources: Sources, database: str) -> DataFrame:
     """Bring the twelve stored datasets in line with the sources and report how many rows each gained and lost.
 
-    A dataset is computed once, into a staging folder, and compared with the stored one as a bag of rows; a changed
-    row counts as lost and gained. Only datasets that differ are written, so a repeated refresh writes nothing.
+    A dataset is compared with the stored one as a bag of rows; a changed row counts as lost and gained. Those that take
+    a shuffle to make are computed once, into a staging folder. Only datasets that differ are written, so a repeated refresh writes nothing.
     A refresh that was stopped is completed by the next one.
     """
     spark = sources.patients.sparkSession
@@ -157,9 +164,10 @@ def refresh_datasets(sources: Sources, database: str) -> DataFrame:
         target = f"`{database}`.`{name}`"
         staging = work_dir(spark, f"refresh_{name}")
         wanted = curated.WAREHOUSE_DATASETS[name](s)
-        wanted.write.parquet(staging)
         try:
-            wanted = spark.read.schema(wanted.schema).parquet(staging)
+            if name not in ROW_BY_ROW:
+                wanted.write.parquet(staging)
+                wanted = spark.read.schema(wanted.schema).parquet(staging)
             both = wanted.withColumn("_side", F.lit(1)).unionByName(spark.table(target).withColumn("_side", F.lit(-1)))
             surplus = both.groupBy(*row_digests(wanted.columns)).agg(F.sum("_side").alias("_surplus"))
             added, removed = surplus.agg(
@@ -168,7 +176,7 @@ def refresh_datasets(sources: Sources, database: str) -> DataFrame:
             ).first()
             if added or removed:
                 wanted.write.insertInto(target, overwrite=True)
-            return name, wanted.count(), added, removed
+            return name, spark.table(target).count(), added, removed
         finally:
             hadoop_delete(spark, staging)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import fixture
@@ -284,3 +286,29 @@ def test_row_digests_tell_rows_apart(spark):
     table = spark.createDataFrame([*rows, rows[0]], "a long, b long, c string")
     digests = table.select(*jobs.row_digests(table.columns))
     assert digests.distinct().count() == len(rows)
+
+
+def test_rows_are_compared_by_few_bytes(spark):
+    narrow = spark.createDataFrame([(1, 2), (1, None), (None, 1)], "a long, b long")
+    assert rows_of_spark(narrow.select(*jobs.row_digests(narrow.columns))) == rows_of_spark(narrow)
+    wide = spark.createDataFrame([(1, "a", "b")], "a long, b string, c string")
+    assert [kind for _, kind in wide.select(*jobs.row_digests(wide.columns)).dtypes] == ["bigint", "bigint"]
+    assert wide.select(*jobs.row_digests(wide.columns)).first()[0] == 1
+
+
+def test_refresh_stages_only_datasets_that_take_a_shuffle(spark, scratch, monkeypatch):
+    s = fixture.build(spark)
+    db = f"rf_{uuid.uuid4().hex[:8]}"
+    jobs.extract_snapshot(s, f"{scratch}/snap")
+    jobs.build_warehouse(spark, f"{scratch}/snap", db, f"{scratch}/db")
+    fewer = replace(s, appointments=s.appointments.filter("appointmentid <> 101"))
+    staged, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (staged.append(path), write(self, path, *a, **b))[1])
+    changed = {r.Dataset: r for r in jobs.refresh_datasets(fewer, db).collect()}
+    assert any("refresh_appointments_with_names" in p for p in staged)
+    assert not any(f"refresh_{name}" in p for name in jobs.ROW_BY_ROW for p in staged)
+    assert (changed["appointments_with_period"].RowsAdded, changed["appointments_with_period"].RowsRemoved) == (0, 1)
+    for name, build in curated.WAREHOUSE_DATASETS.items():
+        stored = spark.table(f"{db}.{name}")
+        assert_same_bag(rows_of_spark(stored), rows_of_spark(build(fewer)))
+        assert changed[name].RowCount == stored.count()
