@@ -115,7 +115,8 @@ def billing_analysis_report(s: Sources) -> DataFrame:
     extremes = max_min_billing(s).withColumnRenamed("PatientID", "mm_id")
     with_means = bills.join(means, bills.AppointmentID == F.col("ab_id"))
     bill_counts = joined.groupBy("BillingPatientID").count()
-    return join_per_key(with_means, extremes, "BillingPatientID", "mm_id", bill_counts, ["BillingID"]).select(
+    spread_by = ["AppointmentID", "BillingDate", "Amount"]  # columns of the report, so that no other is shuffled
+    return join_per_key(with_means, extremes, "BillingPatientID", "mm_id", bill_counts, spread_by).select(
         F.col("BillingPatientID").alias("PatientID"),
         "AppointmentID",
         "Amount",

@@ -7,11 +7,13 @@ be rerun after a failure and gives the same outputs; the first failed write rais
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 from functools import reduce
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -109,24 +111,34 @@ def read_snapshot(spark: SparkSession, root: str) -> Sources:
     return read_sources(spark, root, suffix="")
 
 
+# Bills that share a bucket of a stored table, on average.
+BILLS_PER_BUCKET = 200_000
+
+# Datasets stored in buckets by visit, so that reports can group and join them by visit without a shuffle.
+STORED_BY_VISIT = {"billing_with_appointments"}
+
+
+def buckets_for(billing: DataFrame) -> int:
+    """How many buckets to store these bills in."""
+    return max(1, ceil(billing.count() / BILLS_PER_BUCKET))
+
+
 def build_warehouse(
     spark: SparkSession, snapshot_root: str, database: str, location: str | None = None, suffix: str = ""
 ) -> DataFrame:
     """Write the twelve curated datasets as managed tables `<database>.<dataset>`, each replaced in full
     (an empty result too). RowCount is the rows stored. The snapshot holds one folder per table, or
     `<table><suffix>` files."""
-    with distinct_billing(read_sources(spark, snapshot_root, suffix)) as s:
-        return _build_warehouse(s, database, location)
-
-
-def _build_warehouse(s: Sources, database: str, location: str | None) -> DataFrame:
-    spark = s.patients.sparkSession
     ensure_database(spark, database, location)
+    sources = read_sources(spark, snapshot_root, suffix)
+    buckets = buckets_for(sources.billing)
 
-    def write(name: str) -> WriteResult:
-        return table_sink(curated.WAREHOUSE_DATASETS[name](s), f"`{database}`.`{name}`", name)
+    def write(s: Sources, name: str) -> WriteResult:
+        by_visit = (buckets, "AppointmentID") if name in STORED_BY_VISIT else None
+        return table_sink(curated.WAREHOUSE_DATASETS[name](s), f"`{database}`.`{name}`", name, bucket_by=by_visit)
 
-    return manifest(spark, write_together(spark, write, curated.WAREHOUSE_DATASETS))
+    with distinct_billing(sources, database, buckets) as s:
+        return manifest(spark, write_together(spark, lambda name: write(s, name), curated.WAREHOUSE_DATASETS))
 
 
 def refresh_warehouse(spark: SparkSession, snapshot_root: str, database: str, suffix: str = "") -> DataFrame:
@@ -180,7 +192,7 @@ def refresh_datasets(sources: Sources, database: str) -> DataFrame:
         finally:
             hadoop_delete(spark, staging)
 
-    with distinct_billing(sources) as s:
+    with distinct_billing(sources, database) as s:
         rows = write_together(spark, lambda name: refresh(s, name), curated.WAREHOUSE_DATASETS)
     return spark.createDataFrame(rows, "Dataset string, RowCount bigint, RowsAdded bigint, RowsRemoved bigint")
 
@@ -196,19 +208,26 @@ def warehouse_sources(sources: Sources, database: str) -> Sources:
 
 
 @contextmanager
-def distinct_billing(sources: Sources):
+def distinct_billing(sources: Sources, database: str | None = None, buckets: int | None = None):
     """`sources` whose billing is de-duplicated once, for a job that builds many datasets from it.
 
-    The distinct bills are written to a run folder below the shared checkpoint root and read back,
-    so the datasets built inside the block share that one shuffle of the largest table instead of each
-    de-duplicating it again; the folder is removed when the block ends.
+    The distinct bills are stored as a table of `database` (default: the current one) whose files lie in a run folder
+    below the shared checkpoint root; both are removed when the block ends. The table is bucketed by visit: copies of a
+    bill name the same visit, so one shuffle both removes them and saves the datasets that group or join bills by visit
+    a shuffle of their own. Bills without a visit are spread by their id while copies are removed.
     """
     spark = sources.patients.sparkSession
-    staging = work_dir(spark, "distinct_billing")
-    sources.bills().write.mode("overwrite").parquet(staging)
+    run = uuid.uuid4().hex
+    staging = work_dir(spark, "distinct_billing", run)
+    table = f"`{database or spark.catalog.currentDatabase()}`.`distinct_billing_{run}`"
+    buckets = buckets or buckets_for(sources.billing)
+    placed = sources.billing.withColumn("_place", F.coalesce("appointmentid", "billingid")).repartition(buckets, "_place")
+    bills = placed.dropDuplicates(["_place", "billingid"]).drop("_place")
     try:
-        yield replace(sources, billing=spark.read.schema(raw_schema("billing")).parquet(staging), billing_distinct=True)
+        bills.write.format("parquet").bucketBy(buckets, "appointmentid").option("path", staging).saveAsTable(table)
+        yield replace(sources, billing=spark.table(table), billing_distinct=True)
     finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
         hadoop_delete(spark, staging)
 
 

@@ -114,11 +114,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     )
 
 
-def table_sink(df: DataFrame, name: str, dataset: str | None = None, partition_by: list[str] | None = None) -> WriteResult:
-    """Replace a managed catalog table with `df`, also when `df` is empty."""
+def table_sink(
+    df: DataFrame,
+    name: str,
+    dataset: str | None = None,
+    partition_by: list[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
+) -> WriteResult:
+    """Replace a managed catalog table with `df`, also when `df` is empty.
+
+    `bucket_by` is a number of buckets and the column whose values are kept together in them.
+    """
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if bucket_by:
+        writer = writer.bucketBy(*bucket_by)
     writer.saveAsTable(name)
     return WriteResult(dataset or name, WRITTEN, df.sparkSession.table(name).count())
 
