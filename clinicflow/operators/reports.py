@@ -29,7 +29,8 @@ def patient_appointment_summary(s: Sources) -> DataFrame:
 
     The three per-patient facts are joined to each other first (each has one row per patient), then
     the visits join that single per-patient table once. Patients with several matching history records
-    are reduced to one flag row before the join, so a visit never repeats.
+    are reduced to one flag row before the join, so a visit never repeats. Stored visits already lie together by
+    patient, so they are joined where they are.
     """
     flagged = hypertension_patients(s).select("PatientID").distinct().withColumn("flag", F.lit(True))
     visit_counts = appointments_count(s)
@@ -46,7 +47,11 @@ def patient_appointment_summary(s: Sources) -> DataFrame:
         )
     )
     visits = appointments_with_names(s)
-    return join_per_key(visits, per_patient, "PatientID", "pp_id", visit_counts, ["AppointmentID"]).select(
+    if appointments_with_names.__name__ in s.stored:
+        joined = visits.join(per_patient, F.col("PatientID") == F.col("pp_id"))
+    else:
+        joined = join_per_key(visits, per_patient, "PatientID", "pp_id", visit_counts, ["AppointmentID"])
+    return joined.select(
         "AppointmentID",
         "PatientID",
         "PatientName",

@@ -114,8 +114,8 @@ def read_snapshot(spark: SparkSession, root: str) -> Sources:
 # Bills that share a bucket of a stored table, on average.
 BILLS_PER_BUCKET = 200_000
 
-# Datasets stored in buckets by visit, so that reports can group and join them by visit without a shuffle.
-STORED_BY_VISIT = {"billing_with_appointments"}
+# Datasets stored in buckets, and by what, so that reports can group and join them by it without a shuffle.
+STORED_BY = {"billing_with_appointments": "AppointmentID", "appointments_with_names": "PatientID"}
 
 
 def buckets_for(billing: DataFrame) -> int:
@@ -123,6 +123,28 @@ def buckets_for(billing: DataFrame) -> int:
     return max(1, ceil(billing.count() / BILLS_PER_BUCKET))
 
 
+def visit_buckets(spark: SparkSession, buckets: int) -> int:
+    """How many buckets to store visits in by patient: `buckets`, but no fewer than a join makes anyway."""
+    return max(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def stored_buckets(spark: SparkSession, table: str) -> int:
+    """How many buckets a catalog table is stored in; 0 if in none."""
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Num Buckets'").first()
+    return int(found["data_type"]) if found else 0
+
+
+def dataset_to_store(s: Sources, name: str, buckets: int) -> DataFrame:
+    """A curated dataset, its rows dealt over tasks as over the buckets of its table, so that a task writes few files.
+
+    Visits are dealt by patient before they meet their patients, which takes the place of that join's own shuffle.
+    Bills come dealt by visit from `distinct_billing`.
+    """
+    if STORED_BY.get(name) == "PatientID" and buckets:
+        s = replace(s, appointments=s.appointments.repartition(buckets, "patientid"))
+    return curated.WAREHOUSE_DATASETS[name](s)
+
+
 def build_warehouse(
     spark: SparkSession, snapshot_root: str, database: str, location: str | None = None, suffix: str = ""
 ) -> DataFrame:
@@ -134,8 +156,10 @@ def build_warehouse(
     buckets = buckets_for(sources.billing)
 
     def write(s: Sources, name: str) -> WriteResult:
-        by_visit = (buckets, "AppointmentID") if name in STORED_BY_VISIT else None
-        return table_sink(curated.WAREHOUSE_DATASETS[name](s), f"`{database}`.`{name}`", name, bucket_by=by_visit)
+        key = STORED_BY.get(name)
+        n = visit_buckets(spark, buckets) if key == "PatientID" else buckets
+        rows = dataset_to_store(s, name, n)
+        return table_sink(rows, f"`{database}`.`{name}`", name, bucket_by=(n, key) if key else None)
 
     with distinct_billing(sources, database, buckets) as s:
         return manifest(spark, write_together(spark, lambda name: write(s, name), curated.WAREHOUSE_DATASETS))
@@ -175,7 +199,7 @@ def refresh_datasets(sources: Sources, database: str) -> DataFrame:
     def refresh(s: Sources, name: str) -> tuple[str, int, int, int]:
         target = f"`{database}`.`{name}`"
         staging = work_dir(spark, f"refresh_{name}")
-        wanted = curated.WAREHOUSE_DATASETS[name](s)
+        wanted = dataset_to_store(s, name, stored_buckets(spark, target))
         try:
             if name not in ROW_BY_ROW:
                 wanted.write.parquet(staging)
@@ -221,7 +245,8 @@ def distinct_billing(sources: Sources, database: str | None = None, buckets: int
     staging = work_dir(spark, "distinct_billing", run)
     table = f"`{database or spark.catalog.currentDatabase()}`.`distinct_billing_{run}`"
     buckets = buckets or buckets_for(sources.billing)
-    placed = sources.billing.withColumn("_place", F.coalesce("appointmentid", "billingid")).repartition(buckets, "_place")
+    place = F.coalesce("appointmentid", "billingid")
+    placed = sources.billing.repartition(buckets, place).withColumn("_place", place)  # not shuffled, but made after it
     bills = placed.dropDuplicates(["_place", "billingid"]).drop("_place")
     try:
         bills.write.format("parquet").bucketBy(buckets, "appointmentid").option("path", staging).saveAsTable(table)

@@ -1,15 +1,16 @@
 """Sinks: Parquet snapshots, CSV exports, catalog tables, JDBC tables, databases and views.
 
 Every sink replaces its target in full and reports what it wrote, without running the producing plan
-twice: Parquet and table counts come from the written files' footers (no data pages are read), and a
-CSV report is staged as Parquet, counted, then written from there. (Observations would count during the
-write, but an observed session can no longer serialize Spark ML closures, so they are avoided.) An
-empty-input check on a snapshot reads at most one row.
+twice: Parquet and table counts come from the written files' footers (no data pages are read), and the
+rows of a CSV report are counted in its files, or in a staged Parquet copy where it replaces an earlier report.
+(Observations would count during the write, but an observed session can no longer serialize Spark ML closures,
+so they are avoided.) An empty-input check on a snapshot reads at most one row.
 Failures raise: a job never announces success after a failed write.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,13 +82,29 @@ def snapshot_sink(
     return WriteResult(dataset, WRITTEN, _written_rows(df.sparkSession, path, fmt))
 
 
+def _write_csv(df: DataFrame, path: str, header: bool) -> None:
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+
+
 def csv_sink(df: DataFrame, path: str, dataset: str, header: bool = True, skip_empty: bool = True) -> WriteResult:
     """Overwrite a CSV folder; spaces, empty strings and NULL survive a read with `read_csv`.
 
-    The report is computed once, into a staging folder below the shared checkpoint root, and counted from
-    the footers there. An empty report is skipped on that count; others are written from the staged rows.
+    The report is computed once. An earlier one stays until the new one is complete: that is first written to a staging
+    folder below the shared checkpoint root and counted from the footers there. Where `path` is still free, the report
+    is written beside it as CSV, counted in its files and moved there whole. An empty report is skipped on its count.
     """
     spark = df.sparkSession
+    if not path_exists(spark, path):
+        beside = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
+        try:
+            _write_csv(df, beside, header)
+            rows = read_csv(spark, beside, df.schema, header).count()
+            if skip_empty and rows == 0:
+                return WriteResult(dataset, SKIPPED_EMPTY, 0)
+            hadoop_move(spark, beside, path)
+            return WriteResult(dataset, WRITTEN, rows)
+        finally:
+            hadoop_delete(spark, beside)
     staging = work_dir(spark, "csv_staging")
     df.write.parquet(staging)
     try:
@@ -95,7 +112,7 @@ def csv_sink(df: DataFrame, path: str, dataset: str, header: bool = True, skip_e
         rows = kept.count()
         if skip_empty and rows == 0:
             return WriteResult(dataset, SKIPPED_EMPTY, 0)
-        kept.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+        _write_csv(kept, path, header)
         return WriteResult(dataset, WRITTEN, rows)
     finally:
         hadoop_delete(spark, staging)
@@ -219,8 +236,21 @@ def preview(df: DataFrame, order: list, n: int = 20) -> DataFrame:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the folder holds the mark that Spark leaves once a write has ended well."""
-    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(mark)
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def hadoop_move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder this job created a new name on the same file system, one that is still free."""
+    jvm = spark.sparkContext._jvm
+    old, new = (jvm.org.apache.hadoop.fs.Path(p) for p in (source, target))
+    if not old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def hadoop_delete(spark: SparkSession, path: str) -> None:

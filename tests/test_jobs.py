@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import fixture
-from clinicflow.operators import curated, quality
+from clinicflow.operators import curated, quality, reports
 from clinicflow.plans import jobs
 from clinicflow.sources.schemas import TABLES, canonical_schema, raw_schema
 from clinicflow.sources.sinks import CSV_NULL, csv_sink, read_csv, snapshot_sink
@@ -312,3 +312,46 @@ def test_refresh_stages_only_datasets_that_take_a_shuffle(spark, scratch, monkey
         stored = spark.table(f"{db}.{name}")
         assert_same_bag(rows_of_spark(stored), rows_of_spark(build(fewer)))
         assert changed[name].RowCount == stored.count()
+
+
+def written_to(monkeypatch):
+    """The folders that Parquet rows are written to from now on."""
+    paths, parquet = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, path, *a, **k: (paths.append(path), parquet(w, path, *a, **k))[1])
+    return paths
+
+
+def test_a_first_report_is_written_once(spark, scratch, monkeypatch):
+    copies = written_to(monkeypatch)
+    few = spark.range(40).selectExpr("id", "concat('line', chr(10), id) AS t").repartition(3)
+    assert csv_sink(few, f"{scratch}/out", "x") == csv_sink(few, f"{scratch}/plain", "x", header=False)
+    assert not copies
+    for name, header in (("out", True), ("plain", False)):
+        assert_same_bag(rows_of_spark(read_csv(spark, f"{scratch}/{name}", few.schema, header)), rows_of_spark(few))
+    assert csv_sink(few.limit(0), f"{scratch}/none", "x").status == "skipped_empty"
+    assert csv_sink(few.limit(0), f"{scratch}/out", "x").status == "skipped_empty"
+    assert sorted(p.name for p in Path(scratch).iterdir()) == ["out", "plain"]
+    assert csv_sink(few.limit(5), f"{scratch}/out", "x").rows == 5
+    assert read_csv(spark, f"{scratch}/out", few.schema).count() == 5
+
+
+def test_stored_visits_meet_their_patients_without_a_shuffle(spark, capsys):
+    root, database = f"{data_root()}/sf0.001", f"visits_{uuid.uuid4().hex[:8]}"
+    jobs.build_warehouse(spark, root, database, suffix=".parquet")
+    s = read_sources(spark, root)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{database}.appointments_with_names"
+    assert jobs.stored_buckets(spark, table) == buckets
+    assert len(spark.table(table).inputFiles()) <= buckets
+    expected = rows_of_spark(reports.patient_appointment_summary(s))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = reports.patient_appointment_summary(jobs.warehouse_sources(s, database))
+        assert_same_bag(rows_of_spark(report), expected)
+        capsys.readouterr()
+        report.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
+    assert exchanges and not any("PatientName" in part for part in exchanges)
