@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 # Rows of one key that are joined in one place; busier keys are spread.
 ROWS_PER_PART = 1_000_000
 
+# Groups that keys are counted in before they are counted one by one.
+KEY_GROUPS = 4096
+
+
+def in_large_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows among which any key with more than ROWS_PER_PART rows must be, all rows of such a key included.
+
+    Keys are first counted in KEY_GROUPS groups, so that only keys of large groups need a count of their own. `rows`
+    are read twice, which suits stored rows.
+    """
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS).cast("long"))
+    large = rows.groupBy(group.alias("_group")).count().filter(F.col("count") > ROWS_PER_PART).select("_group")
+    return rows.join(F.broadcast(large), group == F.col("_group"), "left_semi")
+
 
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, row_key: str, key: str, counts: DataFrame, spread_by: list[str]

@@ -20,7 +20,7 @@ from clinicflow.operators.curated import (
     treatments_count,
     with_doctor_names,
 )
-from clinicflow.operators.joins import join_per_key
+from clinicflow.operators.joins import in_large_groups, join_per_key
 from clinicflow.sources.tables import Sources
 
 
@@ -119,7 +119,9 @@ def billing_analysis_report(s: Sources) -> DataFrame:
     bills = joined.filter(F.col("BillingPatientID").isNotNull())
     extremes = max_min_billing(s).withColumnRenamed("PatientID", "mm_id")
     with_means = bills.join(means, bills.AppointmentID == F.col("ab_id"))
-    bill_counts = joined.groupBy("BillingPatientID").count()
+    stored = billing_with_appointments.__name__ in s.stored
+    counted = in_large_groups(joined, "BillingPatientID") if stored else joined
+    bill_counts = counted.groupBy("BillingPatientID").count()
     spread_by = ["AppointmentID", "BillingDate", "Amount"]  # columns of the report, so that no other is shuffled
     return join_per_key(with_means, extremes, "BillingPatientID", "mm_id", bill_counts, spread_by).select(
         F.col("BillingPatientID").alias("PatientID"),

@@ -9,7 +9,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from clinicflow.operators import analytics, joins, reports, visits
+from clinicflow.operators import analytics, curated, joins, reports, visits
 from clinicflow.sources.tables import read_sources
 from conftest import assert_same_bag, rows_of_spark
 
@@ -52,6 +52,18 @@ def test_a_busy_patient_is_spread(spark, half_walk_in, report, monkeypatch):
     assert per_task[0] < per_task[1] / 3
 
 
+def test_stored_bills_are_counted_by_patient_only_in_large_groups(spark, half_walk_in, monkeypatch):
+    expected = rows_of_spark(reports.billing_analysis_report(half_walk_in))
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 50)
+    bills = curated.billing_with_appointments(half_walk_in)
+    counted = joins.in_large_groups(bills, "BillingPatientID").groupBy("BillingPatientID").count().collect()
+    every = bills.groupBy("BillingPatientID").count().collect()
+    assert {tuple(r) for r in every if r[1] > 50} <= {tuple(r) for r in counted}
+    assert len(counted) < len(every) / 10
+    stored = replace(half_walk_in, stored={"billing_with_appointments": bills})
+    assert_same_bag(rows_of_spark(reports.billing_analysis_report(stored)), expected)
+
+
 def test_double_bookings_equal_all_pairs(spark, sf001):
     src = read_sources(spark, sf001)
     chance = random.Random(3)
