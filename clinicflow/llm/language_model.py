@@ -14,8 +14,8 @@ earlier words were this one, and how often this one followed the same word befor
 add up to one.
 
 Everything that grows with the corpus (word counts, contexts, the tree) is a distributed table. Texts are read once, in
-blocks, and kept as numbers of their block's words; a block fetches what it needs to know about its own distinct words
-by a join. Words are matched by a 64-bit hash.
+blocks, and kept as numbers of their block's words. A block deals its distinct words over the parts of the vocabulary,
+which send back what it needs to know about them. Both ways they travel in packed runs, not as a row for each word.
 
 Null and empty texts consist of the end alone. Without any training text every byte has a chance of 1/256.
 """
@@ -32,25 +32,25 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinicflow.llm.batches import drop_shuffles, map_slices, slices, staged, temporary_tables, text_bytes
+from clinicflow.llm.batches import drop_shuffles, slices, staged, temporary_tables, text_bytes
 
 DEPTH = 5
 # Contexts with the same last bytes, so many, are handled in one place; and about how many contexts at a time.
 SHARED = 3
 TREE_CONTEXTS = 200_000
-# Blocks get their words' chances in so many turns, as these are the most rows that move at once.
-TURNS = 4
-# Text in a block of documents, and words in a block of the vocabulary.
+# Blocks are scored in so many turns, as then all texts move.
+TURNS = 2
+# Text in a block of documents, and text whose words fill a part of the vocabulary.
 BLOCK_BYTES = 24_000_000
-BLOCK_WORDS = 150_000
+PART_BYTES = 30_000_000
 # Text that is numbered and scored together; bounds the memory of the arrays. A longer text is handled alone.
 PASS_BYTES = 2_000_000
 END = b"\n"
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 DISCOUNT = 0.75
 # Shares of a word's chance that the text's earlier words decide, alone and after the word before; the second one
 # is reached slowly, as that word has come up more often than FOLLOW_FROM times.
@@ -61,10 +61,6 @@ FOLLOW_FROM = 5
 Keep = Callable[[DataFrame, str], DataFrame]
 
 
-def token_ids(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-
-
 def _packed(columns: dict[str, pa.Array]) -> bytes:
     rows = pa.record_batch(columns)
     out = pa.BufferOutputStream()
@@ -73,34 +69,42 @@ def _packed(columns: dict[str, pa.Array]) -> bytes:
     return out.getvalue().to_pybytes()
 
 
+def _unpacked(run: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(run.as_buffer()).read_all()
+
+
+def _summed(codes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes in order, and the sum of n for each."""
+    order = np.argsort(codes)
+    codes = codes[order]
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[: len(codes)])
+    return codes[first], np.add.reduceat(n[order], first) if len(codes) else n
+
+
 def _blocks(documents: DataFrame, keep: Keep) -> DataFrame:
     """Rows (key, text, train) as blocks of about BLOCK_BYTES of text: the words of a block, numbered, and its texts as
     runs of these numbers.
 
-    A row is a word (block, place, token, word, n), where n is how often the block's training texts hold it, a joint
-    (the same without a word), a run of texts (block, run), or the table that finds the joints of a block's words (block,
-    place, run). The texts themselves aren't needed again.
+    A row (block, kind, n_bytes, n, run) is a run of texts with its size and its number of training tokens, or all
+    words of a block, or all its joints, each with how often the block's training texts hold it. The texts themselves
+    aren't needed again.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        def rows(**columns) -> pa.RecordBatch:
-            size = len(columns["block"])
-            made = [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in layout]
-            return pa.RecordBatch.from_arrays(made, schema=layout)
+        def row(kind: str, columns: dict, n_bytes: int = 0, n: int = 0) -> pa.RecordBatch:
+            values = {"block": block, "kind": kind, "n_bytes": n_bytes, "n": n, "run": _packed(columns)}
+            return pa.RecordBatch.from_pylist([values], layout)
 
         def words() -> Iterator[pa.RecordBatch]:
             n = np.zeros(len(places), np.int64)
             for count in counts:
                 n[: len(count)] += count
-            names = list(places)
-            yield rows(block=np.full(len(n), block), place=np.arange(len(n)), token=token_ids(names), word=names, n=n)
-            codes, at = np.unique(np.concatenate([c for c, _ in joined]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([c for _, c in joined])).astype(np.int64)
-            yield rows(block=np.full(len(n), block), place=np.arange(len(n)) + len(names), token=codes, n=n)
-            numbers = {"tails": [tails], "heads": [heads], "joints": [codes]}
-            yield rows(block=[block], place=[0], run=[_packed({k: pa.array(v) for k, v in numbers.items()})])
+            numbers = {"tail": pa.array(tails.astype(np.uint32)), "head": pa.array(heads.astype(np.uint32))}
+            yield row("words", {"item": pa.array(list(places), pa.binary()), "n": pa.array(n), **numbers})
+            codes, n = _summed(np.concatenate([c for c, _ in joined]), np.concatenate([n for _, n in joined]))
+            yield row("joints", {"item": pa.array(codes), "n": pa.array(n)})
 
         block = TaskContext.get().partitionId() << 32
         places, counts, joined, held = defaultdict(itertools.count().__next__), [], [], 0
@@ -120,12 +124,10 @@ def _blocks(documents: DataFrame, keep: Keep) -> DataFrame:
                 counts.append(np.bincount(tokens[learnt]))
                 new = edges(list(itertools.islice(places, len(tails), None)))
                 tails, heads = np.concatenate([tails, new[0]]), np.concatenate([heads, new[1]])
-                codes, at = np.unique(joints(tails, heads, tokens, np.array(ends[:-1])), return_inverse=True)
-                joined.append((codes, np.bincount(at, learnt)))
+                joined.append(_summed(joints(tails, heads, tokens, np.array(ends[:-1])), learnt.astype(np.int32)))
                 texts = pa.LargeListArray.from_arrays(ends, tokens)
                 columns = {"key": part.column("key"), "train": part.column("train"), "tokens": texts, "n_bytes": pa.array(sizes)}
-                packed = _packed(columns)
-                yield rows(block=[block], run=[packed])
+                yield row("texts", columns, sum(sizes), int(learnt.sum()))
                 if held >= BLOCK_BYTES:
                     yield from words()
                     block += 1
@@ -135,25 +137,49 @@ def _blocks(documents: DataFrame, keep: Keep) -> DataFrame:
             yield from words()
 
     layout = pa.schema(
-        {"block": pa.int64(), "run": pa.binary(), "place": pa.int32(), "token": pa.int64(), "word": pa.binary(), "n": pa.int64()}
+        {"block": pa.int64(), "kind": pa.string(), "n_bytes": pa.int64(), "n": pa.int64(), "run": pa.binary()}
     )
-    made = documents.mapInArrow(run, "block: bigint, run: binary, place: int, token: bigint, word: binary, n: bigint")
+    made = documents.mapInArrow(run, "block: bigint, kind: string, n_bytes: bigint, n: bigint, run: binary")
     return keep(made, "language_model_blocks")
 
 
-def _vocabulary(words: DataFrame, keep: Keep) -> DataFrame:
-    """(part, joint, token, word, n): every distinct word and joint once, dealt over parts of about BLOCK_WORDS.
+def part_numbers(items: pa.ChunkedArray, parts: int) -> np.ndarray:
+    """The part of the vocabulary that each word or joint belongs to: words have the first `parts`, joints the others.
 
-    The words move once: each part is put together where its words arrive. Joints with the same two bytes around the
-    space are in one part, as they share contexts.
+    Joints with the same two bytes on each side of the space are in one part, as they share contexts.
     """
-    sizes = words.agg(*[F.approx_count_distinct(F.when(x, F.col("token"))) for x in (~F.col("joint"), F.col("joint"))])
-    parts, more = (max(1, math.ceil(n / BLOCK_WORDS)) for n in sizes.first())
-    around = F.xxhash64(F.shiftright("token", 24).bitwiseAND(0xFFFF))
-    part = F.when(F.col("joint"), F.pmod(around, F.lit(more)) + parts).otherwise(F.pmod("token", F.lit(parts)))
-    dealt = words.select(part.cast("int").alias("part"), "joint", "token", "word", "n").repartition(parts + more, "part")
-    merged = dealt.groupBy("part", "joint", "token").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
-    return keep(merged, "vocabulary")
+    words = pa.types.is_binary(items.type)
+    hashes = word_hashes(items) if words else (items.to_numpy() >> 16 & 0xFFFFFFFF).astype(np.uint64)
+    return (hashes * HASH_FACTOR >> np.uint64(32)).astype(np.int64) % parts + (0 if words else parts)
+
+
+def word_hashes(words: pa.ChunkedArray) -> np.ndarray:
+    """A polynomial of each word's bytes; no word is empty."""
+    text = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
+    lengths = pc.binary_length(words).to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    powers = np.cumprod(np.full(lengths.max(initial=0), HASH_FACTOR))
+    return np.add.reduceat(text * powers[np.arange(len(text)) - np.repeat(starts, lengths)], starts)
+
+
+def _vocabulary(blocks: DataFrame, parts: int, keep: Keep) -> DataFrame:
+    """(part, block, run): the words and joints of each block, with their counts, dealt over the parts."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, run in zip(batch.column("block"), batch.column("run")):
+                items = _unpacked(run).select(["item", "n"]).combine_chunks()
+                numbers = part_numbers(items.column("item"), parts)
+                order = np.argsort(numbers, kind="stable")
+                items, found, starts = items.take(order), *np.unique(numbers[order], return_index=True)
+                for part, start, end in zip(found, starts, [*starts[1:], len(order)]):
+                    own = items.slice(start, end - start)
+                    packed = _packed({c: own.column(c).combine_chunks() for c in own.column_names})
+                    row = {"part": pa.array([part], pa.int32()), "block": [block.as_py()], "run": [packed]}
+                    yield pa.RecordBatch.from_pydict(row)
+
+    words = blocks.filter(F.col("kind") != "texts").select("block", "run")
+    return keep(words.mapInArrow(deal, "part: int, block: bigint, run: binary"), "vocabulary")
 
 
 def edges(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -199,35 +225,38 @@ def joint_contexts(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes[there], there.sum(axis=1)
 
 
-def contexts(rows: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts of words and joints, and for each the number of its row."""
-    joint = np.array(rows.column("joint"), bool)
-    codes, sizes = joint_contexts(rows.column("token").to_numpy()[joint])
-    more, lengths = word_contexts(rows.column("word").filter(pa.array(~joint)).to_pylist())
-    owners = np.concatenate([np.repeat(np.flatnonzero(joint), sizes), np.repeat(np.flatnonzero(~joint), lengths)])
-    return np.concatenate([codes, more]), owners
+def contexts(items: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts of words or joints, and their count for each."""
+    return word_contexts(items.to_pylist()) if pa.types.is_binary(items.type) else joint_contexts(items.to_numpy())
+
+
+def _merged(runs: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray, list[int]]:
+    """The distinct words or joints of several runs and their counts; for each row of the runs which one it is, and the
+    runs' lengths."""
+    tables = [_unpacked(run) for run in runs]
+    rows = pa.concat_tables(tables).combine_chunks()
+    items = rows.column("item").combine_chunks().dictionary_encode()
+    at = items.indices.to_numpy()
+    n = np.bincount(at, rows.column("n").to_numpy(), len(items.dictionary)).astype(np.int64)
+    return items.dictionary, n, at, [t.num_rows for t in tables]
 
 
-def _needed_contexts(words: DataFrame) -> DataFrame:
+def _needed_contexts(vocabulary: DataFrame) -> DataFrame:
     """(part, context, n): the contexts in each part of the vocabulary, and how often its training words hold them.
 
-    A context comes up again only where a part is read in several slices.
+    One more row, without a context, has the number of different training words in the part.
     """
 
-    def prepare():
-        def make(batch: pa.RecordBatch) -> dict:
-            codes, owners = contexts(batch)
-            part = batch.column("part").to_numpy()[owners]
-            order = np.lexsort((codes, part))
-            codes, part = codes[order], part[order]
-            changed = (codes[1:] != codes[:-1]) | (part[1:] != part[:-1])
-            first = np.flatnonzero(np.concatenate([[True], changed])[: len(codes)])
-            n = np.add.reduceat(batch.column("n").to_numpy()[owners][order], first)
-            return {"part": pa.array(part[first]), "context": pa.array(codes[first]), "n": pa.array(n)}
+    def needed(rows: pa.Table) -> pa.Table:
+        items, n, _, _ = _merged(rows.column("run"))
+        codes, sizes = contexts(items)
+        codes, counts = _summed(codes, np.repeat(n, sizes))
+        words = np.count_nonzero(n) if pa.types.is_binary(items.type) else 0
+        none = np.arange(len(codes) + 1) == len(codes)
+        part = np.full(len(none), rows.column("part")[0].as_py(), np.int32)
+        return pa.table({"part": part, "context": pa.array(np.append(codes, 0), mask=none), "n": np.append(counts, words)})
 
-        return make
-
-    return map_slices(words, "word", "part: int, context: bigint, n: bigint", prepare)
+    return vocabulary.groupBy("part").applyInArrow(needed, "part: int, context: bigint, n: bigint")
 
 
 def log_gamma(x, log: Callable):
@@ -368,22 +397,27 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return order[np.searchsorted(keys, wanted, sorter=order)]
 
 
-def word_scores(words: DataFrame, keep: Keep = staged) -> DataFrame:
-    """(joint, token, n, log10_p) for each row of the vocabulary: how likely the tree spells its part of a word.
+def word_scores(vocabulary: DataFrame, needed: DataFrame, keep: Keep = staged) -> DataFrame:
+    """(block, part, run) for each run of the vocabulary: how likely the tree spells its parts of words, and the words'
+    counts in all training texts.
 
     log10_p has single precision, as it goes to every block that holds the word; sums over words are in double.
     """
-    needed = keep(_needed_contexts(words), "vocabulary_contexts")
+    needed = needed.filter(F.col("context").isNotNull())
     known = needed.select("part", "context").join(_context_tree(needed.select("context", "n"), keep), "context")
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
-        codes, owners = contexts(mine)
+        items, n, at, lengths = _merged(mine.column("run"))
+        codes, sizes = contexts(items)
         chance = values.column("log10_p").to_numpy()[_lookup(values.column("context").to_numpy(), codes)]
-        total = np.bincount(owners, chance, mine.num_rows)
-        return mine.select(["joint", "token", "n"]).append_column("log10_p", pa.array(total.astype(np.float32)))
+        total = np.bincount(np.repeat(np.arange(len(items)), sizes), chance, len(items)).astype(np.float32)
+        found = {"log10_p": total} | ({"n": n} if pa.types.is_binary(items.type) else {})
+        places = np.split(at, np.cumsum(lengths)[:-1])
+        runs = [_packed({k: pa.array(v[own]) for k, v in found.items()}) for own in places]
+        return pa.table({"block": mine.column("block"), "part": mine.column("part"), "run": pa.array(runs, pa.binary())})
 
-    pairs = words.groupBy("part").cogroup(known.groupBy("part"))
-    return pairs.applyInArrow(score, "joint: boolean, token: bigint, n: bigint, log10_p: float")
+    pairs = vocabulary.groupBy("part").cogroup(known.groupBy("part"))
+    return pairs.applyInArrow(score, "block: bigint, part: int, run: binary")
 
 
 def _log10_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -393,7 +427,11 @@ def _log10_sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _earlier(groups: np.ndarray) -> np.ndarray:
     """For each item, how many items before it are in its group."""
-    order = np.argsort(groups, kind="stable")
+    size = len(groups)
+    if groups.max() < 2**62 // size:  # sorting the numbers themselves is faster
+        order = np.sort(groups * size + np.arange(size)) % size
+    else:
+        order = np.argsort(groups, kind="stable")
     ordered = groups[order]
     starts = np.concatenate([[0], np.flatnonzero(np.diff(ordered)) + 1])
     out = np.empty(len(groups), np.int64)
@@ -441,38 +479,52 @@ def score_texts(documents: DataFrame, key: str = "doc_id", text: str = "text") -
 
 def _scored(rows: DataFrame, keep: Keep) -> DataFrame:
     blocks = _blocks(rows, keep)
-    words = blocks.filter(F.col("token").isNotNull()).withColumn("joint", F.col("word").isNull())
-    vocabulary = _vocabulary(words, keep)
-    whole_words = vocabulary.filter(~F.col("joint"))
-    total, distinct = whole_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    smooth = total + 0.1 * (distinct + 1)
+    n_bytes, total = blocks.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_bytes", "n")]).first()
+    parts = max(1, math.ceil(n_bytes / PART_BYTES))
     with temporary_tables() as only_here:
-        scored = keep(word_scores(vocabulary, only_here), "word_scores")
+        vocabulary = _vocabulary(blocks, parts, only_here)
+        needed = only_here(_needed_contexts(vocabulary), "vocabulary_contexts")
+        distinct = needed.filter(F.col("context").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+        scored = keep(word_scores(vocabulary, needed, only_here), "word_scores")
+    smooth = total + 0.1 * (distinct + 1)
+
+    def in_place(items: pa.ChunkedArray, found: list[pa.Table], column: str) -> np.ndarray:
+        """What the parts of the vocabulary, in order, sent back for a block's words or joints."""
+        out = np.concatenate([t.column(column).to_numpy() for t in found])
+        order = np.argsort(part_numbers(items, parts), kind="stable")
+        back = np.empty_like(out)
+        back[order] = out
+        return back
 
     def score(mine: pa.Table, values: pa.Table) -> pa.Table:
-        order = np.argsort(values.column("place").to_numpy())
-        counts, spelt = (values.column(c).to_numpy()[order] for c in ("n", "log10_p"))
-        texts = mine.column("texts")
-        numbers = pa.ipc.open_stream(mine.filter(pc.invert(texts)).column("run")[0].as_py()).read_all()
-        tails, heads, codes = (numbers.column(c)[0].values.to_numpy() for c in ("tails", "heads", "joints"))
-        counts, rests, starts = counts[: len(tails)], spelt[: len(tails)], spelt[len(tails) :]
+        words, joined = (_unpacked(mine.filter(pc.field("kind") == k).column("run")[0]) for k in ("words", "joints"))
+        values = values.sort_by("part")
+        of_words = pc.field("part") < parts
+        known, spelt = ([_unpacked(run) for run in values.filter(x).column("run")] for x in (of_words, ~of_words))
+        counts, rests = (in_place(words.column("item"), known, c) for c in ("n", "log10_p"))
+        starts = in_place(joined.column("item"), spelt, "log10_p")
+        tails, heads = (words.column(c).to_numpy().astype(np.int64) for c in ("tail", "head"))
+        codes = joined.column("item").to_numpy()
         base = np.log10((counts + 0.1) / smooth)
         with np.errstate(divide="ignore"):
             whole = np.log10(np.maximum(counts - DISCOUNT, 0) / max(total, 1))
 
         def chances(tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
             """Two rows of chances, with the tree's small and large share."""
-            at = np.searchsorted(codes, joints(tails, heads, tokens, firsts))
+            wanted = joints(tails, heads, tokens, firsts)
+            order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
+            at[order] = np.searchsorted(codes, wanted[order])
             tree = rests[tokens].astype(np.float64) + starts[at]
             if not total:
                 return np.stack([tree, tree])
             small = _log10_sum(whole[tokens], math.log10(DISCOUNT * distinct / total) + tree)
             return np.stack([small, _log10_sum(small, tree) - math.log10(2)])
 
-        return pa.concat_tables([score_run(run.as_py(), counts > 0, base, chances) for run in mine.filter(texts).column("run")])
+        texts = mine.filter(pc.field("kind") == "texts").column("run")
+        return pa.concat_tables([score_run(run, counts > 0, base, chances) for run in texts])
 
-    def score_run(run: bytes, seen: np.ndarray, base: np.ndarray, chances: Callable) -> pa.Table:
-        texts = pa.ipc.open_stream(run).read_all().combine_chunks()
+    def score_run(run: pa.Scalar, seen: np.ndarray, base: np.ndarray, chances: Callable) -> pa.Table:
+        texts = _unpacked(run).combine_chunks()
         lists = texts.column("tokens").chunk(0)
         tokens, ends = lists.values.to_numpy(), lists.offsets.to_numpy()[1:]
         starts = ends - np.diff(ends, prepend=0)
@@ -493,15 +545,11 @@ def _scored(rows: DataFrame, keep: Keep) -> DataFrame:
 
     fields = "held_out: boolean, n_tokens: bigint, n_known: bigint, train_tokens: bigint, base_score: double, score: double, bits_per_byte: double"
     schema = T.StructType([rows.schema["key"], *T._parse_datatype_string(fields).fields])
-    runs = blocks.filter(F.col("run").isNotNull()).select(F.col("block").alias("owner"), F.col("place").isNull().alias("texts"), "run")
 
     def turn(i: int) -> DataFrame:
-        def mine(block: str) -> Column:
-            return F.pmod(F.shiftright(block, 32) + F.col(block).bitwiseAND(2**32 - 1), F.lit(TURNS)) == i
-
-        values = words.filter(mine("block")).select("block", "place", "joint", "token").join(scored, ["joint", "token"])
-        values = values.select("block", "place", "n", "log10_p")
-        found = runs.filter(mine("owner")).groupBy("owner").cogroup(values.groupBy("block")).applyInArrow(score, schema)
+        mine = F.pmod(F.shiftright("block", 32) + F.col("block").bitwiseAND(2**32 - 1), F.lit(TURNS)) == i
+        runs = blocks.filter(mine).select("block", "kind", "run")
+        found = runs.groupBy("block").cogroup(scored.filter(mine).groupBy("block")).applyInArrow(score, schema)
         found = keep(found, "scored_texts")
         drop_shuffles(found.sparkSession)
         return found

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from clinicflow.llm import language_model
+from clinicflow.llm.batches import staged
 from clinicflow.llm.language_model import DEPTH
 
 
@@ -69,3 +70,27 @@ def test_word_counts_equal_plain_python(spark):
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 0.1) / smooth) for w in words))
         size = len((texts[r.doc_id] or "").encode()) + 1
         assert r.bits_per_byte == pytest.approx(-r.score / math.log10(2) / size) and r.score < 0
+
+
+def varied_texts(spark, n: int):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdeÀé", k=rng.randrange(1, 12))) for _ in range(2000)]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(80))) for _ in range(n)]
+    return spark.createDataFrame(list(enumerate(texts)), "doc_id: bigint, text: string").coalesce(2)
+
+
+def test_a_block_has_few_rows_however_many_words(spark):
+    texts = varied_texts(spark, 100).selectExpr("doc_id as key", "cast(text as binary) as text", "true as train")
+    assert language_model._blocks(texts, staged).count() <= 6
+
+
+def test_scores_dont_depend_on_blocks_or_parts(spark, monkeypatch):
+    table = varied_texts(spark, 100)
+    expected = {r.doc_id: r for r in language_model.score_texts(table).collect()}
+    for name, size in {"PASS_BYTES": 1500, "BLOCK_BYTES": 5000, "PART_BYTES": 3000}.items():
+        monkeypatch.setattr(language_model, name, size)
+    found = language_model.score_texts(table).collect()
+    assert len(found) == len(expected) == 100
+    for r in found:
+        assert r[:5] == expected[r.doc_id][:5]
+        assert r[5:] == pytest.approx(expected[r.doc_id][5:], rel=1e-6)
